@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake import schemas
-from gridlake.operators import dashboard, gold, questions, silver
+from gridlake.operators import analytics, dashboard, gold, quality, questions, silver, validation
 from gridlake.plans import medallion
-from gridlake.sources.bronze import Bronze, load_bronze
+from gridlake.sources.bronze import Bronze, load_bronze, read_bronze_table
 from gridlake.sources.catalog import DEFAULT_SCHEMA
 
 REFERENCE_YEAR = 2025
+QUARANTINE_TABLE = "quarentena_geracao"
 
 
 def _bronze(spark: SparkSession, source_dir: str) -> Bronze:
@@ -206,3 +207,151 @@ def top_plants_by_share(spark: SparkSession, source_dir: str, k: int = 5) -> Dat
 def solar_hourly_profile(spark: SparkSession, source_dir: str, fonte: str = questions.SOLAR) -> DataFrame:
     b = _bronze(spark, source_dir)
     return questions.hourly_profile(_readings(b), _plants(b), fonte)
+
+
+# Analytics ----------------------------------------------------------------------------------
+
+
+def daily_generation_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _bronze(spark, source_dir)
+    return analytics.daily_generation_by_source(_readings(b), _plants(b))
+
+
+def capacity_factor_by_plant(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _bronze(spark, source_dir)
+    return analytics.capacity_factor_by_plant(_readings(b), _plants(b))
+
+
+def top_unit_per_plant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.top_unit_per_plant(_unit_performance(_bronze(spark, source_dir)))
+
+
+def manufacturer_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.manufacturer_performance(_unit_performance(_bronze(spark, source_dir)))
+
+
+def source_mix_by_submarket(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _bronze(spark, source_dir)
+    return analytics.source_mix_by_submarket(_readings(b), _plants(b))
+
+
+def shift_share_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _bronze(spark, source_dir)
+    return analytics.shift_share_by_source(_readings(b), _plants(b))
+
+
+def peak_hour_by_plant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.peak_hour_by_plant(_readings(_bronze(spark, source_dir)))
+
+
+def fuel_intensity_by_plant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.fuel_intensity_by_plant(_by_plant(_bronze(spark, source_dir)))
+
+
+def fuel_intensity_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _bronze(spark, source_dir)
+    return analytics.fuel_intensity_by_source(_readings(b), _plants(b))
+
+
+def units_below_reference_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.units_below_reference_availability(_unit_performance(_bronze(spark, source_dir)))
+
+
+def thermal_idle_available_hours(spark: SparkSession, source_dir: str, limite: float = 0.9) -> DataFrame:
+    b = _bronze(spark, source_dir)
+    return analytics.thermal_idle_available_hours(_readings(b), _plants(b), limite)
+
+
+def latest_reading_per_unit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.latest_reading_per_unit(_readings(_bronze(spark, source_dir)))
+
+
+def hourly_fleet_generation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.hourly_fleet_generation(_readings(_bronze(spark, source_dir)))
+
+
+def cumulative_generation_by_plant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.cumulative_generation_by_plant(_readings(_bronze(spark, source_dir)))
+
+
+def approx_distinct_units_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_distinct_units_per_day(_readings(_bronze(spark, source_dir)))
+
+
+def approx_generation_percentiles_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _bronze(spark, source_dir)
+    return analytics.approx_generation_percentiles_by_source(_readings(b), _plants(b))
+
+
+# Data quality -------------------------------------------------------------------------------
+
+
+def quarantine_invalid_readings(spark: SparkSession, source_dir: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Publish the quarantine table of rejected readings and return it."""
+    rejected = quality.quarantine_invalid_readings(_bronze(spark, source_dir).fact)
+    return medallion.publish(rejected, QUARANTINE_TABLE, schema)
+
+
+def rejected_readings_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.rejected_readings_report(_bronze(spark, source_dir).fact)
+
+
+def duplicate_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_readings(_bronze(spark, source_dir).fact)
+
+
+def orphan_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _bronze(spark, source_dir)
+    return quality.orphan_readings(b.fact, b.units)
+
+
+def late_readings(spark: SparkSession, source_dir: str, limite_horas: float = 48) -> DataFrame:
+    return quality.late_readings(_bronze(spark, source_dir).fact, limite_horas)
+
+
+def reading_gaps_by_unit(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _bronze(spark, source_dir)
+    return quality.reading_gaps_by_unit(b.fact, b.units)
+
+
+def file_ingest_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.file_ingest_summary(_bronze(spark, source_dir).fact)
+
+
+def unit_code_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.unit_code_conformance(_bronze(spark, source_dir).units)
+
+
+def unmatched_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _bronze(spark, source_dir)
+    return quality.unmatched_municipalities(b.plants, b.towns)
+
+
+def unmatched_manufacturers(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = _bronze(spark, source_dir)
+    return quality.unmatched_manufacturers(b.units, b.manufacturers)
+
+
+# Validation ---------------------------------------------------------------------------------
+
+
+def validate_bronze_row_counts(spark: SparkSession, source_dir: str, expected: dict[str, int]) -> DataFrame:
+    """Compare the row counts of the bronze tables in source_dir with expected counts."""
+    loaders = {name: (lambda n=name: read_bronze_table(spark, source_dir, n)) for name in expected}
+    return validation.validate_row_counts(spark, loaders, expected)
+
+
+def validate_bronze_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.validate_schema(_bronze(spark, source_dir).by_name())
+
+
+def validate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.validate_keys(_bronze(spark, source_dir).by_name())
+
+
+def infer_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.infer_types(_bronze(spark, source_dir).by_name())
+
+
+def preview_readings(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    return validation.preview_readings(_bronze(spark, source_dir).fact, n)

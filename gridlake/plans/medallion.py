@@ -140,7 +140,7 @@ def gold_comments(spark: SparkSession, schema: str = DEFAULT_SCHEMA) -> DataFram
         description = spark.catalog.getTable(f"{schema}.{table}").description
         if description:
             rows.append((table, None, description))
-        for column in spark.catalog.listColumns(table, schema):
+        for column in spark.catalog.listColumns(f"{schema}.{table}"):
             if column.description:
                 rows.append((table, column.name, column.description))
     return spark.createDataFrame(rows, "tabela string, coluna string, comentario string")

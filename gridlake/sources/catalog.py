@@ -102,7 +102,7 @@ def append_table(df: DataFrame, table: str, schema: str = DEFAULT_SCHEMA) -> Non
 
 
 def table_exists(spark: SparkSession, table: str, schema: str = DEFAULT_SCHEMA) -> bool:
-    return spark.catalog.tableExists(table, schema)
+    return spark.catalog.tableExists(f"{schema}.{table}")
 
 
 def read_table(spark: SparkSession, table: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
