@@ -1,10 +1,38 @@
-"""Ratios, shares and rounding. Spark's round is half away from zero, as the reports require."""
+"""Ratios, shares, rounding and exact sums.
+
+Measures arrive as doubles with 3 or 4 decimals. Summing doubles gives results that change
+in their last bits with the order of addition (and so with partitioning), which flips
+half-way cases when a total is later rounded. Sums therefore run on DECIMAL(18, 6): the
+cast takes each double's shortest decimal form, the sum is exact, and the result is cast to
+double once at the end. Spark's round is half away from zero, as the reports require.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EXACT_TYPE = "decimal(18,6)"
+
+
+def exact(c: Column) -> Column:
+    """A short-decimal measure as DECIMAL(18, 6); NaN and infinities become null."""
+    return c.try_cast(EXACT_TYPE)
+
+
+def exact_sum(c: Column) -> Column:
+    """Order-independent sum of a short-decimal measure, as a decimal."""
+    return F.sum(exact(c))
+
+
+def exact_avg(c: Column) -> Column:
+    """Order-independent mean of a short-decimal measure, as a decimal."""
+    return F.avg(exact(c))
+
+
+def as_double(c: Column) -> Column:
+    return c.cast("double")
+
 
 def round_half_up(c: Column, digits: int) -> Column:
     return F.round(c, digits)

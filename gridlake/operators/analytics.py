@@ -14,8 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.functions.numeric import ratio, share_pct
+from gridlake.functions.numeric import as_double, exact_sum, ratio, share_pct
 from gridlake.operators import gold
+from gridlake.operators.gold import GOLD_BY_PLANT_SQL
+from gridlake.operators.silver import SILVER_PLANTS_SQL, SILVER_READINGS_SQL, UNIT_PERFORMANCE_SQL
+from gridlake.operators.sqlref import davg, dec_sum, dsum, rounded, share
 
 THERMAL = "Termelétrica"
 
@@ -30,13 +33,17 @@ def daily_generation_by_source(readings: DataFrame, plants: DataFrame) -> DataFr
     per_unit_day = (
         readings.filter(F.col("data_hora").isNotNull())
         .groupBy("id_usina", "id_unidade", F.to_date("data_hora").alias("data"))
-        .agg(F.sum("geracao_mwh").alias("g"), F.count(F.lit(1)).alias("n"), F.sum("disponibilidade").alias("d"))
+        .agg(
+            exact_sum(F.col("geracao_mwh")).alias("g"),
+            F.count(F.lit(1)).alias("n"),
+            exact_sum(F.col("disponibilidade")).alias("d"),
+        )
     )
     joined = per_unit_day.join(plants.select("id_usina", "fonte"), "id_usina", "left")
     return joined.groupBy("data", "fonte").agg(
-        F.sum("g").alias("geracao_total_mwh"),
+        as_double(F.sum("g")).alias("geracao_total_mwh"),
         F.count_distinct("id_unidade").alias("num_unidades"),
-        (F.sum("d") / F.sum("n")).alias("disponibilidade_media"),
+        as_double(F.sum("d") / F.sum("n")).alias("disponibilidade_media"),
     )
 
 
@@ -92,7 +99,7 @@ def manufacturer_performance(unit_performance: DataFrame) -> DataFrame:
     mean unit availability, the reference availability and the mean gap to it."""
     return unit_performance.groupBy("fabricante").agg(
         F.count(F.lit(1)).alias("num_unidades"),
-        F.sum("geracao_total_mwh").alias("geracao_total_mwh"),
+        as_double(exact_sum(F.col("geracao_total_mwh"))).alias("geracao_total_mwh"),
         F.avg("fator_capacidade").alias("fator_capacidade_medio"),
         F.avg("disponibilidade_media").alias("disponibilidade_media"),
         F.max("fator_disponibilidade_ref").alias("fator_disponibilidade_ref"),
@@ -104,19 +111,29 @@ def source_mix_by_submarket(readings: DataFrame, plants: DataFrame) -> DataFrame
     """Energy per (submercado_sin, fonte) and its share of the submarket's energy."""
     totals = gold.plant_reading_totals(readings)
     joined = totals.join(plants.select("id_usina", "submercado_sin", "fonte"), "id_usina", "left")
-    grouped = joined.groupBy("submercado_sin", "fonte").agg(F.sum("g_sum").alias("geracao_total_mwh"))
+    grouped = joined.groupBy("submercado_sin", "fonte").agg(F.sum("g_sum").alias("g"))
     # Null submarkets form one partition of the window, as they form one group.
-    submarket_total = F.sum("geracao_total_mwh").over(Window.partitionBy("submercado_sin"))
-    return grouped.withColumn("pct_no_submercado", share_pct(F.col("geracao_total_mwh"), submarket_total))
+    submarket_total = F.sum("g").over(Window.partitionBy("submercado_sin"))
+    return grouped.select(
+        "submercado_sin",
+        "fonte",
+        as_double(F.col("g")).alias("geracao_total_mwh"),
+        share_pct(as_double(F.col("g")), as_double(submarket_total)).alias("pct_no_submercado"),
+    )
 
 
 def shift_share_by_source(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """Energy per (fonte, turno) and its share of the source's energy."""
-    per_plant = readings.groupBy("id_usina", "turno").agg(F.sum("geracao_mwh").alias("g"))
+    per_plant = readings.groupBy("id_usina", "turno").agg(exact_sum(F.col("geracao_mwh")).alias("g"))
     joined = per_plant.join(plants.select("id_usina", "fonte"), "id_usina", "left")
-    grouped = joined.groupBy("fonte", "turno").agg(F.sum("g").alias("geracao_total_mwh"))
-    source_total = F.sum("geracao_total_mwh").over(Window.partitionBy("fonte"))
-    return grouped.withColumn("pct_da_fonte", share_pct(F.col("geracao_total_mwh"), source_total))
+    grouped = joined.groupBy("fonte", "turno").agg(F.sum("g").alias("g"))
+    source_total = F.sum("g").over(Window.partitionBy("fonte"))
+    return grouped.select(
+        "fonte",
+        "turno",
+        as_double(F.col("g")).alias("geracao_total_mwh"),
+        share_pct(as_double(F.col("g")), as_double(source_total)).alias("pct_da_fonte"),
+    )
 
 
 def peak_hour_by_plant(readings: DataFrame) -> DataFrame:
@@ -124,11 +141,11 @@ def peak_hour_by_plant(readings: DataFrame) -> DataFrame:
     per_hour = (
         readings.filter(F.col("id_usina").isNotNull() & F.col("hora").isNotNull())
         .groupBy("id_usina", "hora")
-        .agg(F.sum("geracao_mwh").alias("g"))
+        .agg(exact_sum(F.col("geracao_mwh")).alias("g"))
     )
     best = F.max(F.struct(F.col("g"), (-F.col("hora")).alias("neg_hora"), F.col("hora")))
     return per_hour.groupBy("id_usina").agg(best.alias("b")).select(
-        "id_usina", F.col("b.hora").alias("hora_pico"), F.col("b.g").alias("geracao_hora_pico_mwh")
+        "id_usina", F.col("b.hora").alias("hora_pico"), as_double(F.col("b.g")).alias("geracao_hora_pico_mwh")
     )
 
 
@@ -149,12 +166,12 @@ def fuel_intensity_by_source(readings: DataFrame, plants: DataFrame) -> DataFram
     per_plant = (
         readings.filter(F.col("consumo_combustivel").isNotNull())
         .groupBy("id_usina")
-        .agg(F.sum("geracao_mwh").alias("g"), F.sum("consumo_combustivel").alias("f"))
+        .agg(exact_sum(F.col("geracao_mwh")).alias("g"), exact_sum(F.col("consumo_combustivel")).alias("f"))
     )
     joined = per_plant.join(plants.select("id_usina", "fonte", "combustivel"), "id_usina", "left")
     return (
         joined.groupBy("fonte", "combustivel")
-        .agg(F.sum("g").alias("geracao_total_mwh"), F.sum("f").alias("consumo_total"))
+        .agg(as_double(F.sum("g")).alias("geracao_total_mwh"), as_double(F.sum("f")).alias("consumo_total"))
         .withColumn("consumo_especifico", ratio(F.col("consumo_total"), F.col("geracao_total_mwh")))
     )
 
@@ -202,7 +219,7 @@ def hourly_fleet_generation(readings: DataFrame) -> DataFrame:
         readings.filter(F.col("data_hora").isNotNull())
         .groupBy("data_hora")
         .agg(
-            F.sum("geracao_mwh").alias("geracao_total_mwh"),
+            as_double(exact_sum(F.col("geracao_mwh"))).alias("geracao_total_mwh"),
             F.count_distinct("id_unidade").alias("num_unidades"),
             F.count(F.lit(1)).alias("num_leituras"),
         )
@@ -214,10 +231,15 @@ def cumulative_generation_by_plant(readings: DataFrame) -> DataFrame:
     daily = (
         readings.filter(F.col("id_usina").isNotNull() & F.col("data_hora").isNotNull())
         .groupBy("id_usina", F.to_date("data_hora").alias("data"))
-        .agg(F.sum("geracao_mwh").alias("geracao_dia_mwh"))
+        .agg(exact_sum(F.col("geracao_mwh")).alias("g"))
     )
     running = Window.partitionBy("id_usina").orderBy("data").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.withColumn("geracao_acumulada_mwh", F.sum("geracao_dia_mwh").over(running))
+    return daily.select(
+        "id_usina",
+        "data",
+        as_double(F.col("g")).alias("geracao_dia_mwh"),
+        as_double(F.sum("g").over(running)).alias("geracao_acumulada_mwh"),
+    )
 
 
 def approx_distinct_units_per_day(readings: DataFrame, rsd: float = HLL_RSD) -> DataFrame:
@@ -250,3 +272,120 @@ def approx_generation_percentiles_by_source(
         F.kll_sketch_get_quantile_double("sk", F.lit(0.9)).alias("p90"),
         F.kll_sketch_get_quantile_double("sk", F.lit(0.99)).alias("p99"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the bronze tables registered as views.
+_READINGS_WITH_PLANT = f"""
+s AS ({SILVER_READINGS_SQL}), p AS ({SILVER_PLANTS_SQL}),
+sp AS (SELECT s.*, p.fonte, p.combustivel, p.submercado_sin FROM s LEFT JOIN p ON s.id_usina = p.id_usina)
+"""
+
+DAILY_GENERATION_BY_SOURCE_SQL = f"""
+WITH {_READINGS_WITH_PLANT}
+SELECT CAST(data_hora AS DATE) AS data, fonte, {dsum('geracao_mwh')} AS geracao_total_mwh,
+       count(DISTINCT id_unidade) AS num_unidades, {davg('disponibilidade')} AS disponibilidade_media
+FROM sp WHERE data_hora IS NOT NULL GROUP BY CAST(data_hora AS DATE), fonte
+"""
+
+CAPACITY_FACTOR_BY_PLANT_SQL = f"""
+WITH s AS ({SILVER_READINGS_SQL}), g AS ({GOLD_BY_PLANT_SQL}),
+h AS (SELECT id_usina, count(DISTINCT data_hora) AS horas FROM s WHERE id_usina IS NOT NULL GROUP BY id_usina)
+SELECT g.id_usina, g.nome_usina, g.potencia_instalada_mw, g.geracao_total_mwh, coalesce(h.horas, 0) AS horas,
+       CASE WHEN g.potencia_instalada_mw > 0 AND coalesce(h.horas, 0) > 0 THEN
+         {rounded('g.geracao_total_mwh / (g.potencia_instalada_mw * h.horas)', 4)} END AS fator_capacidade_usina
+FROM g LEFT JOIN h ON g.id_usina = h.id_usina WHERE g.id_usina IS NOT NULL
+"""
+
+TOP_UNIT_PER_PLANT_SQL = f"""
+WITH u AS ({UNIT_PERFORMANCE_SQL})
+SELECT id_usina, id_unidade, codigo_unidade, fator_capacidade FROM (
+  SELECT *, row_number() OVER (PARTITION BY id_usina ORDER BY fator_capacidade DESC, id_unidade NULLS LAST) AS rn
+  FROM u WHERE id_usina IS NOT NULL AND fator_capacidade IS NOT NULL) WHERE rn = 1
+"""
+
+MANUFACTURER_PERFORMANCE_SQL = f"""
+WITH u AS ({UNIT_PERFORMANCE_SQL})
+SELECT fabricante, count(*) AS num_unidades, {dsum('geracao_total_mwh')} AS geracao_total_mwh,
+       avg(fator_capacidade) AS fator_capacidade_medio, avg(disponibilidade_media) AS disponibilidade_media,
+       max(fator_disponibilidade_ref) AS fator_disponibilidade_ref, avg(gap_vs_referencia) AS gap_medio
+FROM u GROUP BY fabricante
+"""
+
+SOURCE_MIX_BY_SUBMARKET_SQL = f"""
+WITH {_READINGS_WITH_PLANT},
+g AS (SELECT submercado_sin, fonte, {dsum('geracao_mwh')} AS geracao_total_mwh FROM sp
+      GROUP BY submercado_sin, fonte)
+SELECT *, {share('geracao_total_mwh', 'sum(geracao_total_mwh) OVER (PARTITION BY submercado_sin)')}
+          AS pct_no_submercado
+FROM g
+"""
+
+SHIFT_SHARE_BY_SOURCE_SQL = f"""
+WITH {_READINGS_WITH_PLANT},
+g AS (SELECT fonte, turno, {dsum('geracao_mwh')} AS geracao_total_mwh FROM sp GROUP BY fonte, turno)
+SELECT *, {share('geracao_total_mwh', 'sum(geracao_total_mwh) OVER (PARTITION BY fonte)')} AS pct_da_fonte
+FROM g
+"""
+
+PEAK_HOUR_BY_PLANT_SQL = f"""
+WITH s AS ({SILVER_READINGS_SQL}),
+h AS (SELECT id_usina, hora, {dsum('geracao_mwh')} AS g FROM s
+      WHERE id_usina IS NOT NULL AND hora IS NOT NULL GROUP BY id_usina, hora)
+SELECT id_usina, hora AS hora_pico, g AS geracao_hora_pico_mwh FROM (
+  SELECT *, row_number() OVER (PARTITION BY id_usina ORDER BY g DESC, hora) AS rn FROM h) WHERE rn = 1
+"""
+
+FUEL_INTENSITY_BY_PLANT_SQL = f"""
+WITH g AS ({GOLD_BY_PLANT_SQL})
+SELECT id_usina, nome_usina, combustivel, geracao_total_mwh, consumo_combustivel_total,
+       CASE WHEN geracao_total_mwh <> 0 THEN consumo_combustivel_total / geracao_total_mwh END AS consumo_especifico
+FROM g WHERE id_usina IS NOT NULL
+"""
+
+FUEL_INTENSITY_BY_SOURCE_SQL = f"""
+WITH {_READINGS_WITH_PLANT}
+SELECT fonte, combustivel, {dsum('geracao_mwh')} AS geracao_total_mwh, {dsum('consumo_combustivel')} AS consumo_total,
+       CASE WHEN {dsum('geracao_mwh')} <> 0 THEN {dsum('consumo_combustivel')} / {dsum('geracao_mwh')} END
+         AS consumo_especifico
+FROM sp WHERE consumo_combustivel IS NOT NULL GROUP BY fonte, combustivel
+"""
+
+UNITS_BELOW_REFERENCE_AVAILABILITY_SQL = f"""
+WITH u AS ({UNIT_PERFORMANCE_SQL})
+SELECT id_unidade, id_usina, fabricante, disponibilidade_media, fator_disponibilidade_ref,
+       fator_disponibilidade_ref - disponibilidade_media AS deficit
+FROM u WHERE fator_disponibilidade_ref IS NOT NULL AND disponibilidade_media < fator_disponibilidade_ref
+"""
+
+THERMAL_IDLE_AVAILABLE_HOURS_SQL = f"""
+WITH s AS ({SILVER_READINGS_SQL}), p AS ({SILVER_PLANTS_SQL}),
+c AS (SELECT id_usina, count(*) AS leituras,
+             count(*) FILTER (WHERE geracao_mwh = 0 AND disponibilidade >= 0.9) AS leituras_paradas_disponiveis
+      FROM s WHERE id_usina IN (SELECT id_usina FROM p WHERE fonte = 'Termelétrica') GROUP BY id_usina)
+SELECT *, {share('leituras_paradas_disponiveis', 'leituras')} AS pct_paradas FROM c
+"""
+
+LATEST_READING_PER_UNIT_SQL = f"""
+WITH s AS ({SILVER_READINGS_SQL})
+SELECT id_unidade, id_leitura, data_hora, geracao_mwh, disponibilidade, recebido_em FROM (
+  SELECT *, row_number() OVER (PARTITION BY id_unidade
+                               ORDER BY data_hora DESC, recebido_em DESC, arquivo_origem DESC, id_leitura DESC) AS rn
+  FROM s WHERE id_unidade IS NOT NULL AND data_hora IS NOT NULL) WHERE rn = 1
+"""
+
+HOURLY_FLEET_GENERATION_SQL = f"""
+WITH s AS ({SILVER_READINGS_SQL})
+SELECT data_hora, {dsum('geracao_mwh')} AS geracao_total_mwh, count(DISTINCT id_unidade) AS num_unidades,
+       count(*) AS num_leituras
+FROM s WHERE data_hora IS NOT NULL GROUP BY data_hora
+"""
+
+CUMULATIVE_GENERATION_BY_PLANT_SQL = f"""
+WITH s AS ({SILVER_READINGS_SQL}),
+d AS (SELECT id_usina, CAST(data_hora AS DATE) AS data, {dec_sum('geracao_mwh')} AS g FROM s
+      WHERE id_usina IS NOT NULL AND data_hora IS NOT NULL GROUP BY id_usina, CAST(data_hora AS DATE))
+SELECT id_usina, data, CAST(g AS DOUBLE) AS geracao_dia_mwh,
+       CAST(sum(g) OVER (PARTITION BY id_usina ORDER BY data
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS geracao_acumulada_mwh
+FROM d
+"""

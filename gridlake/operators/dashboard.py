@@ -5,30 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.functions.numeric import share_pct
+from gridlake.functions.numeric import as_double, exact_sum, share_pct
 from gridlake.functions.text import format_pt_br
 from gridlake.functions.time import shift_order
 from gridlake.operators import gold
+from gridlake.operators.gold import GOLD_BY_PLANT_SQL, GOLD_BY_SOURCE_SQL, GOLD_BY_SUBMARKET_SQL
+from gridlake.operators.silver import SILVER_PLANTS_SQL, SILVER_READINGS_SQL
+from gridlake.operators.sqlref import davg, dec_sum, dsum, rounded, share
 
 
 def kpi_summary(by_plant: DataFrame) -> DataFrame:
     """One row: total energy (2 dp), distinct plant names, mean of plant mean availability
     (4 dp) and total fuel (2 dp). Plants sharing a name count once; null names not at all."""
     return by_plant.agg(
-        F.round(F.sum("geracao_total_mwh"), 2).alias("geracao_total_mwh"),
+        as_double(F.round(exact_sum(F.col("geracao_total_mwh")), 2)).alias("geracao_total_mwh"),
         F.count_distinct("nome_usina").alias("usinas_ativas"),
         F.round(F.avg("disponibilidade_media"), 4).alias("disponibilidade_media"),
-        F.round(F.sum("consumo_combustivel_total"), 2).alias("combustivel_total"),
+        as_double(F.round(exact_sum(F.col("consumo_combustivel_total")), 2)).alias("combustivel_total"),
     )
 
 
 def kpi_summary_pt_br(by_plant: DataFrame) -> DataFrame:
     """The headline figures as Brazilian text: '48.230 MWh', '15', '95,3%', '12.977'."""
     raw = by_plant.agg(
-        F.sum("geracao_total_mwh").alias("g"),
+        exact_sum(F.col("geracao_total_mwh")).alias("g"),
         F.count_distinct("nome_usina").alias("n"),
         F.avg("disponibilidade_media").alias("d"),
-        F.sum("consumo_combustivel_total").alias("f"),
+        exact_sum(F.col("consumo_combustivel_total")).alias("f"),
     )
     return raw.select(
         format_pt_br(F.col("g"), 0, " MWh").alias("geracao_total"),
@@ -78,11 +81,11 @@ def generation_by_shift(readings: DataFrame, raw_plants: DataFrame) -> DataFrame
     Readings are first summed per (id_usina, turno) so only per-plant rows meet the registry.
     Order: dawn, morning, afternoon, other shifts; then fonte with nulls first.
     """
-    per_plant = readings.groupBy("id_usina", "turno").agg(F.sum("geracao_mwh").alias("g"))
+    per_plant = readings.groupBy("id_usina", "turno").agg(exact_sum(F.col("geracao_mwh")).alias("g"))
     joined = per_plant.join(raw_plants.select("id_usina", "fonte"), "id_usina", "left")
     return (
         joined.groupBy("turno", "fonte")
-        .agg(F.round(F.sum("g"), 2).alias("geracao_mwh"))
+        .agg(as_double(F.round(F.sum("g"), 2)).alias("geracao_mwh"))
         .orderBy(shift_order(F.col("turno")), F.col("turno").asc_nulls_first(), F.col("fonte").asc_nulls_first())
     )
 
@@ -161,8 +164,97 @@ def plant_count(by_plant: DataFrame) -> DataFrame:
 def generation_by_state(by_plant: DataFrame) -> DataFrame:
     """Energy, plant count and share of the total per state (exact text, null a group)."""
     per_state = by_plant.groupBy("uf").agg(
-        F.sum("geracao_total_mwh").alias("geracao_total_mwh"),
+        as_double(exact_sum(F.col("geracao_total_mwh"))).alias("geracao_total_mwh"),
         F.count("id_usina").alias("num_usinas"),
     )
-    total = by_plant.select(F.sum("geracao_total_mwh")).scalar()
+    total = by_plant.select(as_double(exact_sum(F.col("geracao_total_mwh")))).scalar()
     return per_state.withColumn("pct_participacao", share_pct(F.col("geracao_total_mwh"), total))
+
+
+# Reference SQL (DuckDB dialect) over the bronze tables registered as views.
+KPI_SUMMARY_SQL = f"""
+WITH g AS ({GOLD_BY_PLANT_SQL})
+SELECT {rounded(dec_sum('geracao_total_mwh'), 2)} AS geracao_total_mwh, count(DISTINCT nome_usina) AS usinas_ativas,
+       {rounded('avg(disponibilidade_media)', 4)} AS disponibilidade_media,
+       {rounded(dec_sum('consumo_combustivel_total'), 2)} AS combustivel_total
+FROM g
+"""
+
+KPI_SUMMARY_PT_BR_SQL = f"""
+WITH g AS ({GOLD_BY_PLANT_SQL}),
+k AS (SELECT {dec_sum('geracao_total_mwh')} AS g, count(DISTINCT nome_usina) AS n,
+             avg(disponibilidade_media) AS d, {dec_sum('consumo_combustivel_total')} AS f FROM g)
+SELECT translate(format('{{:,.0f}}', {rounded('g', 0)}), ',.', '.,') || ' MWh' AS geracao_total,
+       CAST(n AS VARCHAR) AS usinas_ativas,
+       translate(format('{{:,.1f}}', {rounded('d * 100', 1)}), ',.', '.,') || '%' AS disponibilidade_media,
+       translate(format('{{:,.0f}}', {rounded('f', 0)}), ',.', '.,') AS combustivel_total
+FROM k
+"""
+
+GENERATION_BY_SOURCE_SQL = f"""
+WITH g AS ({GOLD_BY_SOURCE_SQL})
+SELECT fonte, combustivel, {rounded('geracao_total_mwh', 2)} AS geracao_mwh, num_usinas
+FROM g ORDER BY geracao_total_mwh DESC, fonte NULLS FIRST, combustivel NULLS FIRST
+"""
+
+PLANT_RANKING_SQL = f"""
+WITH g AS ({GOLD_BY_PLANT_SQL})
+SELECT ranking, nome_usina, fonte, uf, {rounded('geracao_total_mwh', 2)} AS geracao_mwh, pct_participacao
+FROM g ORDER BY ranking
+"""
+
+GENERATION_BY_SUBMARKET_SQL = f"""
+WITH g AS ({GOLD_BY_SUBMARKET_SQL})
+SELECT submercado_sin, regiao, {rounded('geracao_total_mwh', 2)} AS geracao_mwh, num_usinas, num_estados
+FROM g ORDER BY geracao_total_mwh DESC, submercado_sin NULLS FIRST, regiao NULLS FIRST
+"""
+
+GENERATION_BY_SHIFT_SQL = f"""
+WITH s AS ({SILVER_READINGS_SQL})
+SELECT s.turno, p.fonte, {rounded(dec_sum('s.geracao_mwh'), 2)} AS geracao_mwh
+FROM s LEFT JOIN dim_usinas p ON s.id_usina = p.id_usina
+GROUP BY s.turno, p.fonte
+ORDER BY CASE s.turno WHEN 'Madrugada' THEN 0 WHEN 'Manhã' THEN 1 WHEN 'Tarde' THEN 2 ELSE 3 END,
+         s.turno NULLS FIRST, p.fonte NULLS FIRST
+"""
+
+PLANT_AVAILABILITY_SQL = f"""
+WITH g AS ({GOLD_BY_PLANT_SQL})
+SELECT nome_usina, fonte, {rounded('disponibilidade_media * 100', 1)} AS disponibilidade_pct
+FROM g ORDER BY disponibilidade_media DESC NULLS LAST, id_usina NULLS LAST
+"""
+
+PLANTS_BELOW_EXPECTED_AVAILABILITY_SQL = f"""
+WITH g AS ({GOLD_BY_PLANT_SQL}),
+e AS (SELECT u.id_usina, avg(m.fator_disponibilidade_ref) AS disponibilidade_esperada
+      FROM dim_unidades_geradoras u JOIN enriquecimento_fabricantes m ON u.fabricante = m.fabricante
+      WHERE m.fator_disponibilidade_ref IS NOT NULL GROUP BY u.id_usina)
+SELECT g.id_usina, g.nome_usina, g.disponibilidade_media, e.disponibilidade_esperada
+FROM g JOIN e ON g.id_usina = e.id_usina
+WHERE g.disponibilidade_media < e.disponibilidade_esperada
+"""
+
+FILTERED_PLANT_DASHBOARD_SQL = f"""
+WITH s AS ({SILVER_READINGS_SQL}), p AS ({SILVER_PLANTS_SQL}),
+sel AS (SELECT * FROM p WHERE fonte = 'Solar'),
+agg AS (SELECT id_usina, {dsum('geracao_mwh')} AS geracao_total_mwh,
+               {davg('disponibilidade')} AS disponibilidade_media,
+               {dsum('consumo_combustivel')} AS consumo_combustivel_total
+        FROM s WHERE id_usina IN (SELECT id_usina FROM sel) GROUP BY id_usina),
+j AS (SELECT a.id_usina, p.nome_usina, p.fonte, p.combustivel, p.uf, p.regiao, p.submercado_sin,
+             p.potencia_instalada_mw, a.geracao_total_mwh, a.disponibilidade_media, a.consumo_combustivel_total
+      FROM agg a JOIN sel p ON a.id_usina = p.id_usina)
+SELECT j.*,
+       CAST(row_number() OVER (ORDER BY geracao_total_mwh DESC, id_usina ASC NULLS LAST) AS INTEGER) AS ranking,
+       {share('geracao_total_mwh', 'sum(geracao_total_mwh) OVER ()')} AS pct_participacao
+FROM j
+"""
+
+PLANT_COUNT_SQL = f"WITH g AS ({GOLD_BY_PLANT_SQL}) SELECT count(*) AS total_usinas FROM g"
+
+GENERATION_BY_STATE_SQL = f"""
+WITH g AS ({GOLD_BY_PLANT_SQL})
+SELECT uf, {dsum('geracao_total_mwh')} AS geracao_total_mwh, count(id_usina) AS num_usinas,
+       {share('sum(geracao_total_mwh)', '(SELECT sum(geracao_total_mwh) FROM g)')} AS pct_participacao
+FROM g GROUP BY uf
+"""

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.functions.numeric import share_pct
+from gridlake.functions.numeric import as_double, exact_sum, share_pct
 from gridlake.operators.ranking import add_row_number, grand_total
+from gridlake.operators.silver import SILVER_PLANTS_SQL, SILVER_READINGS_SQL
+from gridlake.operators.sqlref import davg, dsum
 
 GOLD_PLANT_COLUMNS = [
     "id_usina",
@@ -52,13 +54,14 @@ PLANT_ATTRIBUTES = ["nome_usina", "fonte", "combustivel", "uf", "regiao", "subme
 def plant_reading_totals(readings: DataFrame) -> DataFrame:
     """Per id_usina (null is one group): energy sum, reading count, availability sum, fuel sum.
 
-    Sums and counts rather than means, so coarser groups can be rolled up exactly per reading.
+    Exact decimal sums and counts rather than means, so coarser groups roll up exactly and
+    per-reading means stay per reading.
     """
     return readings.groupBy("id_usina").agg(
-        F.sum("geracao_mwh").alias("g_sum"),
+        exact_sum(F.col("geracao_mwh")).alias("g_sum"),
         F.count(F.lit(1)).alias("n"),
-        F.sum("disponibilidade").alias("d_sum"),
-        F.sum("consumo_combustivel").alias("fuel_sum"),
+        exact_sum(F.col("disponibilidade")).alias("d_sum"),
+        exact_sum(F.col("consumo_combustivel")).alias("fuel_sum"),
     )
 
 
@@ -68,9 +71,9 @@ def plant_totals_with_attributes(totals: DataFrame, plants: DataFrame) -> DataFr
     return totals.join(attrs, "id_usina", "left").select(
         "id_usina",
         *PLANT_ATTRIBUTES,
-        F.col("g_sum").alias("geracao_total_mwh"),
-        (F.col("d_sum") / F.col("n")).alias("disponibilidade_media"),
-        F.col("fuel_sum").alias("consumo_combustivel_total"),
+        as_double(F.col("g_sum")).alias("geracao_total_mwh"),
+        as_double(F.col("d_sum") / F.col("n")).alias("disponibilidade_media"),
+        as_double(F.col("fuel_sum")).alias("consumo_combustivel_total"),
     )
 
 
@@ -99,11 +102,11 @@ def gold_by_source_from_totals(totals: DataFrame, plants: DataFrame) -> DataFram
     return (
         joined.groupBy("fonte", "combustivel")
         .agg(
-            F.sum("g_sum").alias("geracao_total_mwh"),
-            (F.sum("g_sum") / F.sum("n")).alias("geracao_media_mwh"),
+            as_double(F.sum("g_sum")).alias("geracao_total_mwh"),
+            as_double(F.sum("g_sum") / F.sum("n")).alias("geracao_media_mwh"),
             # One row per plant after the per-plant aggregation: counting ids counts plants.
             F.count("id_usina").alias("num_usinas"),
-            (F.sum("d_sum") / F.sum("n")).alias("disponibilidade_media"),
+            as_double(F.sum("d_sum") / F.sum("n")).alias("disponibilidade_media"),
         )
         .select(*GOLD_SOURCE_COLUMNS)
     )
@@ -120,10 +123,10 @@ def gold_by_submarket_from_totals(totals: DataFrame, plants: DataFrame) -> DataF
     return (
         joined.groupBy("submercado_sin", "regiao")
         .agg(
-            F.sum("g_sum").alias("geracao_total_mwh"),
+            as_double(F.sum("g_sum")).alias("geracao_total_mwh"),
             F.count("id_usina").alias("num_usinas"),
             F.count_distinct("uf").alias("num_estados"),
-            (F.sum("d_sum") / F.sum("n")).alias("disponibilidade_media"),
+            as_double(F.sum("d_sum") / F.sum("n")).alias("disponibilidade_media"),
         )
         .select(*GOLD_SUBMARKET_COLUMNS)
     )
@@ -133,3 +136,43 @@ def gold_by_submarket(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """gold_geracao_por_submercado: energy, plants, states and availability per
     (submercado_sin, regiao); a submarket may span several regions."""
     return gold_by_submarket_from_totals(plant_reading_totals(readings), plants)
+
+
+# Reference SQL (DuckDB dialect) over the bronze tables registered as views.
+GOLD_BY_PLANT_SQL = f"""
+WITH s AS ({SILVER_READINGS_SQL}), p AS ({SILVER_PLANTS_SQL}),
+agg AS (
+  SELECT id_usina, {dsum('geracao_mwh')} AS geracao_total_mwh, {davg('disponibilidade')} AS disponibilidade_media,
+         {dsum('consumo_combustivel')} AS consumo_combustivel_total
+  FROM s GROUP BY id_usina
+),
+j AS (
+  SELECT a.id_usina, p.nome_usina, p.fonte, p.combustivel, p.uf, p.regiao, p.submercado_sin,
+         p.potencia_instalada_mw, a.geracao_total_mwh, a.disponibilidade_media, a.consumo_combustivel_total
+  FROM agg a LEFT JOIN p ON a.id_usina = p.id_usina
+)
+SELECT j.*,
+       CAST(row_number() OVER (ORDER BY geracao_total_mwh DESC, id_usina ASC NULLS LAST) AS INTEGER) AS ranking,
+       CASE WHEN sum(geracao_total_mwh) OVER () <> 0 THEN CAST(round(CAST(
+         100 * geracao_total_mwh / sum(geracao_total_mwh) OVER () AS DECIMAL(38, 10)), 2) AS DOUBLE) END
+         AS pct_participacao
+FROM j
+"""
+
+GOLD_BY_SOURCE_SQL = f"""
+WITH s AS ({SILVER_READINGS_SQL}), p AS ({SILVER_PLANTS_SQL})
+SELECT p.fonte, p.combustivel, {dsum('s.geracao_mwh')} AS geracao_total_mwh,
+       {davg('s.geracao_mwh')} AS geracao_media_mwh,
+       count(DISTINCT s.id_usina) AS num_usinas, {davg('s.disponibilidade')} AS disponibilidade_media
+FROM s LEFT JOIN p ON s.id_usina = p.id_usina
+GROUP BY p.fonte, p.combustivel
+"""
+
+GOLD_BY_SUBMARKET_SQL = f"""
+WITH s AS ({SILVER_READINGS_SQL}), p AS ({SILVER_PLANTS_SQL})
+SELECT p.submercado_sin, p.regiao, {dsum('s.geracao_mwh')} AS geracao_total_mwh,
+       count(DISTINCT s.id_usina) AS num_usinas, count(DISTINCT p.uf) AS num_estados,
+       {davg('s.disponibilidade')} AS disponibilidade_media
+FROM s LEFT JOIN p ON s.id_usina = p.id_usina
+GROUP BY p.submercado_sin, p.regiao
+"""

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.functions.numeric import share_pct
+from gridlake.functions.numeric import as_double, exact_sum, share_pct
 from gridlake.operators import gold
+from gridlake.operators.gold import GOLD_BY_PLANT_SQL, GOLD_BY_SOURCE_SQL, GOLD_BY_SUBMARKET_SQL
+from gridlake.operators.silver import SILVER_PLANTS_SQL, SILVER_READINGS_SQL
+from gridlake.operators.sqlref import davg, dsum, share
 
 
 def top_plant(by_plant: DataFrame, metric: str = "geracao_total_mwh") -> DataFrame:
@@ -20,8 +23,8 @@ def top_plant(by_plant: DataFrame, metric: str = "geracao_total_mwh") -> DataFra
 
 
 def _share_by(df: DataFrame, key: str) -> DataFrame:
-    grouped = df.groupBy(key).agg(F.sum("geracao_total_mwh").alias("geracao_total_mwh"))
-    total = df.select(F.sum("geracao_total_mwh")).scalar()
+    grouped = df.groupBy(key).agg(as_double(exact_sum(F.col("geracao_total_mwh"))).alias("geracao_total_mwh"))
+    total = df.select(as_double(exact_sum(F.col("geracao_total_mwh")))).scalar()
     return grouped.withColumn("pct_participacao", share_pct(F.col("geracao_total_mwh"), total))
 
 
@@ -50,9 +53,9 @@ def compare_fuels(readings: DataFrame, plants: DataFrame, fuels: tuple[str, ...]
         F.col("combustivel").isin(list(fuels))
     )
     return joined.groupBy("combustivel").agg(
-        F.sum("g_sum").alias("geracao_total_mwh"),
-        (F.sum("g_sum") / F.sum("n")).alias("geracao_media_mwh"),
-        (F.sum("d_sum") / F.sum("n")).alias("disponibilidade_media"),
+        as_double(F.sum("g_sum")).alias("geracao_total_mwh"),
+        as_double(F.sum("g_sum") / F.sum("n")).alias("geracao_media_mwh"),
+        as_double(F.sum("d_sum") / F.sum("n")).alias("disponibilidade_media"),
         F.count_distinct("id_usina").alias("num_usinas"),
     )
 
@@ -62,7 +65,7 @@ def top_submarket(by_submarket: DataFrame) -> DataFrame:
     return (
         by_submarket.filter(F.col("submercado_sin").isNotNull())
         .groupBy("submercado_sin")
-        .agg(F.sum("geracao_total_mwh").alias("geracao_total_mwh"))
+        .agg(as_double(exact_sum(F.col("geracao_total_mwh"))).alias("geracao_total_mwh"))
         .orderBy(F.col("geracao_total_mwh").desc(), F.col("submercado_sin").asc())
         .limit(1)
     )
@@ -83,7 +86,7 @@ def source_availability(by_plant: DataFrame, fonte: str = THERMAL) -> DataFrame:
 
 def total_fuel(by_plant: DataFrame) -> DataFrame:
     """Total fuel consumed; fuels of different kinds are added as they are."""
-    return by_plant.agg(F.sum("consumo_combustivel_total").alias("consumo_combustivel_total"))
+    return by_plant.agg(as_double(exact_sum(F.col("consumo_combustivel_total"))).alias("consumo_combustivel_total"))
 
 
 def top_plants_by_share(by_plant: DataFrame, k: int = 5) -> DataFrame:
@@ -104,15 +107,76 @@ def hourly_profile(readings: DataFrame, plants: DataFrame, fonte: str = SOLAR) -
     per_plant_hour = (
         readings.filter(F.col("hora").isNotNull())
         .groupBy("id_usina", "hora")
-        .agg(F.sum("geracao_mwh").alias("g"), F.count(F.lit(1)).alias("n"))
+        .agg(exact_sum(F.col("geracao_mwh")).alias("g"), F.count(F.lit(1)).alias("n"))
     )
     chosen = plants.filter(F.col("fonte") == F.lit(fonte)).select("id_usina")
     return (
         per_plant_hour.join(chosen, "id_usina", "left_semi")
         .groupBy("hora")
         .agg(
-            F.sum("g").alias("geracao_total_mwh"),
-            (F.sum("g") / F.sum("n")).alias("geracao_media_mwh"),
+            as_double(F.sum("g")).alias("geracao_total_mwh"),
+            as_double(F.sum("g") / F.sum("n")).alias("geracao_media_mwh"),
             F.sum("n").alias("num_leituras"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over the bronze tables registered as views.
+TOP_PLANT_SQL = f"""
+WITH g AS ({GOLD_BY_PLANT_SQL})
+SELECT id_usina, nome_usina, geracao_total_mwh, pct_participacao FROM g
+WHERE id_usina IS NOT NULL ORDER BY geracao_total_mwh DESC, id_usina LIMIT 1
+"""
+
+
+def _share_sql(gold_sql: str, key: str) -> str:
+    return f"""
+WITH g AS ({gold_sql})
+SELECT {key}, {dsum('geracao_total_mwh')} AS geracao_total_mwh,
+       {share('sum(geracao_total_mwh)', '(SELECT sum(geracao_total_mwh) FROM g)')} AS pct_participacao
+FROM g GROUP BY {key}
+"""
+
+
+SOURCE_SHARE_SQL = _share_sql(GOLD_BY_SOURCE_SQL, "fonte")
+FUEL_SHARE_SQL = _share_sql(GOLD_BY_SOURCE_SQL, "combustivel")
+SUBMARKET_SHARE_SQL = _share_sql(GOLD_BY_SUBMARKET_SQL, "submercado_sin")
+
+COMPARE_FUELS_SQL = f"""
+WITH s AS ({SILVER_READINGS_SQL}), p AS ({SILVER_PLANTS_SQL})
+SELECT p.combustivel, {dsum('s.geracao_mwh')} AS geracao_total_mwh, {davg('s.geracao_mwh')} AS geracao_media_mwh,
+       {davg('s.disponibilidade')} AS disponibilidade_media, count(DISTINCT s.id_usina) AS num_usinas
+FROM s JOIN p ON s.id_usina = p.id_usina
+WHERE p.combustivel IN ('Gás Natural', 'Carvão Mineral')
+GROUP BY p.combustivel
+"""
+
+TOP_SUBMARKET_SQL = f"""
+WITH g AS ({GOLD_BY_SUBMARKET_SQL})
+SELECT submercado_sin, {dsum('geracao_total_mwh')} AS geracao_total_mwh FROM g
+WHERE submercado_sin IS NOT NULL GROUP BY submercado_sin
+ORDER BY geracao_total_mwh DESC, submercado_sin LIMIT 1
+"""
+
+THERMAL_AVAILABILITY_SQL = f"""
+WITH g AS ({GOLD_BY_PLANT_SQL})
+SELECT 'Termelétrica' AS fonte, avg(disponibilidade_media) AS disponibilidade_media, count(*) AS num_usinas
+FROM g WHERE fonte = 'Termelétrica'
+"""
+
+TOTAL_FUEL_SQL = f"""
+WITH g AS ({GOLD_BY_PLANT_SQL}) SELECT {dsum('consumo_combustivel_total')} AS consumo_combustivel_total FROM g
+"""
+
+TOP_PLANTS_BY_SHARE_SQL = f"""
+WITH g AS ({GOLD_BY_PLANT_SQL})
+SELECT ranking, id_usina, nome_usina, pct_participacao FROM g WHERE ranking <= 5 ORDER BY ranking
+"""
+
+SOLAR_HOURLY_PROFILE_SQL = f"""
+WITH s AS ({SILVER_READINGS_SQL}), p AS ({SILVER_PLANTS_SQL})
+SELECT hora, {dsum('geracao_mwh')} AS geracao_total_mwh, {davg('geracao_mwh')} AS geracao_media_mwh,
+       count(*) AS num_leituras
+FROM s WHERE hora IS NOT NULL AND id_usina IN (SELECT id_usina FROM p WHERE fonte = 'Solar')
+GROUP BY hora
+"""

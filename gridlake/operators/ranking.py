@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlake.functions.numeric import as_double, exact_sum
 from gridlake.session import checkpoint_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in its low 33 bits
@@ -39,5 +40,5 @@ def add_row_number(df: DataFrame, order: list[Column], name: str) -> DataFrame:
 
 
 def grand_total(df: DataFrame, column: str) -> Column:
-    """Scalar subquery holding the sum of a column over all rows of df."""
-    return df.select(F.sum(column)).scalar()
+    """Scalar subquery holding the exact sum of a short-decimal column over all rows of df."""
+    return df.select(as_double(exact_sum(F.col(column)))).scalar()

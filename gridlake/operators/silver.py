@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlake.functions.numeric import as_double, exact_avg, exact_sum
 from gridlake.functions.quality import valid_reading
 from gridlake.functions.time import parse_reading_time, shift_of
+from gridlake.operators.sqlref import davg, dsum
 from gridlake.session import broadcast_if_small
 
 READING_COLUMNS = [
@@ -107,9 +109,9 @@ def silver_plants(plants: DataFrame, towns: DataFrame, as_of_year: int | None =
 def unit_reading_totals(readings: DataFrame) -> DataFrame:
     """Per (id_unidade, id_usina): mean and total energy, mean availability, reading count."""
     return readings.groupBy("id_unidade", "id_usina").agg(
-        F.avg("geracao_mwh").alias("geracao_media_mwh"),
-        F.sum("geracao_mwh").alias("geracao_total_mwh"),
-        F.avg("disponibilidade").alias("disponibilidade_media"),
+        as_double(exact_avg(F.col("geracao_mwh"))).alias("geracao_media_mwh"),
+        as_double(exact_sum(F.col("geracao_mwh"))).alias("geracao_total_mwh"),
+        as_double(exact_avg(F.col("disponibilidade"))).alias("disponibilidade_media"),
         F.count(F.lit(1)).alias("num_leituras"),
     )
 
@@ -158,3 +160,61 @@ def silver_unit_performance(readings: DataFrame, units: DataFrame, manufacturers
     registry and the manufacturer lookup on the much smaller per-unit rows.
     """
     return unit_performance_from_totals(unit_reading_totals(readings), units, manufacturers)
+
+
+# Reference SQL (DuckDB dialect) over the bronze tables registered as views, used to test
+# the DataFrame versions above. Rounding goes through DECIMAL so ties round half away from
+# zero on the decimal value, as Spark does.
+SILVER_READINGS_SQL = """
+SELECT id_leitura, id_unidade, id_usina, ts AS data_hora, geracao_mwh, consumo_combustivel,
+       disponibilidade, temperatura_c, arquivo_origem, recebido_em,
+       CAST(year(ts) AS INTEGER) AS ano, CAST(month(ts) AS INTEGER) AS mes,
+       CAST(day(ts) AS INTEGER) AS dia, CAST(hour(ts) AS INTEGER) AS hora,
+       CASE WHEN hour(ts) BETWEEN 6 AND 11 THEN 'Manhã'
+            WHEN hour(ts) BETWEEN 12 AND 17 THEN 'Tarde'
+            WHEN hour(ts) BETWEEN 18 AND 23 THEN 'Noite'
+            ELSE 'Madrugada' END AS turno
+FROM (
+  SELECT *, CASE WHEN regexp_full_match(trim(data_hora),
+                      '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 THEN try_strptime(replace(trim(data_hora), 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS ts
+  FROM fato_geracao
+) f
+WHERE geracao_mwh >= 0 AND NOT isnan(geracao_mwh)
+  AND disponibilidade BETWEEN 0 AND 1 AND NOT isnan(disponibilidade)
+"""
+
+SILVER_PLANTS_SQL = """
+SELECT p.id_usina, p.nome_usina, p.fonte, p.combustivel, p.potencia_instalada_mw, p.municipio, p.uf,
+       p.ano_operacao, t.regiao, t.submercado_sin, t.populacao,
+       CAST(2025 - p.ano_operacao AS INTEGER) AS idade_anos
+FROM dim_usinas p
+LEFT JOIN (SELECT DISTINCT municipio, uf, regiao, submercado_sin, populacao FROM enriquecimento_municipios) t
+  ON p.municipio = t.municipio AND p.uf = t.uf
+"""
+
+UNIT_PERFORMANCE_SQL = f"""
+WITH s AS ({SILVER_READINGS_SQL}),
+agg AS (
+  SELECT id_unidade, id_usina, {davg('geracao_mwh')} AS geracao_media_mwh,
+         {dsum('geracao_mwh')} AS geracao_total_mwh,
+         {davg('disponibilidade')} AS disponibilidade_media, count(*) AS num_leituras
+  FROM s GROUP BY id_unidade, id_usina
+),
+j AS (
+  SELECT a.*, u.codigo_unidade, u.tecnologia, u.fabricante, u.potencia_nominal_mw, u.ano_instalacao,
+         m.pais_origem, m.eficiencia_nominal_pct, m.fator_disponibilidade_ref, m.ano_fundacao,
+         CASE WHEN u.potencia_nominal_mw <> 0 THEN
+           CAST(round(CAST(a.geracao_media_mwh / u.potencia_nominal_mw AS DECIMAL(38, 10)), 4) AS DOUBLE) END
+           AS fator_capacidade
+  FROM agg a
+  LEFT JOIN dim_unidades_geradoras u ON a.id_unidade = u.id_unidade AND a.id_usina = u.id_usina
+  LEFT JOIN enriquecimento_fabricantes m ON u.fabricante = m.fabricante
+)
+SELECT id_unidade, id_usina, geracao_media_mwh, geracao_total_mwh, disponibilidade_media, num_leituras,
+       codigo_unidade, tecnologia, fabricante, potencia_nominal_mw, ano_instalacao, pais_origem,
+       eficiencia_nominal_pct, fator_disponibilidade_ref, ano_fundacao, fator_capacidade,
+       CAST(round(CAST(fator_capacidade - fator_disponibilidade_ref AS DECIMAL(38, 10)), 4) AS DOUBLE)
+         AS gap_vs_referencia
+FROM j
+"""
