@@ -14,6 +14,8 @@ from gridlake import schemas
 from gridlake.operators import analytics, dashboard, gold, quality, questions, silver, validation
 from gridlake.plans import medallion
 from gridlake.sources.bronze import Bronze, load_bronze, read_bronze_table
+from gridlake.session import scratch_path
+from gridlake.sources import files, xlsx
 from gridlake.sources.catalog import DEFAULT_SCHEMA
 
 REFERENCE_YEAR = 2025
@@ -355,3 +357,21 @@ def infer_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def preview_readings(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     return validation.preview_readings(_bronze(spark, source_dir).fact, n)
+
+
+# Files ------------------------------------------------------------------------------------
+
+
+def export_gold_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write gold_geracao_por_usina as CSV into a new folder and return it read back."""
+    by_plant = _by_plant(_bronze(spark, source_dir))
+    folder = scratch_path(spark, "export-gold-csv")
+    files.write_csv(by_plant, folder)
+    return files.read_csv(spark, folder, by_plant.schema)
+
+
+def export_plant_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write one workbook per state from gold_geracao_por_usina; returns (uf, arquivo, linhas)."""
+    by_plant = _by_plant(_bronze(spark, source_dir))
+    folder = scratch_path(spark, "export-plant-workbooks")
+    return xlsx.write_workbooks(by_plant, folder, by="uf")

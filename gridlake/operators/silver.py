@@ -9,7 +9,6 @@ from gridlake.functions.numeric import as_double, exact_avg, exact_sum
 from gridlake.functions.quality import valid_reading
 from gridlake.functions.time import parse_reading_time, shift_of
 from gridlake.operators.sqlref import davg, dsum
-from gridlake.session import broadcast_if_small
 
 READING_COLUMNS = [
     "id_leitura",
@@ -57,9 +56,6 @@ UNIT_PERFORMANCE_COLUMNS = [
     "gap_vs_referencia",
 ]
 
-# Fixed-size lookups (tens of rows) are broadcast after a bounded row count.
-LOOKUP_MAX_ROWS = 100_000
-
 
 def with_time_parts(readings: DataFrame) -> DataFrame:
     """Type data_hora as a zone-less time and add ano, mes, dia, hora and turno."""
@@ -97,7 +93,9 @@ def silver_plants(plants: DataFrame, towns: DataFrame, as_of_year: int | None =
     as_of_year - ano_operacao, as_of_year defaulting to the current year.
     """
     year = F.lit(int(as_of_year)) if as_of_year is not None else F.year(F.current_date())
-    lookup = broadcast_if_small(distinct_towns(towns), LOOKUP_MAX_ROWS)
+    # The town lookup is a fixed list of a few dozen rows; the planner's size statistics put
+    # it under the broadcast threshold, so the plants are never shuffled for this join.
+    lookup = distinct_towns(towns)
     return (
         plants.select(*PLANT_COLUMNS)
         .join(lookup, ["municipio", "uf"], "left")
@@ -133,11 +131,8 @@ def unit_performance_from_totals(totals: DataFrame, units: DataFrame, manufactur
         "potencia_nominal_mw",
         "ano_instalacao",
     )
-    maker_attrs = broadcast_if_small(
-        manufacturers.select(
-            "fabricante", "pais_origem", "eficiencia_nominal_pct", "fator_disponibilidade_ref", "ano_fundacao"
-        ),
-        LOOKUP_MAX_ROWS,
+    maker_attrs = manufacturers.select(
+        "fabricante", "pais_origem", "eficiencia_nominal_pct", "fator_disponibilidade_ref", "ano_fundacao"
     )
     # Aggregated totals arrive hash-partitioned on (id_unidade, id_usina); a sort-merge join
     # on the same keys only shuffles the registry side.
