@@ -75,14 +75,14 @@ def generation_by_submarket(by_submarket: DataFrame) -> DataFrame:
     )
 
 
-def generation_by_shift(readings: DataFrame, raw_plants: DataFrame) -> DataFrame:
-    """Energy (2 dp) per (turno, fonte), fonte taken from the raw plant registry.
+def shift_sums(readings: DataFrame) -> DataFrame:
+    """Exact energy sums per (id_usina, turno); they merge across batches."""
+    return readings.groupBy("id_usina", "turno").agg(exact_sum(F.col("geracao_mwh")).alias("g"))
 
-    Readings are first summed per (id_usina, turno) so only per-plant rows meet the registry.
-    Order: dawn, morning, afternoon, other shifts; then fonte with nulls first.
-    """
-    per_plant = readings.groupBy("id_usina", "turno").agg(exact_sum(F.col("geracao_mwh")).alias("g"))
-    joined = per_plant.join(raw_plants.select("id_usina", "fonte"), "id_usina", "left")
+
+def generation_by_shift_from_sums(sums: DataFrame, raw_plants: DataFrame) -> DataFrame:
+    """Energy (2 dp) per (turno, fonte) from per-plant shift sums, in dashboard order."""
+    joined = sums.join(raw_plants.select("id_usina", "fonte"), "id_usina", "left")
     return (
         joined.groupBy("turno", "fonte")
         .agg(as_double(F.round(F.sum("g"), 2)).alias("geracao_mwh"))
@@ -90,6 +90,15 @@ def generation_by_shift(readings: DataFrame, raw_plants: DataFrame) -> DataFrame
     )
 
 
+def generation_by_shift(readings: DataFrame, raw_plants: DataFrame) -> DataFrame:
+    """Energy (2 dp) per (turno, fonte), fonte taken from the raw plant registry.
+
+    Readings are first summed per (id_usina, turno) so only per-plant rows meet the registry.
+    Order: dawn, morning, afternoon, other shifts; then fonte with nulls first.
+    """
+    return generation_by_shift_from_sums(shift_sums(readings), raw_plants)
+
+
 def plant_availability(by_plant: DataFrame) -> DataFrame:
     """Each plant's mean availability in percent (1 dp), highest first, ties by id."""
     return by_plant.orderBy(

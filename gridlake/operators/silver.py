@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.functions.numeric import as_double, exact_avg, exact_sum
+from gridlake.functions.numeric import as_double, exact_sum
 from gridlake.functions.quality import valid_reading
 from gridlake.functions.time import parse_reading_time, shift_of
 from gridlake.operators.sqlref import davg, dsum
@@ -104,16 +104,35 @@ def silver_plants(plants: DataFrame, towns: DataFrame, as_of_year: int | None =
     )
 
 
-def unit_reading_totals(readings: DataFrame) -> DataFrame:
-    """Per (id_unidade, id_usina): mean and total energy, mean availability, reading count."""
+def unit_reading_sums(readings: DataFrame) -> DataFrame:
+    """Per (id_unidade, id_usina): exact energy and availability sums and the reading count.
+
+    Sums merge across batches, so the same state serves the batch and the streaming build.
+    """
     return readings.groupBy("id_unidade", "id_usina").agg(
-        as_double(exact_avg(F.col("geracao_mwh"))).alias("geracao_media_mwh"),
-        as_double(exact_sum(F.col("geracao_mwh"))).alias("geracao_total_mwh"),
-        as_double(exact_avg(F.col("disponibilidade"))).alias("disponibilidade_media"),
-        F.count(F.lit(1)).alias("num_leituras"),
+        exact_sum(F.col("geracao_mwh")).alias("g_sum"),
+        exact_sum(F.col("disponibilidade")).alias("d_sum"),
+        F.count(F.lit(1)).alias("n"),
     )
 
 
+def unit_totals_from_sums(sums: DataFrame) -> DataFrame:
+    """Per-unit mean and total energy, mean availability and reading count from the sums."""
+    return sums.select(
+        "id_unidade",
+        "id_usina",
+        as_double(F.col("g_sum") / F.col("n")).alias("geracao_media_mwh"),
+        as_double(F.col("g_sum")).alias("geracao_total_mwh"),
+        as_double(F.col("d_sum") / F.col("n")).alias("disponibilidade_media"),
+        F.col("n").alias("num_leituras"),
+    )
+
+
+def unit_reading_totals(readings: DataFrame) -> DataFrame:
+    """Per (id_unidade, id_usina): mean and total energy, mean availability, reading count."""
+    return unit_totals_from_sums(unit_reading_sums(readings))
+
+
 def capacity_factor(mean_energy: str, rated_power: str) -> F.Column:
     """Mean hourly output over rated power, 4 decimals; null when the power is 0 or null."""
     return F.when(F.col(rated_power) != 0, F.round(F.try_divide(F.col(mean_energy), F.col(rated_power)), 4))
