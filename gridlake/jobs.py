@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake import schemas
-from gridlake.operators import analytics, dashboard, gold, quality, questions, silver, validation
+from gridlake.operators import analytics, dashboard, gold, quality, questions, silver, synthetic, validation
+from gridlake.plans import dashboard as dashboard_plan
 from gridlake.plans import medallion
 from gridlake.sources.bronze import Bronze, load_bronze, read_bronze_table
 from gridlake.session import scratch_path
@@ -375,3 +376,27 @@ def export_plant_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
     by_plant = _by_plant(_bronze(spark, source_dir))
     folder = scratch_path(spark, "export-plant-workbooks")
     return xlsx.write_workbooks(by_plant, folder, by="uf")
+
+
+def refresh_dashboard_datasets(spark: SparkSession, source_dir: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Refresh the medallion tables, then publish all six dashboard datasets from them."""
+    b = _bronze(spark, source_dir)
+    medallion.refresh_medallion_tables(spark, b, schema, REFERENCE_YEAR)
+    return dashboard_plan.refresh_dashboard_datasets(spark, b.plants, schema)
+
+
+# Synthetic data ------------------------------------------------------------------------------
+
+
+def generate_units(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """Seeded synthetic units for every registered plant."""
+    b = _bronze(spark, source_dir)
+    return synthetic.generate_units(b.plants, b.manufacturers, seed)
+
+
+def generate_readings(
+    spark: SparkSession, source_dir: str, start: str = "2025-06-01 00:00:00", hours: int = 72, seed: int = 42
+) -> DataFrame:
+    """Seeded synthetic hourly readings for every registered unit."""
+    b = _bronze(spark, source_dir)
+    return synthetic.generate_readings(b.units, b.plants, start, hours, seed)
