@@ -400,3 +400,11 @@ def generate_readings(
     """Seeded synthetic hourly readings for every registered unit."""
     b = _bronze(spark, source_dir)
     return synthetic.generate_readings(b.units, b.plants, start, hours, seed)
+
+
+def hourly_generation_with_cutoff(spark: SparkSession, source_dir: str, max_delay_hours: int = 48) -> DataFrame:
+    """Energy per reading hour, counting readings that arrived within max_delay_hours of the
+    hour's end: the batch twin of the streaming hourly windows."""
+    from gridlake.streaming.stateful import hourly_generation_with_cutoff as by_hour
+
+    return by_hour(_readings(_bronze(spark, source_dir)), max_delay_hours)
