@@ -39,6 +39,12 @@ def _by_plant(b: Bronze) -> DataFrame:
     return gold.gold_by_plant(_readings(b), _plants(b))
 
 
+def _plant_rows(b: Bronze) -> DataFrame:
+    """The rows and measures of the per-plant gold table without rank and share, for
+    answers that do not use them (no ranking pass, no checkpoint)."""
+    return gold.plant_totals_with_attributes(gold.plant_reading_totals(_readings(b)), _plants(b))
+
+
 def _by_source(b: Bronze) -> DataFrame:
     return gold.gold_by_source(_readings(b), _plants(b))
 
@@ -113,11 +119,11 @@ def publish_gold_comments(spark: SparkSession, source_dir: str, schema: str = DE
 
 
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.kpi_summary(_by_plant(_bronze(spark, source_dir)))
+    return dashboard.kpi_summary(_plant_rows(_bronze(spark, source_dir)))
 
 
 def kpi_summary_pt_br(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.kpi_summary_pt_br(_by_plant(_bronze(spark, source_dir)))
+    return dashboard.kpi_summary_pt_br(_plant_rows(_bronze(spark, source_dir)))
 
 
 def generation_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -138,12 +144,12 @@ def generation_by_shift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def plant_availability(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.plant_availability(_by_plant(_bronze(spark, source_dir)))
+    return dashboard.plant_availability(_plant_rows(_bronze(spark, source_dir)))
 
 
 def plants_below_expected_availability(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _bronze(spark, source_dir)
-    return dashboard.plants_below_expected_availability(_by_plant(b), b.units, b.manufacturers)
+    return dashboard.plants_below_expected_availability(_plant_rows(b), b.units, b.manufacturers)
 
 
 def filtered_plant_dashboard(
@@ -158,18 +164,18 @@ def filtered_plant_dashboard(
 
 
 def plant_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.plant_count(_by_plant(_bronze(spark, source_dir)))
+    return dashboard.plant_count(_plant_rows(_bronze(spark, source_dir)))
 
 
 def generation_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.generation_by_state(_by_plant(_bronze(spark, source_dir)))
+    return dashboard.generation_by_state(_plant_rows(_bronze(spark, source_dir)))
 
 
 # Business questions -------------------------------------------------------------------------
 
 
 def top_plant(spark: SparkSession, source_dir: str, metric: str = "geracao_total_mwh") -> DataFrame:
-    return questions.top_plant(_by_plant(_bronze(spark, source_dir)), metric)
+    return questions.top_plant(gold.add_share(_plant_rows(_bronze(spark, source_dir))), metric)
 
 
 def source_share(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,15 +202,15 @@ def top_submarket(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def thermal_availability(spark: SparkSession, source_dir: str, fonte: str = questions.THERMAL) -> DataFrame:
-    return questions.source_availability(_by_plant(_bronze(spark, source_dir)), fonte)
+    return questions.source_availability(_plant_rows(_bronze(spark, source_dir)), fonte)
 
 
 def total_fuel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return questions.total_fuel(_by_plant(_bronze(spark, source_dir)))
+    return questions.total_fuel(_plant_rows(_bronze(spark, source_dir)))
 
 
 def top_plants_by_share(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
-    return questions.top_plants_by_share(_by_plant(_bronze(spark, source_dir)), k)
+    return questions.top_plants_by_share(gold.add_share(_plant_rows(_bronze(spark, source_dir))), k)
 
 
 def solar_hourly_profile(spark: SparkSession, source_dir: str, fonte: str = questions.SOLAR) -> DataFrame:
@@ -248,7 +254,7 @@ def peak_hour_by_plant(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fuel_intensity_by_plant(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.fuel_intensity_by_plant(_by_plant(_bronze(spark, source_dir)))
+    return analytics.fuel_intensity_by_plant(_plant_rows(_bronze(spark, source_dir)))
 
 
 def fuel_intensity_by_source(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -77,15 +77,22 @@ def plant_totals_with_attributes(totals: DataFrame, plants: DataFrame) -> DataFr
     )
 
 
+def generation_order() -> list:
+    """Generation order of plants: most energy first, ties to the smaller id, null id last."""
+    return [F.col("geracao_total_mwh").desc_nulls_last(), F.col("id_usina").asc_nulls_last()]
+
+
+def add_share(per_plant: DataFrame) -> DataFrame:
+    """Add each plant's share of the grand total energy in percent, 2 decimals (null when
+    the total is 0). The total is a scalar subquery, not a window over all rows."""
+    total = grand_total(per_plant, "geracao_total_mwh")
+    return per_plant.withColumn("pct_participacao", share_pct(F.col("geracao_total_mwh"), total))
+
+
 def rank_and_share(per_plant: DataFrame) -> DataFrame:
-    """Add ranking (1..n by energy, ties to the smaller id, null id last) and the share of
-    the grand total in percent, 2 decimals."""
-    order = [F.col("geracao_total_mwh").desc_nulls_last(), F.col("id_usina").asc_nulls_last()]
-    ranked = add_row_number(per_plant, order, "ranking").withColumn("ranking", F.col("ranking").cast("int"))
-    total = grand_total(ranked, "geracao_total_mwh")
-    return ranked.withColumn("pct_participacao", share_pct(F.col("geracao_total_mwh"), total)).select(
-        *GOLD_PLANT_COLUMNS
-    )
+    """Add ranking (1..n in generation order) and the share of the grand total."""
+    ranked = add_row_number(per_plant, generation_order(), "ranking").withColumn("ranking", F.col("ranking").cast("int"))
+    return add_share(ranked).select(*GOLD_PLANT_COLUMNS)
 
 
 def gold_by_plant_from_totals(totals: DataFrame, plants: DataFrame) -> DataFrame:

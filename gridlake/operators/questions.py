@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.numeric import as_double, exact_sum, share_pct
@@ -90,12 +90,17 @@ def total_fuel(by_plant: DataFrame) -> DataFrame:
 
 
 def top_plants_by_share(by_plant: DataFrame, k: int = 5) -> DataFrame:
-    """The k plants with the largest share of the mix (ranks 1..k)."""
-    return (
-        by_plant.filter(F.col("ranking") <= k)
-        .orderBy("ranking")
-        .select("ranking", "id_usina", "nome_usina", "pct_participacao")
-    )
+    """The k plants with the largest share of the mix (ranks 1..k).
+
+    Takes ranked gold rows, or unranked per-plant rows with their share: then the top k are
+    taken with a distributed top-k first and numbered afterwards, over k rows only.
+    """
+    if "ranking" in by_plant.columns:
+        top = by_plant.filter(F.col("ranking") <= k)
+    else:
+        first = by_plant.orderBy(*gold.generation_order()).limit(k)
+        top = first.withColumn("ranking", F.row_number().over(Window.orderBy(*gold.generation_order())).cast("int"))
+    return top.orderBy("ranking").select("ranking", "id_usina", "nome_usina", "pct_participacao")
 
 
 def hourly_profile(readings: DataFrame, plants: DataFrame, fonte: str = SOLAR) -> DataFrame:

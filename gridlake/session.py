@@ -1,11 +1,10 @@
-"""Session-level helpers: the shared checkpoint folder, scratch paths and size-checked broadcasts."""
+"""Session-level helpers: the shared checkpoint folder and scratch paths."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -27,15 +26,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint folder for intermediate files of one run."""
     return f"{checkpoint_dir(spark).rstrip('/')}/gridlake-{purpose}-{uuid.uuid4().hex}"
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark df for broadcast only when it is proven to hold at most max_rows rows.
-
-    The proof is a bounded count (it reads at most max_rows + 1 rows per task); when the
-    bound is exceeded the join is left to the planner, which shuffles both sides and lets
-    adaptive execution split skewed partitions.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
