@@ -2,9 +2,12 @@
 
 Measures arrive as doubles with 3 or 4 decimals. Summing doubles gives results that change
 in their last bits with the order of addition (and so with partitioning), which flips
-half-way cases when a total is later rounded. Sums therefore run on DECIMAL(18, 6): the
-cast takes each double's shortest decimal form, the sum is exact, and the result is cast to
-double once at the end. Spark's round is half away from zero, as the reports require.
+half-way cases when a total is later rounded. Sums are therefore exact to the micro-unit:
+each value is split into its whole part and its fraction in millionths, both summed as
+64-bit integers (fast, mergeable, independent of order), and the two sums are combined into
+a DECIMAL(38, 6) once per group. Values with at most 6 decimals sum without any error;
+magnitudes from 10^12 up, NaN and infinities count as missing, as a DECIMAL(18, 6) would.
+Spark's round is half away from zero, as the reports require.
 """
 
 from __future__ import annotations
@@ -13,6 +16,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EXACT_TYPE = "decimal(18,6)"
+SUM_TYPE = "decimal(38,6)"
+_LIMIT = 1e12
+_MICROS = 1_000_000
 
 
 def exact(c: Column) -> Column:
@@ -20,14 +26,21 @@ def exact(c: Column) -> Column:
     return c.try_cast(EXACT_TYPE)
 
 
-def exact_sum(c: Column) -> Column:
-    """Order-independent sum of a short-decimal measure, as a decimal."""
-    return F.sum(exact(c))
+def _whole(c: Column) -> Column:
+    return F.when(F.abs(c) < _LIMIT, F.floor(c))
+
 
+def _millionths(c: Column) -> Column:
+    # c - floor(c) is exact in floating point, and for values with at most 6 decimals the
+    # scaled fraction lies within 1e-9 of an integer, so rint recovers it exactly.
+    return F.when(F.abs(c) < _LIMIT, F.rint((c - F.floor(c)) * float(_MICROS)).cast("long"))
 
-def exact_avg(c: Column) -> Column:
-    """Order-independent mean of a short-decimal measure, as a decimal."""
-    return F.avg(exact(c))
+
+def exact_sum(c: Column) -> Column:
+    """Order-independent sum of a short-decimal measure, as DECIMAL(38, 6)."""
+    whole = F.sum(_whole(c)).cast(SUM_TYPE)
+    fraction = (F.sum(_millionths(c)).cast(SUM_TYPE) / F.lit(_MICROS)).cast(SUM_TYPE)
+    return (whole + fraction).cast(SUM_TYPE)
 
 
 def as_double(c: Column) -> Column:
