@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridlake.functions.numeric import as_double, exact_sum
 from gridlake.functions.quality import valid_reading
@@ -70,13 +71,33 @@ def with_time_parts(readings: DataFrame) -> DataFrame:
     ).withColumn("turno", shift_of(F.col("hora")))
 
 
+def conform_types(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Cast columns to the types of a declared schema; values that do not convert become
+    null (validate_schema counts them first). Columns the schema does not name pass through.
+    Reading-time text is left as text: silver parses it with its own stricter rule."""
+    declared = {f.name: f.dataType for f in schema.fields}
+    return df.select(
+        *[
+            F.col(f"`{c}`").try_cast(declared[c]).alias(c)
+            if c in declared and df.schema[c].dataType != declared[c]
+            else F.col(f"`{c}`")
+            for c in df.columns
+        ]
+    )
+
+
+def filter_valid_readings(fact: DataFrame) -> DataFrame:
+    """Readings with energy >= 0 and availability within [0, 1]; null or NaN fails."""
+    return fact.filter(valid_reading())
+
+
 def silver_readings(fact: DataFrame) -> DataFrame:
     """silver_geracao: readings with valid energy and availability, typed, with time parts.
 
     Repeated rows are kept as delivered. A reading time that cannot be read becomes null and
     the row stays, in the dawn shift. No shuffle: a filter and projections over the scan.
     """
-    return with_time_parts(fact.filter(valid_reading())).select(*SILVER_READING_COLUMNS)
+    return with_time_parts(filter_valid_readings(fact)).select(*SILVER_READING_COLUMNS)
 
 
 def distinct_towns(towns: DataFrame) -> DataFrame:

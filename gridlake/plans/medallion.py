@@ -62,6 +62,14 @@ def publish(df: DataFrame, table: str, schema: str) -> DataFrame:
     )
 
 
+def publish_counted(df: DataFrame, table: str, schema: str) -> tuple[DataFrame, int]:
+    """Publish a derived table and return it with the number of rows written, counted in
+    the same pass as the write."""
+    written = Observation(f"written_{table}")
+    published = publish(df.observe(written, F.count(F.lit(1)).alias("linhas")), table, schema)
+    return published, int(written.get["linhas"])
+
+
 @dataclass
 class SilverReadingsResult:
     table: DataFrame
@@ -90,10 +98,17 @@ def publish_silver_readings(fact: DataFrame, schema: str = DEFAULT_SCHEMA) -> Si
 def refresh_medallion_tables(
     spark: SparkSession, bronze: Bronze, schema: str = DEFAULT_SCHEMA, as_of_year: int | None = None
 ) -> DataFrame:
-    """Run the six builds in order and return (tabela, linhas) for each derived table."""
-    readings = publish_silver_readings(bronze.fact, schema).table
-    plants = publish(silver.silver_plants(bronze.plants, bronze.towns, as_of_year), schemas.SILVER_PLANTS, schema)
-    publish(
+    """Run the six builds in order and return (tabela, linhas) for each derived table.
+
+    Row counts are observed while each table is written, so no table is scanned again.
+    """
+    silver_result = publish_silver_readings(bronze.fact, schema)
+    readings = silver_result.table
+    counts = {schemas.SILVER_READINGS: silver_result.rows_kept}
+    plants, counts[schemas.SILVER_PLANTS] = publish_counted(
+        silver.silver_plants(bronze.plants, bronze.towns, as_of_year), schemas.SILVER_PLANTS, schema
+    )
+    _, counts[schemas.SILVER_UNIT_PERFORMANCE] = publish_counted(
         silver.silver_unit_performance(readings, bronze.units, bronze.manufacturers),
         schemas.SILVER_UNIT_PERFORMANCE,
         schema,
@@ -101,12 +116,16 @@ def refresh_medallion_tables(
     # The three gold tables share one per-plant aggregation of the stored silver readings.
     totals = gold.plant_reading_totals(readings).persist()
     try:
-        publish(gold.gold_by_plant_from_totals(totals, plants), schemas.GOLD_BY_PLANT, schema)
-        publish(gold.gold_by_source_from_totals(totals, plants), schemas.GOLD_BY_SOURCE, schema)
-        publish(gold.gold_by_submarket_from_totals(totals, plants), schemas.GOLD_BY_SUBMARKET, schema)
+        builds = [
+            (schemas.GOLD_BY_PLANT, gold.gold_by_plant_from_totals),
+            (schemas.GOLD_BY_SOURCE, gold.gold_by_source_from_totals),
+            (schemas.GOLD_BY_SUBMARKET, gold.gold_by_submarket_from_totals),
+        ]
+        for table, build in builds:
+            _, counts[table] = publish_counted(build(totals, plants), table, schema)
     finally:
         totals.unpersist()
-    return derived_table_counts(spark, schema).select("tabela", "linhas")
+    return spark.createDataFrame([(t, counts[t]) for t in schemas.DERIVED_TABLES], "tabela string, linhas bigint")
 
 
 def derived_table_counts(spark: SparkSession, schema: str = DEFAULT_SCHEMA) -> DataFrame:

@@ -59,3 +59,15 @@ def test_format_pt_br(spark):
     assert got == ["48.230 MWh", "1.234.568 MWh", "-1.234 MWh", "1 MWh"]
     pct = [r[0] for r in df.select(format_pt_br(F.col("x") * 100, 1, "%")).collect()]
     assert pct[3] == "95,3%"
+
+
+def test_conform_types_casts_and_nulls_bad_values(spark):
+    from pyspark.sql import types as T
+
+    from gridlake.operators.silver import conform_types
+
+    raw = spark.createDataFrame([("1", "2.5", "x"), ("abc", " 3 ", "y")], "a string, b string, c string")
+    target = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.DoubleType())])
+    got = conform_types(raw, target)
+    assert [f.dataType.simpleString() for f in got.schema.fields] == ["bigint", "double", "string"]
+    assert [tuple(r) for r in got.collect()] == [(1, 2.5, "x"), (None, 3.0, "y")]
