@@ -14,10 +14,11 @@ from gridlake import schemas
 from gridlake.operators import analytics, dashboard, gold, quality, questions, silver, synthetic, validation
 from gridlake.plans import dashboard as dashboard_plan
 from gridlake.plans import medallion
-from gridlake.sources.bronze import Bronze, load_bronze, read_bronze_table
 from gridlake.session import scratch_path
 from gridlake.sources import files, xlsx
+from gridlake.sources.bronze import Bronze, load_bronze, read_bronze_table
 from gridlake.sources.catalog import DEFAULT_SCHEMA
+from gridlake.streaming import stateful
 
 REFERENCE_YEAR = 2025
 QUARANTINE_TABLE = "quarentena_geracao"
@@ -119,35 +120,43 @@ def publish_gold_comments(spark: SparkSession, source_dir: str, schema: str = DE
 
 
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard headline: total energy, distinct plant names, mean of plant availability, total fuel."""
     return dashboard.kpi_summary(_plant_rows(_bronze(spark, source_dir)))
 
 
 def kpi_summary_pt_br(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The headline figures as Brazilian-formatted text (thousands '.', decimal ',', MWh, %)."""
     return dashboard.kpi_summary_pt_br(_plant_rows(_bronze(spark, source_dir)))
 
 
 def generation_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Energy (2 dp) and plants per source and fuel, largest first."""
     return dashboard.generation_by_source(_by_source(_bronze(spark, source_dir)))
 
 
 def plant_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plants by generation rank with name, source, state, energy (2 dp) and share."""
     return dashboard.plant_ranking(_by_plant(_bronze(spark, source_dir)))
 
 
 def generation_by_submarket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Energy, plants and states per grid submarket and region, largest first."""
     return dashboard.generation_by_submarket(_by_submarket(_bronze(spark, source_dir)))
 
 
 def generation_by_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Energy per six-hour shift and source (source from the raw registry), in shift order."""
     b = _bronze(spark, source_dir)
     return dashboard.generation_by_shift(_readings(b), b.plants)
 
 
 def plant_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each plant's mean availability in percent (1 dp), highest first."""
     return dashboard.plant_availability(_plant_rows(_bronze(spark, source_dir)))
 
 
 def plants_below_expected_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plants whose mean availability is below their manufacturers' reference."""
     b = _bronze(spark, source_dir)
     return dashboard.plants_below_expected_availability(_plant_rows(b), b.units, b.manufacturers)
 
@@ -159,15 +168,18 @@ def filtered_plant_dashboard(
     uf: str | None = None,
     submercado: str | None = None,
 ) -> DataFrame:
+    """The per-plant table recomputed for one selection (default: solar plants), ranked within it."""
     b = _bronze(spark, source_dir)
     return dashboard.filtered_plant_dashboard(_readings(b), _plants(b), fonte, uf, submercado)
 
 
 def plant_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of rows of the per-plant gold table, the unknown-plant group included."""
     return dashboard.plant_count(_plant_rows(_bronze(spark, source_dir)))
 
 
 def generation_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Energy, plant count and share of total per state."""
     return dashboard.generation_by_state(_plant_rows(_bronze(spark, source_dir)))
 
 
@@ -175,45 +187,55 @@ def generation_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_plant(spark: SparkSession, source_dir: str, metric: str = "geracao_total_mwh") -> DataFrame:
+    """The plant with the most energy (or another metric); ties to the smaller id."""
     return questions.top_plant(gold.add_share(_plant_rows(_bronze(spark, source_dir))), metric)
 
 
 def source_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each source's share of total generation."""
     return questions.source_share(_by_source(_bronze(spark, source_dir)))
 
 
 def fuel_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fuel's share of total generation."""
     return questions.fuel_share(_by_source(_bronze(spark, source_dir)))
 
 
 def submarket_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each grid submarket's share of total generation, summed over its regions."""
     return questions.submarket_share(_by_submarket(_bronze(spark, source_dir)))
 
 
 def compare_fuels(
     spark: SparkSession, source_dir: str, fuels: tuple[str, ...] = questions.DEFAULT_FUELS
 ) -> DataFrame:
+    """Natural gas against coal: energy, mean energy per reading, availability, plants."""
     b = _bronze(spark, source_dir)
     return questions.compare_fuels(_readings(b), _plants(b), fuels)
 
 
 def top_submarket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The grid submarket with the most energy over all its regions."""
     return questions.top_submarket(_by_submarket(_bronze(spark, source_dir)))
 
 
 def thermal_availability(spark: SparkSession, source_dir: str, fonte: str = questions.THERMAL) -> DataFrame:
+    """Mean of the thermal plants' mean availability, and how many plants."""
     return questions.source_availability(_plant_rows(_bronze(spark, source_dir)), fonte)
 
 
 def total_fuel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total fuel consumed over all plants."""
     return questions.total_fuel(_plant_rows(_bronze(spark, source_dir)))
 
 
 def top_plants_by_share(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The k plants (default 5) with the largest share of generation."""
     return questions.top_plants_by_share(gold.add_share(_plant_rows(_bronze(spark, source_dir))), k)
 
 
 def solar_hourly_profile(spark: SparkSession, source_dir: str, fonte: str = questions.SOLAR) -> DataFrame:
+    """Hour-of-day energy profile of one source (default solar), night zeros included."""
     b = _bronze(spark, source_dir)
     return questions.hourly_profile(_readings(b), _plants(b), fonte)
 
@@ -222,72 +244,88 @@ def solar_hourly_profile(spark: SparkSession, source_dir: str, fonte: str = ques
 
 
 def daily_generation_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily energy, reporting units and availability per source."""
     b = _bronze(spark, source_dir)
     return analytics.daily_generation_by_source(_readings(b), _plants(b))
 
 
 def capacity_factor_by_plant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plant capacity factor: energy over installed power times hours reported."""
     b = _bronze(spark, source_dir)
     return analytics.capacity_factor_by_plant(_readings(b), _plants(b))
 
 
 def top_unit_per_plant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each plant's unit with the highest capacity factor."""
     return analytics.top_unit_per_plant(_unit_performance(_bronze(spark, source_dir)))
 
 
 def manufacturer_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per manufacturer: units, energy, capacity factor, availability and gap to reference."""
     return analytics.manufacturer_performance(_unit_performance(_bronze(spark, source_dir)))
 
 
 def source_mix_by_submarket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Energy per source inside each submarket and its share of the submarket."""
     b = _bronze(spark, source_dir)
     return analytics.source_mix_by_submarket(_readings(b), _plants(b))
 
 
 def shift_share_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each source's energy splits over the four shifts."""
     b = _bronze(spark, source_dir)
     return analytics.shift_share_by_source(_readings(b), _plants(b))
 
 
 def peak_hour_by_plant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each plant's hour of day with the most energy in total."""
     return analytics.peak_hour_by_plant(_readings(_bronze(spark, source_dir)))
 
 
 def fuel_intensity_by_plant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fuel used per MWh generated, per plant."""
     return analytics.fuel_intensity_by_plant(_plant_rows(_bronze(spark, source_dir)))
 
 
 def fuel_intensity_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fuel used per MWh generated, per source and fuel, over readings that report fuel."""
     b = _bronze(spark, source_dir)
     return analytics.fuel_intensity_by_source(_readings(b), _plants(b))
 
 
 def units_below_reference_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units whose mean availability is below their manufacturer's reference."""
     return analytics.units_below_reference_availability(_unit_performance(_bronze(spark, source_dir)))
 
 
 def thermal_idle_available_hours(spark: SparkSession, source_dir: str, limite: float = 0.9) -> DataFrame:
+    """Per thermal plant, readings with zero output while available (not dispatched)."""
     b = _bronze(spark, source_dir)
     return analytics.thermal_idle_available_hours(_readings(b), _plants(b), limite)
 
 
 def latest_reading_per_unit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most recent valid reading of each unit."""
     return analytics.latest_reading_per_unit(_readings(_bronze(spark, source_dir)))
 
 
 def hourly_fleet_generation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fleet energy, reporting units and readings per reading hour."""
     return analytics.hourly_fleet_generation(_readings(_bronze(spark, source_dir)))
 
 
 def cumulative_generation_by_plant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily energy per plant and its running total."""
     return analytics.cumulative_generation_by_plant(_readings(_bronze(spark, source_dir)))
 
 
 def approx_distinct_units_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct reporting units per day (HyperLogLog++)."""
     return analytics.approx_distinct_units_per_day(_readings(_bronze(spark, source_dir)))
 
 
 def approx_generation_percentiles_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of energy per reading by source (KLL sketches)."""
     b = _bronze(spark, source_dir)
     return analytics.approx_generation_percentiles_by_source(_readings(b), _plants(b))
 
@@ -302,41 +340,50 @@ def quarantine_invalid_readings(spark: SparkSession, source_dir: str, schema: st
 
 
 def rejected_readings_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows kept and rejected by the silver rules, per reason."""
     return quality.rejected_readings_report(_bronze(spark, source_dir).fact)
 
 
 def duplicate_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reading ids delivered more than once, with versions and first and last arrival."""
     return quality.duplicate_readings(_bronze(spark, source_dir).fact)
 
 
 def orphan_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings whose unit or plant reference is null, unknown or contradicts the registry."""
     b = _bronze(spark, source_dir)
     return quality.orphan_readings(b.fact, b.units)
 
 
 def late_readings(spark: SparkSession, source_dir: str, limite_horas: float = 48) -> DataFrame:
+    """Readings that arrived more than limite_horas after the hour they measure."""
     return quality.late_readings(_bronze(spark, source_dir).fact, limite_horas)
 
 
 def reading_gaps_by_unit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per registered unit, missing hours in the observed period and the longest gap."""
     b = _bronze(spark, source_dir)
     return quality.reading_gaps_by_unit(b.fact, b.units)
 
 
 def file_ingest_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed file: rows, valid and rejected rows, distinct readings, hours covered."""
     return quality.file_ingest_summary(_bronze(spark, source_dir).fact)
 
 
 def unit_code_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units whose code is null, malformed or names another plant."""
     return quality.unit_code_conformance(_bronze(spark, source_dir).units)
 
 
 def unmatched_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plants whose town and state miss the lookup, and whether tidying the text would fix it."""
     b = _bronze(spark, source_dir)
     return quality.unmatched_municipalities(b.plants, b.towns)
 
 
 def unmatched_manufacturers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units whose manufacturer misses the lookup, and whether tidying the text would fix it."""
     b = _bronze(spark, source_dir)
     return quality.unmatched_manufacturers(b.units, b.manufacturers)
 
@@ -351,18 +398,22 @@ def validate_bronze_row_counts(spark: SparkSession, source_dir: str, expected: d
 
 
 def validate_bronze_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored against expected column types, with counts of values that would not convert."""
     return validation.validate_schema(_bronze(spark, source_dir).by_name())
 
 
 def validate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duplicate and null keys and null and orphan references of the star schema."""
     return validation.validate_keys(_bronze(spark, source_dir).by_name())
 
 
 def infer_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A proposed type (bigint, double, timestamp_ntz or string) for every text column."""
     return validation.infer_types(_bronze(spark, source_dir).by_name())
 
 
 def preview_readings(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The first n raw readings by id, arrival and file."""
     return validation.preview_readings(_bronze(spark, source_dir).fact, n)
 
 
@@ -411,6 +462,4 @@ def generate_readings(
 def hourly_generation_with_cutoff(spark: SparkSession, source_dir: str, max_delay_hours: int = 48) -> DataFrame:
     """Energy per reading hour, counting readings that arrived within max_delay_hours of the
     hour's end: the batch twin of the streaming hourly windows."""
-    from gridlake.streaming.stateful import hourly_generation_with_cutoff as by_hour
-
-    return by_hour(_readings(_bronze(spark, source_dir)), max_delay_hours)
+    return stateful.hourly_generation_with_cutoff(_readings(_bronze(spark, source_dir)), max_delay_hours)
