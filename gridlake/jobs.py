@@ -304,6 +304,12 @@ def thermal_idle_available_hours(spark: SparkSession, source_dir: str, limite: f
     return analytics.thermal_idle_available_hours(_readings(b), _plants(b), limite)
 
 
+def unit_outage_events(spark: SparkSession, source_dir: str, limite: float = 0.5) -> DataFrame:
+    """Forced-outage events of thermal units: runs of hours with zero output and low availability."""
+    b = _bronze(spark, source_dir)
+    return analytics.unit_outage_events(_readings(b), _plants(b), limite)
+
+
 def latest_reading_per_unit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The most recent valid reading of each unit."""
     return analytics.latest_reading_per_unit(_readings(_bronze(spark, source_dir)))

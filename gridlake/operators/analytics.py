@@ -200,6 +200,40 @@ def thermal_idle_available_hours(
     )
 
 
+def unit_outage_events(readings: DataFrame, plants: DataFrame, limite: float = 0.5, fonte: str = THERMAL) -> DataFrame:
+    """Forced-outage events of the units of one source (default thermal): runs of
+    consecutive reading hours in which every valid reading of the unit shows zero output
+    and availability below `limite`.
+
+    Readings are first reduced to one row per (unit, hour); consecutive outage hours of a
+    unit share the value (hour number - position among its outage hours), which names the
+    event. The window is partitioned by unit and holds at most one row per hour.
+    """
+    hour = F.date_trunc("hour", F.col("data_hora")).cast("timestamp_ntz")
+    down = (F.col("geracao_mwh") == 0) & (F.col("disponibilidade") < F.lit(float(limite)))
+    chosen = plants.filter(F.col("fonte") == F.lit(fonte)).select("id_usina")
+    per_hour = (
+        readings.filter(F.col("id_unidade").isNotNull() & F.col("data_hora").isNotNull())
+        .join(chosen, "id_usina", "left_semi")
+        .groupBy("id_unidade", "id_usina", hour.alias("hora_leitura"))
+        .agg(F.min(down.cast("int")).alias("parada"), F.avg("disponibilidade").alias("disp"))
+        .filter(F.col("parada") == 1)
+    )
+    hour_number = F.floor(F.unix_micros(F.col("hora_leitura").cast("timestamp")) / F.lit(3_600_000_000))
+    position = F.row_number().over(Window.partitionBy("id_unidade", "id_usina").orderBy("hora_leitura"))
+    events = per_hour.withColumn("evento", hour_number - position)
+    return (
+        events.groupBy("id_unidade", "id_usina", "evento")
+        .agg(
+            F.min("hora_leitura").alias("inicio"),
+            F.max("hora_leitura").alias("fim"),
+            F.count(F.lit(1)).alias("horas"),
+            F.avg("disp").alias("disponibilidade_media"),
+        )
+        .drop("evento")
+    )
+
+
 def latest_reading_per_unit(readings: DataFrame) -> DataFrame:
     """The most recent valid reading of each unit (by data_hora, then arrival, file, id)."""
     latest = F.max(

@@ -100,3 +100,34 @@ def test_generation_by_shift_order(b):
         ("Noite", None, 5.0),
         ("Noite", "Solar", 0.0),
     ]
+
+
+def test_unit_outage_events_group_consecutive_hours(spark):
+    import datetime
+
+    from gridlake import schemas
+    from gridlake.operators.analytics import unit_outage_events
+
+    arrival = datetime.datetime(2025, 6, 2)
+
+    def reading(i, unit, hour, g, d):
+        return (i, unit, 1, f"2025-06-01 {hour:02d}:00:00", g, 0.0, d, 40.0, "f.csv", arrival)
+
+    rows = [
+        reading(1, 7, 1, 0.0, 0.1),
+        reading(2, 7, 2, 0.0, 0.2),
+        reading(3, 7, 3, 0.0, 0.0),
+        reading(4, 7, 4, 10.0, 0.9),
+        reading(5, 7, 5, 0.0, 0.3),
+        reading(6, 7, 6, 0.0, 0.9),  # zero output while available: not an outage
+        reading(7, 7, 7, 0.0, 0.4),
+        reading(8, 7, 7, 5.0, 0.4),  # a second reading in hour 7 with output: hour 7 is not down
+    ]
+    fact = spark.createDataFrame(rows, schemas.FACT_SCHEMA)
+    plants = spark.createDataFrame(
+        [(1, "Alfa", "Termelétrica", "Gás Natural", 100.0, "Lagoa", "MA", 2013)], schemas.PLANTS_SCHEMA
+    )
+    from gridlake.operators.silver import silver_readings
+
+    got = sorted((r.inicio.hour, r.fim.hour, r.horas) for r in unit_outage_events(silver_readings(fact), plants).collect())
+    assert got == [(1, 3, 3), (5, 5, 1)]
