@@ -43,3 +43,18 @@ def shift_order(shift: Column) -> Column:
         .when(shift == AFTERNOON, F.lit(2))
         .otherwise(F.lit(3))
     )
+
+
+def truncate_to_hour(ts: Column) -> Column:
+    """The start of the hour of a zone-less time, computed on the wall clock.
+
+    date_trunc would pass through the session time zone, where a daylight-saving change
+    can move or drop local hours.
+    """
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def hours_since_epoch(ts: Column) -> Column:
+    """Number of the wall-clock hour of a zone-less time, counted from 1970-01-01 00:00:
+    consecutive hours get consecutive numbers whatever the session time zone."""
+    return (F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(ts)).cast("long")

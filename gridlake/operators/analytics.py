@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.numeric import as_double, exact_sum, ratio, share_pct
+from gridlake.functions.time import hours_since_epoch, truncate_to_hour
 from gridlake.operators import gold
 from gridlake.operators.gold import GOLD_BY_PLANT_SQL
 from gridlake.operators.silver import SILVER_PLANTS_SQL, SILVER_READINGS_SQL, UNIT_PERFORMANCE_SQL
@@ -209,7 +210,7 @@ def unit_outage_events(readings: DataFrame, plants: DataFrame, limite: float = 0
     unit share the value (hour number - position among its outage hours), which names the
     event. The window is partitioned by unit and holds at most one row per hour.
     """
-    hour = F.date_trunc("hour", F.col("data_hora")).cast("timestamp_ntz")
+    hour = truncate_to_hour(F.col("data_hora"))
     down = (F.col("geracao_mwh") == 0) & (F.col("disponibilidade") < F.lit(float(limite)))
     chosen = plants.filter(F.col("fonte") == F.lit(fonte)).select("id_usina")
     per_hour = (
@@ -219,7 +220,7 @@ def unit_outage_events(readings: DataFrame, plants: DataFrame, limite: float = 0
         .agg(F.min(down.cast("int")).alias("parada"), F.avg("disponibilidade").alias("disp"))
         .filter(F.col("parada") == 1)
     )
-    hour_number = F.floor(F.unix_micros(F.col("hora_leitura").cast("timestamp")) / F.lit(3_600_000_000))
+    hour_number = hours_since_epoch(F.col("hora_leitura"))
     position = F.row_number().over(Window.partitionBy("id_unidade", "id_usina").orderBy("hora_leitura"))
     events = per_hour.withColumn("evento", hour_number - position)
     return (

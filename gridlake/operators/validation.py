@@ -22,23 +22,20 @@ def validate_row_counts(
     """Per expected table: actual rows (null when the table cannot be read), expected rows
     and status ok / divergente / ausente, plus an overall row '*' that is ok or falha.
 
-    Tables that can be bound are counted together in one job.
+    Each table is counted on its own, so that any failure while binding or reading one
+    table marks that table missing without hiding the others.
     """
-    counts = None
+    found = []
     for name in expected:
         try:
-            df = loaders[name]()
-            df.schema  # binding fails here for a missing table
+            found.append((name, int(loaders[name]().count())))
         except Exception:
-            continue
-        one = df.agg(F.count(F.lit(1)).alias("linhas_atuais")).select(F.lit(name).alias("tabela"), "linhas_atuais")
-        counts = one if counts is None else counts.unionByName(one)
+            found.append((name, None))
+    counts = spark.createDataFrame(found, "tabela string, linhas_atuais bigint")
     wanted = spark.createDataFrame(
         [(name, int(n), i) for i, (name, n) in enumerate(expected.items())],
         "tabela string, linhas_esperadas bigint, _ord int",
     )
-    if counts is None:
-        counts = spark.createDataFrame([], "tabela string, linhas_atuais bigint")
     status = (
         F.when(F.col("linhas_atuais").isNull(), F.lit(MISSING))
         .when(F.col("linhas_atuais") == F.col("linhas_esperadas"), F.lit(OK))

@@ -71,3 +71,29 @@ def test_conform_types_casts_and_nulls_bad_values(spark):
     got = conform_types(raw, target)
     assert [f.dataType.simpleString() for f in got.schema.fields] == ["bigint", "double", "string"]
     assert [tuple(r) for r in got.collect()] == [(1, 2.5, "x"), (None, 3.0, "y")]
+
+
+def test_hour_functions_ignore_the_session_time_zone(spark):
+    from gridlake.functions.time import hours_since_epoch, truncate_to_hour
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 does not exist on this wall clock in New York: a zone-based truncation moves it.
+        df = spark.sql("SELECT timestamp_ntz'2025-03-09 02:30:00' AS t")
+        (row,) = df.select(truncate_to_hour(F.col("t")), hours_since_epoch(F.col("t"))).collect()
+        assert row[0] == datetime.datetime(2025, 3, 9, 2, 0)
+        assert row[1] == (datetime.datetime(2025, 3, 9, 2) - datetime.datetime(1970, 1, 1)) // datetime.timedelta(hours=1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_row_count_validation_marks_unreadable_tables(spark):
+    from gridlake.operators.validation import validate_row_counts
+
+    def broken():
+        raise OSError("unreadable")
+
+    loaders = {"a": lambda: spark.range(3), "b": broken, "c": lambda: spark.range(2)}
+    got = {r.tabela: (r.linhas_atuais, r.status) for r in validate_row_counts(spark, loaders, {"a": 3, "b": 1, "c": 5}).collect()}
+    assert got == {"a": (3, "ok"), "b": (None, "ausente"), "c": (2, "divergente"), "*": (None, "falha")}
