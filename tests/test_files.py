@@ -73,3 +73,40 @@ def test_ingest_landing_files(spark, scratch_dir):
         assert result[name] == original.count()
         assert published.schema == original.schema
         assert same(published, original)
+
+
+def test_reader_handles_shared_strings_booleans_and_skipped_cells(spark, scratch_dir):
+    import zipfile
+
+    # A small workbook laid out as spreadsheet applications save it (made up for the test):
+    # text in a shared-strings table, a boolean cell, and a row whose middle cell is absent.
+    ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    sheet = (
+        f'<worksheet xmlns="{ns}"><sheetData>'
+        '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c></row>'
+        '<row r="2"><c r="A2"><v>7</v></c><c r="B2" t="s"><v>3</v></c><c r="C2" t="b"><v>1</v></c></row>'
+        '<row r="3"><c r="A3"><v>8</v></c><c r="C3" t="b"><v>0</v></c></row>'
+        "</sheetData></worksheet>"
+    )
+    shared = (
+        f'<sst xmlns="{ns}"><si><t>id</t></si><si><t>nome</t></si><si><t>ativo</t></si>'
+        "<si><r><t>São </t></r><r><t>Luís</t></r></si></sst>"
+    )
+    workbook = f'<workbook xmlns="{ns}" xmlns:r="{rel}"><sheets><sheet name="Planilha" sheetId="1" r:id="rId1"/></sheets></workbook>'
+    rels = (
+        '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+        '<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/></Relationships>'
+    )
+    folder = os.path.join(scratch_dir, "foreign-workbook")
+    os.makedirs(folder)
+    with zipfile.ZipFile(os.path.join(folder, "cadastro.xlsx"), "w") as z:
+        z.writestr("xl/workbook.xml", workbook)
+        z.writestr("xl/_rels/workbook.xml.rels", rels)
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+        z.writestr("xl/sharedStrings.xml", shared)
+    schema = T.StructType(
+        [T.StructField("id", T.LongType()), T.StructField("nome", T.StringType()), T.StructField("ativo", T.BooleanType())]
+    )
+    got = sorted(tuple(r) for r in xlsx.read_workbooks(spark, folder, schema).collect())
+    assert got == [(7, "São Luís", True), (8, None, False)]
