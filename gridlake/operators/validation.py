@@ -167,6 +167,37 @@ def validate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _keys_sql() -> str:
+    parts = []
+
+    def any_null(cols):
+        return " OR ".join(f"{c} IS NULL" for c in cols)
+
+    for table, cols in PRIMARY_KEYS:
+        key, name = ", ".join(cols), ",".join(cols)
+        parts.append(
+            f"SELECT '{table}' AS tabela, '{name}' AS chave, 'chave_repetida' AS verificacao, "
+            f"CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS linhas "
+            f"FROM (SELECT {key}, count(*) AS n FROM {table} WHERE NOT ({any_null(cols)}) GROUP BY {key})"
+        )
+        parts.append(
+            f"SELECT '{table}', '{name}', 'chave_nula', count(*) FILTER (WHERE {any_null(cols)}) FROM {table}"
+        )
+    for table, cols, target, target_cols in FOREIGN_KEYS:
+        name = ",".join(cols)
+        match = " AND ".join(f"r.{c} = t.{tc}" for c, tc in zip(cols, target_cols))
+        parts.append(f"SELECT '{table}', '{name}', 'referencia_nula', count(*) FILTER (WHERE {any_null(cols)}) FROM {table}")
+        parts.append(
+            f"SELECT '{table}', '{name}', 'referencia_orfa', count(*) FROM {table} r "
+            f"WHERE NOT ({any_null(cols)}) AND NOT EXISTS (SELECT 1 FROM {target} t WHERE {match})"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+# Reference SQL (DuckDB dialect) for the key checks, built from the same key lists.
+VALIDATE_KEYS_SQL = _keys_sql()
+
+
 # Shapes a text value must have to be proposed as a number (surrounding white space allowed).
 INTEGER_SHAPE = r"^[+-]?[0-9]+$"
 DECIMAL_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
