@@ -258,3 +258,35 @@ def preview_rows(df: DataFrame, order_by: list[str], n: int = 10) -> DataFrame:
 def preview_readings(fact: DataFrame, n: int = 10) -> DataFrame:
     """The first n raw readings by id, then arrival, then file."""
     return preview_rows(fact, ["id_leitura", "recebido_em", "arquivo_origem"], n)
+
+
+def _infer_types_sql() -> str:
+    parsed = (
+        "CASE WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        "THEN try_strptime(replace(trim({c}), 'T', ' '), '%Y-%m-%d %H:%M:%S') END"
+    )
+    parts = []
+    for table, schema in schemas.BRONZE_SCHEMAS.items():
+        for field in schema.fields:
+            if not isinstance(field.dataType, T.StringType):
+                continue
+            c = field.name
+            counted = f"({c} IS NOT NULL AND trim({c}) <> '')"
+            as_long = f"(regexp_full_match(trim({c}), '{INTEGER_SHAPE[1:-1]}') AND TRY_CAST(trim({c}) AS BIGINT) IS NOT NULL)"
+            as_double = f"(regexp_full_match(trim({c}), '{DECIMAL_SHAPE[1:-1]}') AND TRY_CAST(trim({c}) AS DOUBLE) IS NOT NULL)"
+            as_time = f"({parsed.format(c=c)} IS NOT NULL)"
+            n = f"count(*) FILTER (WHERE {counted})"
+            parts.append(
+                f"SELECT '{table}' AS tabela, '{c}' AS coluna, {n} AS valores, "
+                f"count(*) FILTER (WHERE {counted} AND {as_time}) AS valores_timestamp, "
+                f"CASE WHEN {n} = 0 THEN 'string' "
+                f"WHEN count(*) FILTER (WHERE {counted} AND {as_long}) = {n} THEN 'bigint' "
+                f"WHEN count(*) FILTER (WHERE {counted} AND {as_double}) = {n} THEN 'double' "
+                f"WHEN count(*) FILTER (WHERE {counted} AND {as_time}) = {n} THEN 'timestamp_ntz' "
+                f"ELSE 'string' END AS tipo_proposto FROM {table}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+# Reference SQL (DuckDB dialect) for the proposed types of the text columns.
+INFER_COLUMN_TYPES_SQL = _infer_types_sql()
