@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridlake import schemas
 from gridlake.operators.quality import quarantine_invalid_readings
 from gridlake.operators.silver import silver_readings
+from gridlake.plans.corrections import merge_delivery
 from gridlake.sources.catalog import DEFAULT_SCHEMA, ensure_schema, qualified, table_location
 from gridlake.streaming.sources import landing_stream
 
@@ -67,3 +68,30 @@ def start_ingest_with_quarantine(
             quarantine_invalid_readings(raw), spark, quarantine_table, schema, f"{checkpoint}/quarantine", available_now
         ),
     ]
+
+
+def start_corrections_merge(
+    spark: SparkSession,
+    landing_dir: str,
+    checkpoint: str,
+    schema: str = DEFAULT_SCHEMA,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Merge each micro-batch of newly landed files into the current readings table.
+
+    The merge keeps the latest delivered version per reading id and is idempotent, so a
+    micro-batch re-run after a failure leaves the table as it was after the first run.
+    """
+    schema = ensure_schema(spark, schema)
+
+    def merge(batch, batch_id: int) -> None:
+        merge_delivery(batch.sparkSession, batch, schema)
+
+    writer = (
+        landing_stream(spark, landing_dir, max_files_per_trigger)
+        .writeStream.foreachBatch(merge)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
