@@ -145,19 +145,35 @@ def _row(table: str, cols: list[str], check: str, n: F.Column) -> list[F.Column]
 def validate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Duplicate and null keys, null and orphan references of the star schema, as row counts.
 
-    Reference checks first count rows per referencing value, so the large fact is reduced to
-    one row per distinct value before it meets the referenced table.
+    Every null check of a table comes from one aggregate pass over it. Duplicate keys need one
+    grouping per key; reference checks count rows per referencing value first, so the large
+    fact is reduced to one row per distinct value before it meets the referenced table.
     """
     parts = []
+    null_checks: dict[str, list[tuple[list[str], str]]] = {}
     for table, cols in PRIMARY_KEYS:
-        df = tables[table]
-        per_key = df.filter(~_any_null(cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+        null_checks.setdefault(table, []).append((cols, "chave_nula"))
+    for table, cols, _, _ in FOREIGN_KEYS:
+        null_checks.setdefault(table, []).append((cols, "referencia_nula"))
+    for table, checks in null_checks.items():
+        counts = tables[table].agg(*[F.count_if(_any_null(cols)).alias(f"n{i}") for i, (cols, _) in enumerate(checks)])
+        rows = F.array(
+            *[
+                F.struct(
+                    F.lit(table).alias("tabela"),
+                    F.lit(",".join(cols)).alias("chave"),
+                    F.lit(check).alias("verificacao"),
+                    F.col(f"n{i}").cast("bigint").alias("linhas"),
+                )
+                for i, (cols, check) in enumerate(checks)
+            ]
+        )
+        parts.append(counts.select(F.inline(rows)))
+    for table, cols in PRIMARY_KEYS:
+        per_key = tables[table].filter(~_any_null(cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
         parts.append(per_key.agg(*_row(table, cols, "chave_repetida", F.sum(F.when(F.col("n") > 1, F.col("n"))))))
-        parts.append(df.agg(*_row(table, cols, "chave_nula", F.count_if(_any_null(cols)))))
     for table, cols, target, target_cols in FOREIGN_KEYS:
-        df = tables[table]
-        parts.append(df.agg(*_row(table, cols, "referencia_nula", F.count_if(_any_null(cols)))))
-        per_value = df.filter(~_any_null(cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+        per_value = tables[table].filter(~_any_null(cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
         known = tables[target].select(*[F.col(t).alias(c) for c, t in zip(cols, target_cols)]).distinct()
         orphans = per_value.join(known, cols, "left_anti")
         parts.append(orphans.agg(*_row(table, cols, "referencia_orfa", F.sum("n"))))
