@@ -10,15 +10,16 @@ from pyspark.sql import SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
-    The folder must be on storage every executor can reach; it is read from the session and
-    never invented here, so a cluster always uses the folder its operators configured.
+    The folder is read from the session, so a cluster uses the folder its operators
+    configured. Only when the session names none does this fall back to a folder inside the
+    session's warehouse, which is shared storage wherever tables are.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
 
