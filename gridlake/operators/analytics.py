@@ -25,8 +25,9 @@ THERMAL = "Termelétrica"
 
 # KLL sketch size for approximate percentiles: a normalized rank error well under 1%.
 KLL_K = 2000
-# Relative standard deviation for approximate distinct counts (HyperLogLog++).
-HLL_RSD = 0.01
+# HLL sketch size (log2 of the register count) for approximate distinct counts: 2^14
+# registers give a relative standard error of about 0.8%.
+HLL_LG_K = 14
 
 
 def daily_generation_by_source(readings: DataFrame, plants: DataFrame) -> DataFrame:
@@ -277,12 +278,15 @@ def cumulative_generation_by_plant(readings: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_units_per_day(readings: DataFrame, rsd: float = HLL_RSD) -> DataFrame:
-    """Estimated distinct reporting units per day (HyperLogLog++, relative error ~rsd)."""
+def approx_distinct_units_per_day(readings: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct reporting units per day from HyperLogLog sketches (about 0.8%
+    relative standard error at the default size). Sketches merge, so partial aggregation
+    keeps one fixed-size sketch per day and task whatever the number of readings."""
+    sketch = F.hll_sketch_agg(F.col("id_unidade"), F.lit(int(lg_k)))
     return (
         readings.filter(F.col("data_hora").isNotNull())
         .groupBy(F.to_date("data_hora").alias("data"))
-        .agg(F.approx_count_distinct("id_unidade", rsd).cast("double").alias("unidades_estimadas"))
+        .agg(F.hll_sketch_estimate(sketch).cast("double").alias("unidades_estimadas"))
     )
 
 
