@@ -326,7 +326,7 @@ def cumulative_generation_by_plant(spark: SparkSession, source_dir: str) -> Data
 
 
 def approx_distinct_units_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct reporting units per day (HyperLogLog++)."""
+    """Estimated distinct reporting units per day (HyperLogLog sketches, about 0.8% error)."""
     return analytics.approx_distinct_units_per_day(_readings(_bronze(spark, source_dir)))
 
 
