@@ -310,6 +310,12 @@ def unit_outage_events(spark: SparkSession, source_dir: str, limite: float = 0.5
     return analytics.unit_outage_events(_readings(b), _plants(b), limite)
 
 
+def availability_loss_by_plant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Energy each plant could not generate while its units were unavailable, and the share lost."""
+    b = _bronze(spark, source_dir)
+    return analytics.availability_loss_by_plant(_readings(b), b.units, _plants(b))
+
+
 def latest_reading_per_unit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The most recent valid reading of each unit."""
     return analytics.latest_reading_per_unit(_readings(_bronze(spark, source_dir)))

@@ -236,6 +236,45 @@ def unit_outage_events(readings: DataFrame, plants: DataFrame, limite: float = 0
     )
 
 
+def availability_loss_by_plant(readings: DataFrame, units: DataFrame, plants: DataFrame) -> DataFrame:
+    """Energy a plant could not generate because its units were unavailable: for each valid
+    reading, the unit's rated power times the unavailable fraction of the hour (1 -
+    disponibilidade), summed per plant, beside the energy generated and the share lost.
+
+    Readings are reduced to per-unit counts and availability sums first; only those rows meet
+    the unit registry (for rated power) and the plant attributes. Readings of units missing
+    from the registry or without rated power carry no estimate and are left out of the loss.
+    """
+    per_unit = readings.groupBy("id_unidade", "id_usina").agg(
+        F.count(F.lit(1)).alias("n"),
+        exact_sum(F.col("disponibilidade")).alias("d_sum"),
+        exact_sum(F.col("geracao_mwh")).alias("g_sum"),
+    )
+    power = units.select("id_unidade", "id_usina", "potencia_nominal_mw")
+    lost = F.col("potencia_nominal_mw") * as_double(F.col("n") - F.col("d_sum"))
+    per_plant = (
+        per_unit.join(power, ["id_unidade", "id_usina"], "left")
+        .groupBy("id_usina")
+        .agg(
+            as_double(F.sum("g_sum")).alias("geracao_total_mwh"),
+            F.sum(lost).alias("energia_indisponivel_mwh"),
+        )
+    )
+    potential = F.col("geracao_total_mwh") + F.col("energia_indisponivel_mwh")
+    return (
+        per_plant.filter(F.col("id_usina").isNotNull())
+        .join(plants.select("id_usina", "nome_usina", "fonte"), "id_usina", "left")
+        .select(
+            "id_usina",
+            "nome_usina",
+            "fonte",
+            "geracao_total_mwh",
+            "energia_indisponivel_mwh",
+            share_pct(F.col("energia_indisponivel_mwh"), potential).alias("pct_perdido"),
+        )
+    )
+
+
 def latest_reading_per_unit(readings: DataFrame) -> DataFrame:
     """The most recent valid reading of each unit (by data_hora, then arrival, file, id)."""
     latest = F.max(
@@ -428,3 +467,17 @@ SELECT id_usina, data, CAST(g AS DOUBLE) AS geracao_dia_mwh,
                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS geracao_acumulada_mwh
 FROM d
 """
+
+AVAILABILITY_LOSS_BY_PLANT_SQL = f"""
+WITH s AS ({SILVER_READINGS_SQL}), p AS ({SILVER_PLANTS_SQL}),
+u AS (SELECT id_unidade, id_usina, count(*) AS n, {dec_sum('disponibilidade')} AS d_sum,
+             {dec_sum('geracao_mwh')} AS g_sum
+      FROM s GROUP BY id_unidade, id_usina),
+pl AS (SELECT u.id_usina, CAST(sum(u.g_sum) AS DOUBLE) AS geracao_total_mwh,
+              sum(g.potencia_nominal_mw * CAST(u.n - u.d_sum AS DOUBLE)) AS energia_indisponivel_mwh
+       FROM u LEFT JOIN dim_unidades_geradoras g ON u.id_unidade = g.id_unidade AND u.id_usina = g.id_usina
+       GROUP BY u.id_usina)
+SELECT pl.id_usina, p.nome_usina, p.fonte, pl.geracao_total_mwh, pl.energia_indisponivel_mwh,
+       {share('energia_indisponivel_mwh', '(geracao_total_mwh + energia_indisponivel_mwh)')} AS pct_perdido
+FROM pl LEFT JOIN p ON pl.id_usina = p.id_usina WHERE pl.id_usina IS NOT NULL
+"""
