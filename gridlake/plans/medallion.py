@@ -8,6 +8,7 @@ gives identical contents.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -50,6 +51,8 @@ COLUMN_COMMENTS = {
 
 GOLD_TABLES = (schemas.GOLD_BY_PLANT, schemas.GOLD_BY_SOURCE, schemas.GOLD_BY_SUBMARKET)
 
+log = logging.getLogger(__name__)
+
 
 def publish(df: DataFrame, table: str, schema: str) -> DataFrame:
     """Publish one derived table with its catalog comments."""
@@ -92,7 +95,15 @@ def publish_silver_readings(fact: DataFrame, schema: str = DEFAULT_SCHEMA) -> Si
     )
     table = publish(silver.silver_readings(counted), schemas.SILVER_READINGS, schema)
     metrics = seen.get
-    return SilverReadingsResult(table, int(metrics["lidas"]), int(metrics["aceitas"]), metrics)
+    result = SilverReadingsResult(table, int(metrics["lidas"]), int(metrics["aceitas"]), metrics)
+    log.info(
+        "%s: %d readings read, %d kept, %d rejected",
+        schemas.SILVER_READINGS,
+        result.rows_read,
+        result.rows_kept,
+        result.rows_rejected,
+    )
+    return result
 
 
 def refresh_medallion_tables(
@@ -125,6 +136,9 @@ def refresh_medallion_tables(
             _, counts[table] = publish_counted(build(totals, plants), table, schema)
     finally:
         totals.unpersist()
+    missing = [t for t in schemas.DERIVED_TABLES if not table_exists(spark, t, schema)]
+    if missing:
+        raise RuntimeError(f"refresh finished without tables {missing}")
     return spark.createDataFrame([(t, counts[t]) for t in schemas.DERIVED_TABLES], "tabela string, linhas bigint")
 
 
