@@ -11,6 +11,8 @@ cells. The decoder also understands shared strings, boolean cells and skipped co
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import hashlib
 import io
 import re
@@ -94,6 +96,8 @@ def _column_letters(index: int) -> str:
 
 
 def _cell(ref: str, value) -> str:
+    """One cell: numbers as numeric cells, booleans as 0/1, anything else (text, dates,
+    times, decimals) as inline text that the reader converts back by the declared type."""
     if value is None:
         return ""
     if isinstance(value, bool):
@@ -256,6 +260,12 @@ def _convert(value, data_type: T.DataType):
         return float(value)
     if isinstance(data_type, T.BooleanType):
         return bool(value)
+    if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
+        return datetime.datetime.fromisoformat(str(value))
+    if isinstance(data_type, T.DateType):
+        return datetime.date.fromisoformat(str(value)[:10])
+    if isinstance(data_type, T.DecimalType):
+        return decimal.Decimal(str(value))
     if isinstance(data_type, T.StringType):
         if isinstance(value, float):
             return repr(value)

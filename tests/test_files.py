@@ -110,3 +110,23 @@ def test_reader_handles_shared_strings_booleans_and_skipped_cells(spark, scratch
     )
     got = sorted(tuple(r) for r in xlsx.read_workbooks(spark, folder, schema).collect())
     assert got == [(7, "São Luís", True), (8, None, False)]
+
+
+def test_workbook_round_trip_of_times_dates_and_decimals(spark, scratch_dir):
+    import decimal
+
+    schema = T.StructType(
+        [
+            T.StructField("quando", T.TimestampNTZType()),
+            T.StructField("dia", T.DateType()),
+            T.StructField("valor", T.DecimalType(18, 6)),
+        ]
+    )
+    rows = [
+        (datetime.datetime(2025, 5, 20, 1, 2, 3, 456789), datetime.date(2025, 5, 20), decimal.Decimal("12.345678")),
+        (None, None, None),
+    ]
+    df = spark.createDataFrame(rows, schema)
+    path = os.path.join(scratch_dir, "workbooks-times")
+    xlsx.write_workbooks(df, path).collect()
+    assert same(df, xlsx.read_workbooks(spark, path, schema))
