@@ -177,3 +177,24 @@ def gold_comments(spark: SparkSession, schema: str = DEFAULT_SCHEMA) -> DataFram
             if column.description:
                 rows.append((table, column.name, column.description))
     return spark.createDataFrame(rows, "tabela string, coluna string, comentario string")
+
+
+def _counts_sql(with_exists: bool) -> str:
+    builds = [
+        (schemas.SILVER_READINGS, silver.SILVER_READINGS_SQL),
+        (schemas.SILVER_PLANTS, silver.SILVER_PLANTS_SQL),
+        (schemas.SILVER_UNIT_PERFORMANCE, silver.UNIT_PERFORMANCE_SQL),
+        (schemas.GOLD_BY_PLANT, gold.GOLD_BY_PLANT_SQL),
+        (schemas.GOLD_BY_SOURCE, gold.GOLD_BY_SOURCE_SQL),
+        (schemas.GOLD_BY_SUBMARKET, gold.GOLD_BY_SUBMARKET_SQL),
+    ]
+    exists = "TRUE AS existe, " if with_exists else ""
+    return "\nUNION ALL ".join(
+        f"SELECT '{table}' AS tabela, {exists}count(*) AS linhas FROM ({sql}) AS t{i}"
+        for i, (table, sql) in enumerate(builds)
+    )
+
+
+# Reference SQL (DuckDB dialect): the row count of each derived table, from the build SQL.
+REFRESH_COUNTS_SQL = _counts_sql(with_exists=False)
+DERIVED_TABLES_REPORT_SQL = _counts_sql(with_exists=True)
