@@ -131,3 +131,19 @@ def test_unit_outage_events_group_consecutive_hours(spark):
 
     got = sorted((r.inicio.hour, r.fim.hour, r.horas) for r in unit_outage_events(silver_readings(fact), plants).collect())
     assert got == [(1, 3, 3), (5, 5, 1)]
+
+
+@pytest.mark.parametrize(
+    "selection, expected",
+    [
+        ({"uf": "CE"}, [(2, 1, 100.0)]),
+        ({"submercado": "Nordeste"}, [(2, 1, 94.12), (3, 2, 5.88)]),
+        ({"fonte": "Termelétrica", "submercado": "Norte"}, [(1, 1, 100.0)]),
+        ({"fonte": "Solar", "uf": "RN"}, []),
+    ],
+)
+def test_filtered_dashboard_ranks_within_selection(b, selection, expected):
+    readings = silver.silver_readings(b.fact)
+    plants = silver.silver_plants(b.plants, b.towns, 2025)
+    got = dashboard.filtered_plant_dashboard(readings, plants, **selection)
+    assert rows(got, "id_usina", "ranking", "pct_participacao") == expected
