@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.quality import valid_reading
 from gridlake.operators.silver import SILVER_READING_COLUMNS, with_time_parts
 from gridlake.session import scratch_path
-from gridlake.sources.catalog import DEFAULT_SCHEMA, ensure_schema, qualified, table_exists, table_location
+from gridlake.sources.catalog import DEFAULT_SCHEMA, declare_partitioned_table, ensure_schema, qualified
 
 VERSIONS_TABLE = "leituras_versao_corrente"
 CURRENT_VIEW = "silver_geracao_corrente"
@@ -58,34 +58,25 @@ def merge_delivery(
 ) -> DataFrame:
     """Merge one delivery of raw readings into the versions table; returns the current view."""
     schema = ensure_schema(spark, schema)
-    target = qualified(schema, VERSIONS_TABLE)
-    incoming = current_versions(shape_versions(delivery, bucket_width))
+    shaped = shape_versions(delivery, bucket_width)
+    # Declare the table over its location first: it picks up versions written by earlier
+    # sessions, or starts empty, so a merge never mistakes an unregistered table for none.
+    target = declare_partitioned_table(spark, schema, VERSIONS_TABLE, shaped.schema, "faixa")
+    incoming = current_versions(shaped)
     # The bucket list is bounded by the id range of one delivery divided by the bucket width.
     touched = [r["faixa"] for r in incoming.select("faixa").distinct().collect()]
-    if table_exists(spark, VERSIONS_TABLE, schema):
-        existing = spark.table(target).filter(F.col("faixa").isin(touched)).select(*_VERSION_COLUMNS, "faixa")
-        merged = current_versions(existing.unionByName(incoming))
-    else:
-        merged = incoming
+    existing = spark.table(target).filter(F.col("faixa").isin(touched)).select(*_VERSION_COLUMNS, "faixa")
+    merged = current_versions(existing.unionByName(incoming))
     # Stage the rewritten buckets first: a table cannot be overwritten while it is read.
     staging = scratch_path(spark, "merge-staging")
     merged.write.partitionBy("faixa").parquet(staging)
     staged = spark.read.parquet(staging).select(*_VERSION_COLUMNS, "faixa")
-    if table_exists(spark, VERSIONS_TABLE, schema):
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staged.write.mode("overwrite").insertInto(target)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    else:
-        (
-            staged.write.format("parquet")
-            .mode("overwrite")
-            .partitionBy("faixa")
-            .option("path", table_location(spark, schema, VERSIONS_TABLE))
-            .saveAsTable(target)
-        )
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        staged.write.mode("overwrite").insertInto(target)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     columns = ", ".join(f"`{c}`" for c in SILVER_READING_COLUMNS)
     spark.sql(
         f"CREATE OR REPLACE VIEW {qualified(schema, CURRENT_VIEW)} AS SELECT {columns} FROM {target} WHERE valida"

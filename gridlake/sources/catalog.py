@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gridlake.functions.text import WHITESPACE
 
@@ -101,6 +102,30 @@ def append_table(df: DataFrame, table: str, schema: str = DEFAULT_SCHEMA) -> Non
     )
 
 
+def declare_partitioned_table(
+    spark: SparkSession, schema: str, table: str, columns: StructType, partition_column: str
+) -> str:
+    """Register a partitioned Parquet table at the schema's location if the catalog lacks it.
+
+    Partitions written by earlier sessions are recovered from the folder, so a new session
+    sees the whole table rather than only what it writes itself. Returns the qualified name.
+    """
+    name = qualified(schema, table)
+    if not table_exists(spark, table, schema):
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.fields)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet PARTITIONED BY (`{partition_column}`) "
+            f"LOCATION '{table_location(spark, schema, table)}'"
+        )
+        try:
+            spark.catalog.recoverPartitions(name)
+        except Exception as error:
+            # A folder that does not exist yet simply means an empty table.
+            if "does not exist" not in str(error):
+                raise
+    return name
+
+
 def table_exists(spark: SparkSession, table: str, schema: str = DEFAULT_SCHEMA) -> bool:
     return spark.catalog.tableExists(f"{schema}.{table}")
 
