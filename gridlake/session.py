@@ -1,29 +1,58 @@
-"""Session-level helpers: the shared checkpoint folder and scratch paths."""
+"""Session-level helpers: the shared checkpoint folder, scratch paths and intermediate tables."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_scratch_roots: dict[str, str] = {}
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
     The folder is read from the session, so a cluster uses the folder its operators
-    configured. Only when the session names none does this fall back to a folder inside the
-    session's warehouse, which is shared storage wherever tables are.
+    configured. When the session names none, a folder inside the warehouse takes its place, but on
+    a cluster only if the warehouse is in shared storage: with a `file:` warehouse each machine
+    would write to its own disk, so that raises ValueError.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        configured = warehouse.rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    """One folder per application below the checkpoint folder, removed when its driver ends."""
+    application = spark.sparkContext.applicationId
+    if application not in _scratch_roots:
+        root = f"{checkpoint_dir(spark).rstrip('/')}/gridlake-{uuid.uuid4().hex}"
+        path = spark._jvm.org.apache.hadoop.fs.Path(root)
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+        _scratch_roots[application] = root
+    return _scratch_roots[application]
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder below the checkpoint folder for intermediate files of one run."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/gridlake-{purpose}-{uuid.uuid4().hex}"
+    """A new, unique path below the checkpoint folder for intermediate files of one run."""
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def write_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute a DataFrame now, keep it as Parquet in shared storage, and return it as read back.
+
+    This cuts the lineage: a lost executor costs a read, not the work before it.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
