@@ -7,9 +7,10 @@ digest of the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridlake.llm import exact_dedup, mixing, token_files
-from gridlake.session import scratch_path
+from gridlake.llm import exact_dedup, language_id, mixing, pieces, token_files
+from gridlake.session import scratch_path, write_once
 
 
 def _read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -32,3 +33,19 @@ def document_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     tokenizer = token_files.tokenizer_file("word_bpe_49k.json")
     token_files.write_token_files(_read(spark, sf_dir, "documents"), path, tokenizer, end_id=2)
     return token_files.read_token_index(spark, path)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predict every document's language; one fold of five is held out of the training."""
+    documents = _read(spark, sf_dir, "documents")
+    held_out = language_id.fold(F.col("doc_id"), 5) == 0
+    model = language_id.train(documents.where(~held_out))
+    found = language_id.identify(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document as SentencePiece ids, decode them, and list a digest of both."""
+    model = token_files.tokenizer_file("piece_bpe_32k.model")
+    encoded = write_once(pieces.encode_texts(_read(spark, sf_dir, "documents"), model), "piece-ids")
+    return pieces.digest(encoded, model)
