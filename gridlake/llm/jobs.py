@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm import exact_dedup, language_id, mixing, pieces, token_files
+from gridlake.llm import exact_dedup, language_id, mixing, ngram_join, pieces, token_files
 from gridlake.session import scratch_path, write_once
 
 
@@ -49,3 +49,8 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = token_files.tokenizer_file("piece_bpe_32k.model")
     encoded = write_once(pieces.encode_texts(_read(spark, sf_dir, "documents"), model), "piece-ids")
     return pieces.digest(encoded, model)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, the component of documents that share most of its word 5-grams."""
+    return ngram_join.link_similar(_read(spark, sf_dir, "documents"))
