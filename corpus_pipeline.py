@@ -6,25 +6,45 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.llm import exact_dedup, mixing
+from gridlake.llm import exact_dedup, language_id, mixing, ngram_join, pieces
+from gridlake.llm.token_files import tokenizer_file
 from gridlake.session import write_once
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave out documents without letters and those far from every language in the table."""
+    found = language_id.identify(docs, language_id.train(docs))
+    return found.where(~found["rejected"]).select(docs.columns)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with equal text."""
     return exact_dedup.drop_equal_texts(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group that shares most of its word 5-grams."""
+    return ngram_join.drop_similar(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights."""
     return mixing.mixture(docs)
 
 
+def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Turn the texts into SentencePiece ids."""
+    return pieces.encode_texts(docs, tokenizer_file("piece_bpe_32k.model"))
+
+
 STAGES: list[tuple[str, Stage]] = [
+    ("language identification", keep_known_languages),
     ("exact dedup", drop_exact_copies),
+    ("near-copy dedup", drop_near_copies),
     ("source mixing", mix_sources),
+    ("piece encoding", encode_pieces),
 ]
 
 
