@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm import exact_dedup, language_id, mixing, ngram_join, pieces, token_files
+from gridlake.llm import exact_dedup, language_id, mixing, ngram_join, pieces, token_files, vector_search
 from gridlake.session import scratch_path, write_once
 
 
@@ -54,3 +54,8 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, the component of documents that share most of its word 5-grams."""
     return ngram_join.link_similar(_read(spark, sf_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five best partners of every fiftieth vector by whole inner product."""
+    return vector_search.top_k(_read(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)
