@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm import exact_dedup, language_id, mixing, ngram_join, pieces, token_files, vector_search
+from gridlake.llm import exact_dedup, language_id, mixing, ngram_join, pieces, text_scoring, token_files, vector_search
 from gridlake.session import scratch_path, write_once
 
 
@@ -59,3 +59,10 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five best partners of every fiftieth vector by whole inner product."""
     return vector_search.top_k(_read(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document with a language model; one fold of seven is held out of the training."""
+    held_out = language_id.fold(F.col("doc_id"), 7) == 2
+    scored = text_scoring.score_texts(_read(spark, sf_dir, "documents"), ~held_out)
+    return scored.withColumn("held_out", held_out)
