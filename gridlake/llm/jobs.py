@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm import exact_dedup, language_id, mixing, ngram_join, pieces, text_scoring, token_files, vector_search
+from gridlake.llm import (
+    exact_dedup,
+    language_id,
+    line_dedup,
+    mixing,
+    ngram_join,
+    pieces,
+    secrets,
+    text_scoring,
+    token_files,
+    vector_search,
+)
 from gridlake.session import scratch_path, write_once
 
 
@@ -66,3 +77,24 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = language_id.fold(F.col("doc_id"), 7) == 2
     scored = text_scoring.score_texts(_read(spark, sf_dir, "documents"), ~held_out)
     return scored.withColumn("held_out", held_out)
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count and list the secrets of every document."""
+    documents = _read(spark, sf_dir, "documents")
+    found = secrets.find_secrets(documents, secrets.learn_randomness(secrets.labelled_strings(documents)))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    known = F.filter("spans", lambda s: s["kind"] < 3)
+    return found.select(
+        "doc_id",
+        count(0).alias("n_assign"),
+        count(1).alias("n_access"),
+        count(2).alias("n_hex"),
+        F.sha2(secrets.listed(known), 256).alias("base_sha256"),
+        secrets.listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without runs of lines that occur earlier."""
+    return line_dedup.drop_repeated_lines(_read(spark, sf_dir, "documents")).select("doc_id", "text", "n_deleted")
