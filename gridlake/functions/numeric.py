@@ -4,9 +4,9 @@ Measures arrive as doubles with 3 or 4 decimals. Summing doubles gives results t
 in their last bits with the order of addition (and so with partitioning), which flips
 half-way cases when a total is later rounded. Sums are therefore exact to the micro-unit:
 each value is split into its whole part and its fraction in millionths, both summed as
-64-bit integers (fast, mergeable, independent of order), and the two sums are combined into
-a DECIMAL(38, 6) once per group. Values with at most 6 decimals sum without any error;
-magnitudes from 10^12 up, NaN and infinities count as missing, as a DECIMAL(18, 6) would.
+64-bit integers (fast, mergeable, independent of order), and the two sums are combined once
+per group. What this split can't hold (magnitudes from 10^12 up, NaN, infinities, digits after
+the sixth) is added as an ordinary sum of doubles.
 Spark's round is half away from zero, as the reports require.
 """
 
@@ -15,17 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT_TYPE = "decimal(18,6)"
 SUM_TYPE = "decimal(38,6)"
 _LIMIT = 1e12
 _MICROS = 1_000_000
 
 
-def exact(c: Column) -> Column:
-    """A short-decimal measure as DECIMAL(18, 6); NaN and infinities become null."""
-    return c.try_cast(EXACT_TYPE)
-
-
 def _whole(c: Column) -> Column:
     return F.when(F.abs(c) < _LIMIT, F.floor(c))
 
@@ -36,11 +30,22 @@ def _millionths(c: Column) -> Column:
     return F.when(F.abs(c) < _LIMIT, F.rint((c - F.floor(c)) * float(_MICROS)).cast("long"))
 
 
+def _rest(c: Column) -> Column:
+    """What the whole part and the millionths leave out.
+
+    From a million up, digits after the sixth are lost in the precision of a double anyway.
+    """
+    scaled = (c - F.floor(c)) * float(_MICROS)
+    beyond = scaled - F.rint(scaled)
+    return F.when(~(F.abs(c) < _LIMIT), c).when((F.abs(c) < _MICROS) & (F.abs(beyond) > 1e-3), beyond / float(_MICROS))
+
+
 def exact_sum(c: Column) -> Column:
-    """Order-independent sum of a short-decimal measure, as DECIMAL(38, 6)."""
+    """Sum of a measure as a double; independent of order for values of at most 6 decimals."""
     whole = F.sum(_whole(c)).cast(SUM_TYPE)
     fraction = (F.sum(_millionths(c)).cast(SUM_TYPE) / F.lit(_MICROS)).cast(SUM_TYPE)
-    return (whole + fraction).cast(SUM_TYPE)
+    exact = F.coalesce((whole + fraction).cast("double"), F.lit(0.0))
+    return F.when(F.count(c) > 0, exact + F.coalesce(F.sum(_rest(c)), F.lit(0.0)))
 
 
 def as_double(c: Column) -> Column:

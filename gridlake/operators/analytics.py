@@ -43,9 +43,9 @@ def daily_generation_by_source(readings: DataFrame, plants: DataFrame) -> DataFr
     )
     joined = per_unit_day.join(plants.select("id_usina", "fonte"), "id_usina", "left")
     return joined.groupBy("data", "fonte").agg(
-        as_double(F.sum("g")).alias("geracao_total_mwh"),
+        as_double(exact_sum(F.col("g"))).alias("geracao_total_mwh"),
         F.count_distinct("id_unidade").alias("num_unidades"),
-        as_double(F.sum("d") / F.sum("n")).alias("disponibilidade_media"),
+        as_double(exact_sum(F.col("d")) / F.sum("n")).alias("disponibilidade_media"),
     )
 
 
@@ -113,7 +113,7 @@ def source_mix_by_submarket(readings: DataFrame, plants: DataFrame) -> DataFrame
     """Energy per (submercado_sin, fonte) and its share of the submarket's energy."""
     totals = gold.plant_reading_totals(readings)
     joined = totals.join(plants.select("id_usina", "submercado_sin", "fonte"), "id_usina", "left")
-    grouped = joined.groupBy("submercado_sin", "fonte").agg(F.sum("g_sum").alias("g"))
+    grouped = joined.groupBy("submercado_sin", "fonte").agg(exact_sum(F.col("g_sum")).alias("g"))
     # Null submarkets form one partition of the window, as they form one group.
     submarket_total = F.sum("g").over(Window.partitionBy("submercado_sin"))
     return grouped.select(
@@ -128,7 +128,7 @@ def shift_share_by_source(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """Energy per (fonte, turno) and its share of the source's energy."""
     per_plant = readings.groupBy("id_usina", "turno").agg(exact_sum(F.col("geracao_mwh")).alias("g"))
     joined = per_plant.join(plants.select("id_usina", "fonte"), "id_usina", "left")
-    grouped = joined.groupBy("fonte", "turno").agg(F.sum("g").alias("g"))
+    grouped = joined.groupBy("fonte", "turno").agg(exact_sum(F.col("g")).alias("g"))
     source_total = F.sum("g").over(Window.partitionBy("fonte"))
     return grouped.select(
         "fonte",
@@ -173,7 +173,7 @@ def fuel_intensity_by_source(readings: DataFrame, plants: DataFrame) -> DataFram
     joined = per_plant.join(plants.select("id_usina", "fonte", "combustivel"), "id_usina", "left")
     return (
         joined.groupBy("fonte", "combustivel")
-        .agg(as_double(F.sum("g")).alias("geracao_total_mwh"), as_double(F.sum("f")).alias("consumo_total"))
+        .agg(as_double(exact_sum(F.col("g"))).alias("geracao_total_mwh"), as_double(exact_sum(F.col("f"))).alias("consumo_total"))
         .withColumn("consumo_especifico", ratio(F.col("consumo_total"), F.col("geracao_total_mwh")))
     )
 
@@ -256,7 +256,7 @@ def availability_loss_by_plant(readings: DataFrame, units: DataFrame, plants: Da
         per_unit.join(power, ["id_unidade", "id_usina"], "left")
         .groupBy("id_usina")
         .agg(
-            as_double(F.sum("g_sum")).alias("geracao_total_mwh"),
+            as_double(exact_sum(F.col("g_sum"))).alias("geracao_total_mwh"),
             F.sum(lost).alias("energia_indisponivel_mwh"),
         )
     )

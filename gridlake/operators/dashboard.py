@@ -85,7 +85,7 @@ def generation_by_shift_from_sums(sums: DataFrame, raw_plants: DataFrame) -> Dat
     joined = sums.join(raw_plants.select("id_usina", "fonte"), "id_usina", "left")
     return (
         joined.groupBy("turno", "fonte")
-        .agg(as_double(F.round(F.sum("g"), 2)).alias("geracao_mwh"))
+        .agg(as_double(F.round(exact_sum(F.col("g")), 2)).alias("geracao_mwh"))
         .orderBy(shift_order(F.col("turno")), F.col("turno").asc_nulls_first(), F.col("fonte").asc_nulls_first())
     )
 

@@ -109,11 +109,11 @@ def gold_by_source_from_totals(totals: DataFrame, plants: DataFrame) -> DataFram
     return (
         joined.groupBy("fonte", "combustivel")
         .agg(
-            as_double(F.sum("g_sum")).alias("geracao_total_mwh"),
-            as_double(F.sum("g_sum") / F.sum("n")).alias("geracao_media_mwh"),
+            as_double(exact_sum(F.col("g_sum"))).alias("geracao_total_mwh"),
+            as_double(exact_sum(F.col("g_sum")) / F.sum("n")).alias("geracao_media_mwh"),
             # One row per plant after the per-plant aggregation: counting ids counts plants.
             F.count("id_usina").alias("num_usinas"),
-            as_double(F.sum("d_sum") / F.sum("n")).alias("disponibilidade_media"),
+            as_double(exact_sum(F.col("d_sum")) / F.sum("n")).alias("disponibilidade_media"),
         )
         .select(*GOLD_SOURCE_COLUMNS)
     )
@@ -130,10 +130,10 @@ def gold_by_submarket_from_totals(totals: DataFrame, plants: DataFrame) -> DataF
     return (
         joined.groupBy("submercado_sin", "regiao")
         .agg(
-            as_double(F.sum("g_sum")).alias("geracao_total_mwh"),
+            as_double(exact_sum(F.col("g_sum"))).alias("geracao_total_mwh"),
             F.count("id_usina").alias("num_usinas"),
             F.count_distinct("uf").alias("num_estados"),
-            as_double(F.sum("d_sum") / F.sum("n")).alias("disponibilidade_media"),
+            as_double(exact_sum(F.col("d_sum")) / F.sum("n")).alias("disponibilidade_media"),
         )
         .select(*GOLD_SUBMARKET_COLUMNS)
     )

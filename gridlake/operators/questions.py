@@ -53,9 +53,9 @@ def compare_fuels(readings: DataFrame, plants: DataFrame, fuels: tuple[str, ...]
         F.col("combustivel").isin(list(fuels))
     )
     return joined.groupBy("combustivel").agg(
-        as_double(F.sum("g_sum")).alias("geracao_total_mwh"),
-        as_double(F.sum("g_sum") / F.sum("n")).alias("geracao_media_mwh"),
-        as_double(F.sum("d_sum") / F.sum("n")).alias("disponibilidade_media"),
+        as_double(exact_sum(F.col("g_sum"))).alias("geracao_total_mwh"),
+        as_double(exact_sum(F.col("g_sum")) / F.sum("n")).alias("geracao_media_mwh"),
+        as_double(exact_sum(F.col("d_sum")) / F.sum("n")).alias("disponibilidade_media"),
         F.count_distinct("id_usina").alias("num_usinas"),
     )
 
@@ -119,8 +119,8 @@ def hourly_profile(readings: DataFrame, plants: DataFrame, fonte: str = SOLAR) -
         per_plant_hour.join(chosen, "id_usina", "left_semi")
         .groupBy("hora")
         .agg(
-            as_double(F.sum("g")).alias("geracao_total_mwh"),
-            as_double(F.sum("g") / F.sum("n")).alias("geracao_media_mwh"),
+            as_double(exact_sum(F.col("g"))).alias("geracao_total_mwh"),
+            as_double(exact_sum(F.col("g")) / F.sum("n")).alias("geracao_media_mwh"),
             F.sum("n").alias("num_leituras"),
         )
     )

@@ -22,4 +22,4 @@ def dsum(expr: str) -> str:
 
 
 def davg(expr: str) -> str:
-    return f"CAST(avg(CAST({expr} AS DECIMAL(18, 6))) AS DOUBLE)"
+    return f"CAST({dec_sum(expr)} AS DOUBLE) / count({expr})"

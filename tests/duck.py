@@ -41,7 +41,7 @@ def _sort_key(row):
     return tuple((x is None, str(type(x).__name__), x if x is not None else 0) for x in map(_norm, row))
 
 
-def values_match(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
+def values_match(a, b, rel=1e-9, abs_tol=0.0) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
