@@ -36,16 +36,16 @@ TABLE_COMMENTS = {
 
 COLUMN_COMMENTS = {
     schemas.GOLD_BY_PLANT: {
-        "geracao_total_mwh": "Energia total gerada pela usina no período, em MWh.",
-        "disponibilidade_media": "Disponibilidade média das leituras da usina, de 0 a 1.",
-        "pct_participacao": "Participação da usina na geração total, em percentual com duas casas.",
-        "ranking": "Posição da usina por geração total; 1 é a maior.",
+        "geracao_total_mwh": "Soma de geracao_mwh das leituras válidas desta usina; leituras repetidas contam.",
+        "disponibilidade_media": "Média simples da fração de cada hora em que as unidades podiam gerar.",
+        "pct_participacao": "Quanto esta usina pesa na soma de todas as usinas: 100 seria a frota inteira.",
+        "ranking": "Lugar na lista ordenada da usina que mais gerou para a que menos gerou.",
     },
     schemas.GOLD_BY_SOURCE: {
-        "geracao_total_mwh": "Energia total gerada pela fonte e combustível, em MWh.",
+        "geracao_total_mwh": "Soma de geracao_mwh das usinas que têm esta fonte e este combustível.",
     },
     schemas.GOLD_BY_SUBMARKET: {
-        "geracao_total_mwh": "Energia total gerada no submercado e região, em MWh.",
+        "geracao_total_mwh": "Soma de geracao_mwh das usinas cujo município fica neste submercado e região.",
     },
 }
 
