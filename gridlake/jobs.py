@@ -437,7 +437,7 @@ def export_gold_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     by_plant = _by_plant(_bronze(spark, source_dir))
     folder = scratch_path(spark, "export-gold-csv")
     files.write_csv(by_plant, folder)
-    return files.read_csv(spark, folder, by_plant.schema)
+    return files.read_csv(spark, folder, by_plant.schema, multi_line=True)
 
 
 def export_plant_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:

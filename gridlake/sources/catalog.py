@@ -1,13 +1,14 @@
 """Publishing tables in the session catalog, with comments that survive rewrites.
 
-Tables are written as Parquet at the schema's location and registered with an explicit
-path, so a later session can replace a table whose files a previous session wrote.
-Overwriting erases catalog comments, so publish_table reapplies them after every write.
+Tables are Parquet folders below the schema's location, registered with an explicit path. Each
+publication writes a folder of its own and then switches the table to it.
 """
 
 from __future__ import annotations
 
 import re
+import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +19,9 @@ DEFAULT_SCHEMA = "gridlake"
 
 _IDENTIFIER = re.compile(r"^[a-z0-9_]+$")
 
+# Threads of one application change a table's catalog entry one after the other.
+_switching = threading.Lock()
+
 
 def normalize_identifier(name: str) -> str:
     """Schema or table identifier from free text: trimmed, lower-cased, spaces as '_'.
@@ -77,29 +81,29 @@ def publish_table(
     schema: str = DEFAULT_SCHEMA,
     comment: str | None = None,
     column_comments: dict[str, str] | None = None,
-    partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """Create or replace a Parquet table and return it read back from the catalog."""
-    spark = df.sparkSession
-    schema = ensure_schema(spark, schema)
-    writer = df.write.format("parquet").mode("overwrite").option("path", table_location(spark, schema, table))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(qualified(schema, table))
-    apply_comments(spark, schema, table, comment, column_comments)
-    return spark.table(qualified(schema, table))
+    """Create or replace a Parquet table and return the rows written by this call.
 
-
-def append_table(df: DataFrame, table: str, schema: str = DEFAULT_SCHEMA) -> None:
-    """Append rows to a table, creating it at the schema's location when missing."""
+    The rows go to a new folder and the table is pointed at it afterwards. So readers see the old
+    rows until all new ones are there, a failed write changes nothing, and of several runs that
+    publish one table at once each returns its own rows. Folders of replaced versions stay for those
+    who still read them.
+    """
     spark = df.sparkSession
     schema = ensure_schema(spark, schema)
-    (
-        df.write.format("parquet")
-        .mode("append")
-        .option("path", table_location(spark, schema, table))
-        .saveAsTable(qualified(schema, table))
-    )
+    name = qualified(schema, table)
+    folder = f"{table_location(spark, schema, table)}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    written = spark.read.schema(df.schema).parquet(folder)
+    with _switching:
+        if table_exists(spark, table, schema) and spark.table(name).dtypes == written.dtypes:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_string(folder)}")
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.catalog.createTable(name, folder, "parquet", written.schema)
+        apply_comments(spark, schema, table, comment, column_comments)
+        spark.catalog.refreshTable(name)
+    return written
 
 
 def declare_partitioned_table(

@@ -23,7 +23,8 @@ CSV, XLSX = "csv", "xlsx"
 def read_landing_file(spark: SparkSession, table: str, fmt: str, path: str) -> DataFrame:
     declared = schemas.BRONZE_SCHEMAS[table]
     if fmt == CSV:
-        return read_csv(spark, path, declared)
+        # Readings hold no line breaks, so their large files can be split; names may.
+        return read_csv(spark, path, declared, multi_line=table != schemas.FACT)
     if fmt == XLSX:
         return read_workbooks(spark, path, declared)
     raise ValueError(f"unknown landing format {fmt!r}")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import functions as F
 
-from gridlake.sources.catalog import normalize_identifier, publish_table
+from gridlake.sources.catalog import drop_schema, normalize_identifier, publish_table
 from tests.streaming_support import schema_name
 
 
@@ -22,3 +26,29 @@ def test_republishing_replaces_rows_and_keeps_comments(spark):
     assert again.count() == 3
     assert spark.catalog.getTable(f"{schema}.t").description == "Tabela de teste."
     assert {c.name: c.description for c in spark.catalog.listColumns(f"{schema}.t")} == {"id": "Identificador."}
+
+
+def test_runs_at_once_each_get_their_own_rows(spark):
+    schema = schema_name()
+    publish = lambda n: publish_table(spark.range(n), "t", schema).count()
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(publish, [1000, 2000, 3000, 4000])) == [1000, 2000, 3000, 4000]
+    assert spark.table(f"{schema}.t").count() in (1000, 2000, 3000, 4000)
+
+
+def test_failed_write_leaves_the_old_table(spark):
+    schema = schema_name()
+    publish_table(spark.range(5), "t", schema)
+    with pytest.raises(Exception, match="broken"):
+        publish_table(spark.range(5).select(F.raise_error(F.lit("broken")).cast("long").alias("id")), "t", schema)
+    assert spark.table(f"{schema}.t").count() == 5
+
+
+def test_dropped_schema_starts_empty(spark):
+    schema, other = schema_name(), schema_name()
+    for name in (schema, other):
+        publish_table(spark.range(5), "t", name)
+    folder = spark.catalog.getDatabase(schema).locationUri.removeprefix("file:")
+    drop_schema(spark, schema)
+    assert not os.path.exists(folder)
+    assert spark.table(f"{other}.t").count() == 5

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlake import schemas
@@ -39,7 +40,7 @@ def test_csv_round_trip(spark, scratch_dir):
     df = spark.createDataFrame(ROWS, SCHEMA)
     path = os.path.join(scratch_dir, "csv-round-trip")
     files.write_csv(df, path)
-    back = files.read_csv(spark, path, SCHEMA)
+    back = files.read_csv(spark, path, SCHEMA, multi_line=True)
     assert same(df, back)
 
 
@@ -130,3 +131,25 @@ def test_workbook_round_trip_of_times_dates_and_decimals(spark, scratch_dir):
     path = os.path.join(scratch_dir, "workbooks-times")
     xlsx.write_workbooks(df, path).collect()
     assert same(df, xlsx.read_workbooks(spark, path, schema))
+
+
+def test_large_files_are_split_among_tasks(spark, scratch_dir):
+    df = spark.range(200_000).select("id", F.col("id").cast("string").alias("nome")).coalesce(1)
+    path = os.path.join(scratch_dir, "csv-large")
+    files.write_csv(df, path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500000")
+    try:
+        back = files.read_csv(spark, path, df.schema)
+        assert back.select(F.spark_partition_id()).distinct().count() > 1
+        assert same(df, back)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_large_tables_become_several_workbooks(spark, scratch_dir):
+    df = spark.range(10).coalesce(1)
+    path = os.path.join(scratch_dir, "workbooks-several")
+    manifest = xlsx.write_workbooks(df, path, rows_per_workbook=4).collect()
+    assert sorted(m.linhas for m in manifest) == [2, 4, 4]
+    assert same(df, xlsx.read_workbooks(spark, path, df.schema))
