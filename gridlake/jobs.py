@@ -400,6 +400,23 @@ def unmatched_manufacturers(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.unmatched_manufacturers(b.units, b.manufacturers)
 
 
+def late_delivery_rate_by_day(spark: SparkSession, source_dir: str, limit_hours: int = 48) -> DataFrame:
+    """Per landing day, the share of readings that came over limit_hours after their hour."""
+    return quality.late_delivery_rate_by_day(_bronze(spark, source_dir).fact, limit_hours)
+
+
+def submarket_hourly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Energy by submarket, source and hour of the day, for dispatch planning."""
+    b = _bronze(spark, source_dir)
+    return analytics.submarket_hourly_profile(_readings(b), _plants(b))
+
+
+def monthly_capacity_factor_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capacity factor of each source in each calendar month."""
+    b = _bronze(spark, source_dir)
+    return analytics.monthly_capacity_factor_by_source(_readings(b), b.units, b.plants)
+
+
 # Validation ---------------------------------------------------------------------------------
 
 

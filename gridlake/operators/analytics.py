@@ -317,13 +317,62 @@ def cumulative_generation_by_plant(readings: DataFrame) -> DataFrame:
     )
 
 
+def submarket_hourly_profile(readings: DataFrame, plants: DataFrame) -> DataFrame:
+    """Energy by grid submarket, source and hour of the day: in total and on a mean day.
+
+    Only days on which the group has readings in that hour count.
+    """
+    per_plant = (
+        readings.filter(F.col("data_hora").isNotNull())
+        .groupBy("id_usina", F.to_date("data_hora").alias("data"), F.hour("data_hora").alias("hora"))
+        .agg(exact_sum(F.col("geracao_mwh")).alias("g"))
+    )
+    groups = ["submercado_sin", "fonte", "hora"]
+    total = as_double(exact_sum(F.col("g")))
+    return (
+        per_plant.join(plants.select("id_usina", "submercado_sin", "fonte"), "id_usina", "left")
+        .groupBy(*groups, "data")
+        .agg(exact_sum(F.col("g")).alias("g"))
+        .groupBy(*groups)
+        .agg(total.alias("geracao_total_mwh"), F.count(F.lit(1)).alias("dias"))
+        .withColumn("geracao_media_mwh", F.col("geracao_total_mwh") / F.col("dias"))
+    )
+
+
+def monthly_capacity_factor_by_source(readings: DataFrame, units: DataFrame, plants: DataFrame) -> DataFrame:
+    """Energy per month and source against what the reporting units could give at rated power.
+
+    Each reading stands for one hour, so hours without a reading count on neither side. Units that
+    aren't registered at the reading's plant, or have no rated power, are left out.
+    """
+    per_unit = (
+        readings.filter(F.col("data_hora").isNotNull())
+        .groupBy(F.year("data_hora").alias("ano"), F.month("data_hora").alias("mes"), "id_usina", "id_unidade")
+        .agg(exact_sum(F.col("geracao_mwh")).alias("g"), F.count(F.lit(1)).alias("n"))
+    )
+    power = F.col("potencia_nominal_mw")
+    rated = units.filter((power > 0) & ~F.isnan(power)).select("id_usina", "id_unidade", "potencia_nominal_mw")
+    return (
+        per_unit.join(rated, ["id_usina", "id_unidade"])
+        .join(plants.select("id_usina", "fonte"), "id_usina", "left")
+        .groupBy("ano", "mes", "fonte")
+        .agg(
+            F.sum("n").alias("leituras"),
+            as_double(exact_sum(F.col("g"))).alias("geracao_total_mwh"),
+            as_double(exact_sum(power * F.col("n"))).alias("geracao_nominal_mwh"),
+        )
+        .withColumn("fator_capacidade", F.round(F.col("geracao_total_mwh") / F.col("geracao_nominal_mwh"), 4))
+    )
+
+
 def approx_distinct_units_per_day(readings: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct reporting units per day from HyperLogLog sketches (about 0.8%
     relative standard error at the default size). Sketches merge, so partial aggregation
-    keeps one fixed-size sketch per day and task whatever the number of readings."""
+    keeps one fixed-size sketch per day and task whatever the number of readings. A day without
+    any unit id isn't listed."""
     sketch = F.hll_sketch_agg(F.col("id_unidade"), F.lit(int(lg_k)))
     return (
-        readings.filter(F.col("data_hora").isNotNull())
+        readings.filter(F.col("data_hora").isNotNull() & F.col("id_unidade").isNotNull())
         .groupBy(F.to_date("data_hora").alias("data"))
         .agg(F.hll_sketch_estimate(sketch).cast("double").alias("unidades_estimadas"))
     )

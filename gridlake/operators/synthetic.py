@@ -102,7 +102,7 @@ def generate_readings(
     unit_count = units.select(F.count(F.lit(1))).scalar()
     kinds = plants.select("id_usina", "fonte", "combustivel")
     rows = ranked.join(kinds, "id_usina", "left").select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(int(hours) - 1))).alias("_h")
+        "*", F.explode(F.slice(F.sequence(F.lit(0), F.lit(max(hours, 1) - 1)), 1, max(hours, 0))).alias("_h")
     )
     unit, h = F.col("id_unidade"), F.col("_h")
     ts = F.lit(start).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), h)
