@@ -1,9 +1,8 @@
 """Delete runs of lines that repeat an earlier run, in the same text or another one.
 
-Lines are hashed. Of every few neighbouring hashes the smallest is a fingerprint (winnowing), so two
-texts with a run of that many lines in common share a fingerprint. Each fingerprint is joined with
-its first occurrence, the match is extended both ways, and the later run is deleted. Everything runs
-as SQL functions.
+Lines are hashed, and every few neighbouring lines form a run. Runs are compared by a hash of all
+their lines, so that each meets the first equal run, however common its single lines are. Only runs
+whose hash occurs again are then compared line by line. Everything runs as SQL functions.
 """
 
 from __future__ import annotations
@@ -20,10 +19,9 @@ def _upto(first: int | Column, last: Column) -> Column:
     return F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
 
 
-def _fingerprints(hashes: Column, run: int) -> Column:
-    """Distinct (hash, at) of the smallest hash in each window, the last one among equals."""
-    window = lambda start: F.transform(F.slice(hashes, start, run), lambda h, i: F.struct(h.alias("hash"), (-(start + i)).alias("at")))
-    return F.array_distinct(F.transform(_upto(1, F.size(hashes) - run + 1), lambda start: F.array_min(window(start))))
+def _runs(size: int) -> Column:
+    """Each run of so many lines: the hashes of its lines, and the place of the first."""
+    return F.transform(_upto(1, F.size("hashes") - size + 1), lambda at: F.struct(F.slice("hashes", at, size).alias("run"), at.alias("at")))
 
 
 def repeated_lines(documents: DataFrame, run: int = 3) -> DataFrame:
@@ -34,30 +32,15 @@ def repeated_lines(documents: DataFrame, run: int = 3) -> DataFrame:
     before it, so no line disappears everywhere.
     """
     lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n", -1), lambda line: F.xxhash64(F.trim(line)))
-    name = F.struct("doc_id", "text_hash").alias("doc")
-    hashed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("hashes"))
-    hashed = hashed.where(F.size("hashes") >= run).select(name, "hashes")
-    hashed = write_once(hashed.groupBy("doc").agg(F.first("hashes").alias("hashes")), "line-hashes")
-    marks = hashed.select("doc", F.explode(_fingerprints(F.col("hashes"), run)).alias("mark"))
-    marks = marks.select("doc", F.col("mark.hash").alias("hash"), (-F.col("mark.at")).alias("at"))
-    marks = write_once(marks, "line-fingerprints")
-    first = marks.groupBy("hash").agg(F.min(F.struct("doc", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    meetings = (
-        marks.join(first, "hash")
-        .where(F.struct("doc", "at") > F.col("first"))
-        .select("doc", F.col("first.doc").alias("source"), (F.col("at") - F.col("first.at")).alias("shift"))
-        .distinct()
-    )
-    both = meetings.join(hashed, "doc").join(hashed.select(F.col("doc").alias("source"), F.col("hashes").alias("earlier")), "source")
-    # Along one shift, line i meets line i - shift of the source; runs of equal lines are the match.
-    begin = F.greatest(F.lit(1), F.col("shift") + 1)
-    until = F.least(F.size("hashes"), F.size("earlier") + F.col("shift"))
-    size = F.greatest(until - begin + 1, F.lit(0))
-    equal = F.zip_with(F.slice("hashes", begin, size), F.slice("earlier", begin - F.col("shift"), size), lambda a, b: a == b)
-    starts = F.filter(_upto(1, F.size("equal") - run + 1), lambda i: F.forall(F.slice("equal", i, run), lambda e: e))
-    covered = F.array_distinct(F.flatten(F.transform("starts", lambda i: F.sequence(i, i + run - 1))))
-    found = both.select("doc", begin.alias("begin"), equal.alias("equal")).withColumn("starts", starts)
-    places = found.select("doc", F.explode(F.transform(covered, lambda i: i + F.col("begin") - 1)).alias("line"))
+    name = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
+    hashed = documents.select(name, lines.alias("hashes")).where(F.size("hashes") >= run)
+    hashed = write_once(hashed, "line-hashes")
+    runs = hashed.select("doc", F.explode(_runs(run)).alias("found")).select("doc", "found.*").withColumn("hash", F.xxhash64("run"))
+    again = write_once(runs.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated-hashes")
+    runs = write_once(runs.join(again, "hash").drop("hash"), "repeated-runs")
+    first = runs.groupBy("run").agg(F.min(F.struct("doc", "at")).alias("first"))
+    later = runs.join(first, "run").where(F.struct("doc", "at") > F.col("first"))
+    places = later.select("doc", F.explode(F.sequence("at", F.col("at") + F.size("run") - 1)).alias("line"))
     return places.groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("lines")).select("doc.*", "lines")
 
 

@@ -39,3 +39,16 @@ def test_equals_brute_force(spark):
 def test_repeated_run_in_one_text(spark):
     table = spark.createDataFrame([(1, "a\nb\nc\nx\na\nb \nc\nd"), (1, "a\nb")], "doc_id long, text string")
     assert sorted(r.text for r in drop_repeated_lines(table).collect()) == ["a\nb", "a\nb\nc\nx\nd"]
+
+
+def test_common_lines_between_passages(spark):
+    """Passages whose lines are each followed by an empty line or one that all texts hold."""
+    draw = random.Random(7)
+    line = lambda: " ".join(draw.choice("abcdefghijkl") * 3 for _ in range(6))
+    passages = [[line() for _ in range(4)] for _ in range(12)]
+    rows = []
+    for i in range(60):
+        lines = [line(), *draw.choice(passages), line(), *draw.choice(passages)]
+        rows.append((i, "".join(f"{x}\n{draw.choice(['', 'Read more'])}\n" for x in lines)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(table).collect()} == _brute_force(rows, 3)
