@@ -52,3 +52,12 @@ def test_common_lines_between_passages(spark):
         rows.append((i, "".join(f"{x}\n{draw.choice(['', 'Read more'])}\n" for x in lines)))
     table = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id: r.text for r in drop_repeated_lines(table).collect()} == _brute_force(rows, 3)
+
+
+def test_long_passage_on_few_lines(spark):
+    passage = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    one, short, halves = passage("a", 50), passage("b", 49), f"{passage('c', 30)}\n{passage('d', 20)}"
+    texts = [one, short, halves, f"x\n{one} ", f"{short}\ny", f"{halves}\nz", short, one]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.text for r in drop_repeated_lines(table).orderBy("doc_id").collect()]
+    assert found == [one, short, halves, "x", f"{short}\ny", "z", short, ""]
