@@ -1,16 +1,15 @@
-"""Score texts with a hashed maximum-entropy language model.
+"""Score texts with a language model of word contexts.
 
-A word's probability is that of its class, given the words before it, times its share of the class.
-The most frequent words are classes of their own; all others are dealt into classes by hash. Class
-probabilities are a softmax over hashed features: the word before, the two before, and the one
-before the last. Every task trains on its own documents, and the weights are then averaged. The
-shares come from counts of all words, however many there are.
+A word's probability depends on the word before it, on the one before the last, and on both
+together. Each of these contexts keeps counts of all words that follow it, and leaves a share for
+words it has not seen, the larger the more different words follow it (Witten-Bell smoothing). That
+share is dealt out by the shorter contexts, and in the end by the counts of single words. The counts
+are partitioned tables joined by context and word, so the model grows with what it learns from.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +19,8 @@ from pyspark.sql import functions as F
 from gridlake.llm.shingles import mix, words_of_texts
 from gridlake.session import write_once
 
-OWN_CLASSES, HASH_CLASSES = 48, 16
-CLASSES = OWN_CLASSES + HASH_CLASSES
-SLOTS = 1 << 14
 LOOKUP_WORDS = 1_000_000
 END = np.uint64(0x6A09E667F3BCC908)
-_BATCH = 8192
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -34,79 +29,18 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.insert(hashes, cuts[1:], END), cuts + np.arange(len(cuts))
 
 
-def _features(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Three slots per token; before a text's first token stands its end."""
+def _contexts(tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token the one before, the one before that, and a key of all three.
+
+    Before a text's first token stands its end.
+    """
     one, two = np.roll(tokens, 1), np.roll(tokens, 2)
     first = starts[:-1]
     one[first] = END
     two[first] = END
     second = first[np.diff(starts) > 1] + 1
     two[second] = END
-    hashed = (mix(one), mix(mix(one) + two), mix(two + np.uint64(1)))
-    return np.stack([(h >> np.uint64(50)).astype(np.int64) + i * SLOTS for i, h in enumerate(hashed)], axis=1)
-
-
-@dataclass(frozen=True)
-class Classes:
-    """The words with classes of their own (sorted hashes and their class numbers)."""
-
-    words: np.ndarray
-    numbers: np.ndarray
-
-    def of(self, tokens: np.ndarray) -> np.ndarray:
-        dealt = OWN_CLASSES + (tokens % np.uint64(HASH_CLASSES)).astype(np.int64)
-        if not len(self.words):
-            return dealt
-        place = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[place] == tokens, self.numbers[place], dealt)
-
-
-def _log_softmax(weights: np.ndarray, bias: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    logits = weights[slots[:, 0]] + weights[slots[:, 1]] + weights[slots[:, 2]] + bias
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-
-def _learn(weights: np.ndarray, squares: np.ndarray, bias: np.ndarray, slots: np.ndarray, classes: np.ndarray, rate: float) -> None:
-    """One gradient step; each slot's step shrinks with the gradients it has seen."""
-    gradient = -np.exp(_log_softmax(weights, bias, slots))
-    gradient[np.arange(len(classes)), classes] += 1
-    for column in slots.T:
-        order = column.argsort(kind="stable")
-        used, begin = np.unique(column[order], return_index=True)
-        total = np.add.reduceat(gradient[order], begin, axis=0)
-        squares[used] += np.square(total).mean(axis=1)
-        weights[used] += rate * total / np.sqrt(squares[used] + 1)[:, None]
-
-
-def _train(texts: DataFrame, classes: Classes, bias: np.ndarray, rounds: int, rate: float) -> np.ndarray:
-    weights = np.zeros((3 * SLOTS, CLASSES), np.float32)
-    for _ in range(rounds):
-        start = weights
-
-        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, squares, seen = start.copy(), np.zeros(3 * SLOTS, np.float32), np.zeros(3 * SLOTS, np.int64)
-            for batch in batches:
-                for tokens, starts in _tokens(batch.column(0)):
-                    slots, targets = _features(tokens, starts), classes.of(tokens)
-                    seen += np.bincount(slots.ravel(), minlength=len(seen))
-                    for at in range(0, len(tokens), _BATCH):
-                        _learn(own, squares, bias, slots[at : at + _BATCH], targets[at : at + _BATCH], rate)
-            used = np.flatnonzero(seen)
-            for at in range(0, len(used), 4096):
-                part = used[at : at + 4096]
-                change = (own[part] - start[part]) * seen[part, None]
-                flat = pa.array(change.astype(np.float64).ravel())
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, CLASSES, dtype=np.int32)), flat)
-                yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(seen[part]), lists], names=["slot", "n", "change"])
-
-        changes = texts.select("text").mapInArrow(learn, "slot long, n long, change array<double>")
-        sums = [F.sum(F.col("change")[i]).alias(f"c{i}") for i in range(CLASSES)]
-        found = changes.groupBy("slot").agg(F.sum("n").alias("n"), *sums).toArrow()
-        weights = start.copy()
-        total = np.stack([found[f"c{i}"].to_numpy() for i in range(CLASSES)], axis=1)
-        weights[found["slot"].to_numpy()] += (total / found["n"].to_numpy()[:, None]).astype(np.float32)
-    return weights
+    return one, two, mix(mix(mix(two) + one) + tokens)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,14 +50,53 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
-def score_texts(documents: DataFrame, learn_from: Column, rounds: int = 1, rate: float = 0.3) -> DataFrame:
+def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct tokens with the two before them, and how often the rows to learn from hold them."""
+    for batch in batches:
+        learn, at = batch.column(1).to_numpy(zero_copy_only=False), 0
+        for tokens, starts in _tokens(batch.column(0)):
+            one, two, keys = _contexts(tokens, starts)
+            seen = np.repeat(learn[at : at + len(starts) - 1], np.diff(starts))
+            at += len(starts) - 1
+            _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+            n = np.bincount(which, weights=seen, minlength=len(first)).astype(np.int64)
+            columns = [pa.array(x[first].view(np.int64)) for x in (keys, two, one, tokens)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(n)], names=["key", "two", "one", "word", "n"])
+
+
+def _smoothed(grams: DataFrame, context: list[str], below: Column, name: str) -> DataFrame:
+    """Add the probability of each word after a context; `below` is the one without that context."""
+    pairs = grams.groupBy(*context, "word").agg(F.sum("n").alias("n_pair"))
+    # Unseen pairs count neither as words that follow nor as occurrences.
+    totals = pairs.where("n_pair > 0").groupBy(*context).agg(F.sum("n_pair").alias("n_all"), F.count(F.lit(1)).alias("n_words"))
+    joined = grams.join(pairs, [*context, "word"]).join(totals, context, "left")
+    mixed = (F.col("n_pair") + F.col("n_words") * below) / (F.col("n_all") + F.col("n_words"))
+    return joined.withColumn(name, F.coalesce(mixed, below)).drop("n_pair", "n_all", "n_words")
+
+
+def _log_probabilities(documents: DataFrame, learn_from: Column, counts: DataFrame, size: int) -> DataFrame:
+    """key and log: the log10 probability of every distinct token and the two before it."""
+    found = documents.select("text", F.coalesce(learn_from, F.lit(False)).alias("learn"))
+    found = found.mapInArrow(_count_contexts, "key long, two long, one long, word long, n long")
+    grams = found.groupBy("key").agg(*[F.min(c).alias(c) for c in ("two", "one", "word")], F.sum("n").alias("n"))
+    grams = write_once(grams, "word-contexts")
+    single = (F.coalesce("times", F.lit(0)) + 1) / F.lit(float(size))
+    grams = grams.join(counts.withColumnRenamed("n", "times"), "word", "left").withColumn("single", single).drop("times")
+    grams = write_once(_smoothed(grams, ["one"], F.col("single"), "after_one"), "word-contexts")
+    grams = write_once(_smoothed(grams, ["two"], F.col("single"), "after_two"), "word-contexts")
+    shorter = (F.col("after_one") + F.col("after_two")) / 2
+    return write_once(_smoothed(grams, ["two", "one"], shorter, "after_both").select("key", F.log10("after_both").alias("log")), "word-weights")
+
+
+def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
     """Add n_tokens, n_known, train_tokens, base_score and score to doc_id, one row per document.
 
     documents: doc_id and text; the model learns from the rows where learn_from holds. A token is a
     word (A-Z count as a-z) or the end of a text; a null or empty text has only its end. base_score
     is the log10 probability under word counts with one added to each, score that under the model.
-    Without rows to learn from all counts are 0. The driver and each task hold the weights (12 MB)
-    and the LOOKUP_WORDS most frequent words; counts of rarer words are joined.
+    Texts that the model has learned from score higher than others like them. Without rows to learn
+    from all counts are 0. The driver and each task hold the LOOKUP_WORDS most frequent words;
+    counts of rarer words are joined.
     """
     training = documents.where(learn_from).select("text")
     counted = training.mapInArrow(_count_tokens, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -131,46 +104,28 @@ def score_texts(documents: DataFrame, learn_from: Column, rounds: int = 1, rate:
     total, vocabulary = counts.select(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     common = counts.orderBy(F.desc("n"), "word").limit(LOOKUP_WORDS).toArrow()
     words, times = common["word"].to_numpy().astype(np.uint64), common["n"].to_numpy()
-    own = np.argsort(words[:OWN_CLASSES])
-    classes = Classes(words[:OWN_CLASSES][own], own)
-
-    # Tokens and distinct words per class: hash classes hold what has no class of its own.
-    low_bits = F.col("word").bitwiseAND(F.lit(HASH_CLASSES - 1))
-    sizes = np.zeros((CLASSES, 2))
-    for number, n, distinct in counts.groupBy(low_bits).agg(F.sum("n"), F.count(F.lit(1))).collect():
-        sizes[OWN_CLASSES + number] = n, distinct
-    for i, word in enumerate(words[:OWN_CLASSES].tolist()):
-        sizes[i] = times[i], 1
-        sizes[OWN_CLASSES + word % HASH_CLASSES] -= sizes[i]
-    bias = np.log((sizes[:, 0] + 1) / (sizes[:, 0] + 1).sum()).astype(np.float32)
-    # A class of one word holds nothing else; the others keep a place for unknown words.
-    share_log = np.where(np.arange(CLASSES) < OWN_CLASSES, np.log10(sizes[:, 0] + 1), np.log10(sizes.sum(axis=1) + 1))
-    weights = _train(training, classes, bias, rounds, rate)
     order = np.argsort(words)
     words, times = words[order], times[order]
+    logs = _log_probabilities(documents, learn_from, counts, total + vocabulary + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for tokens, starts in _tokens(batch.column(1)):
-                slots, targets = _features(tokens, starts), classes.of(tokens)
-                logs = np.empty(len(tokens))
-                for a in range(0, len(tokens), _BATCH):
-                    part = _log_softmax(weights, bias, slots[a : a + _BATCH])
-                    logs[a : a + _BATCH] = part[np.arange(len(part)), targets[a : a + _BATCH]]
+                keys = _contexts(tokens, starts)[2].view(np.int64)
                 place = np.minimum(np.searchsorted(words, tokens), max(len(words) - 1, 0))
                 known = words[place] == tokens if len(words) else np.zeros(len(tokens), bool)
                 counts_log = np.where(known, np.log10(times[place] + 1.0), 0.0) if len(words) else np.zeros(len(tokens))
-                sums = [np.add.reduceat(x, starts[:-1]) for x in (known.astype(np.int64), counts_log, logs / np.log(10) - share_log[targets])]
+                sums = [np.add.reduceat(x, starts[:-1]) for x in (known.astype(np.int64), counts_log)]
                 rest = [tokens[a:b][~known[a:b]].astype(np.int64) for a, b in zip(starts[:-1], starts[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(rest)), pa.array(np.diff(starts)), *map(pa.array, sums), pa.array(rest, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_tokens", "n_known", "counts_log", "rest_log", "rare"],
+                    [batch.column(0).slice(at, len(rest)), pa.array(np.diff(starts)), *map(pa.array, sums), pa.array(rest, pa.list_(pa.int64())), pa.ListArray.from_arrays(starts.astype(np.int32), keys)],
+                    names=["doc_id", "n_tokens", "n_known", "counts_log", "rare", "keys"],
                 )
                 at += len(rest)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_tokens long, n_known long, counts_log double, rest_log double, rare array<long>"
+    schema = f"doc_id {kind}, n_tokens long, n_known long, counts_log double, rare array<long>, keys array<long>"
     scored = documents.select("doc_id", "text").mapInArrow(score, schema)
     scored = write_once(scored.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
@@ -179,12 +134,13 @@ def score_texts(documents: DataFrame, learn_from: Column, rounds: int = 1, rate:
         .groupBy("row")
         .agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_log"))
     )
+    modelled = scored.select("row", F.explode("keys").alias("key")).join(logs, "key").groupBy("row").agg(F.sum("log").alias("score"))
     counts_log = F.col("counts_log") + F.coalesce("more_log", F.lit(0.0))
-    return scored.join(added, "row", "left").select(
+    return scored.drop("keys").join(added, "row", "left").join(modelled, "row").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (counts_log - F.col("n_tokens") * float(np.log10(total + vocabulary + 1))).alias("base_score"),
-        (counts_log + F.col("rest_log")).alias("score"),
+        "score",
     )

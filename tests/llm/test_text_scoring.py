@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gridlake.llm import text_scoring
@@ -42,3 +43,30 @@ def test_nothing_to_learn_from(spark):
     table = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert {r.n_known for r in text_scoring.score_texts(table, F.lit(False)).collect()} == {0}
     assert text_scoring.score_texts(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_every_context_counts(spark):
+    """Each of 40,000 words always has the same word after it, which the model knows for all of them."""
+    texts = [" ".join(f"a{i} b{i}" for i in range(at, at + 100)) for at in range(0, 40_000, 100)]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 3)], "doc_id long, text string")
+    found = text_scoring.score_texts(table, F.col("doc_id") < 800).where("doc_id >= 800").collect()
+    assert len(found) == 400
+    assert all(r.score > 0.5 * r.base_score for r in found)
+
+
+def test_probabilities_sum_to_one(spark):
+    """After any two words, the known words, the end and one unknown word share all probability."""
+    learned = [(0, "a b a c b a"), (1, "b a c"), (2, "c c a b")]
+    asked = [(i + 3, f"a b {w}".strip()) for i, w in enumerate(["a", "b", "c", "other", ""])]
+    table = spark.createDataFrame(learned + asked, "doc_id long, text string")
+    documents = table.withColumn("learn", F.col("doc_id") < 3)
+    counts = spark.createDataFrame(
+        pa.Table.from_batches(text_scoring._count_tokens([pa.record_batch([pa.array([t for _, t in learned])], names=["text"])]))
+    )
+    size = counts.agg(F.sum("n") + F.count("n") + 1).first()[0]
+    logs = {r.key: r.log for r in text_scoring._log_probabilities(documents, F.col("learn"), counts, size).collect()}
+    total = 0
+    for _, text in asked:
+        tokens, starts = next(text_scoring._tokens(pa.array([text])))
+        total += 10 ** logs[int(text_scoring._contexts(tokens, starts)[2].astype("int64")[2])]
+    assert math.isclose(total, 1, rel_tol=1e-9)
