@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from gridlake import schemas
 from gridlake.functions.text import trim_ws
 from gridlake.functions.time import parse_reading_time
+from gridlake.functions.types import DECIMAL_SHAPE, INTEGER_SHAPE
 
 OK, MISMATCH, MISSING, FAILED = "ok", "divergente", "ausente", "falha"
 OVERALL = "*"
@@ -214,11 +215,6 @@ def _keys_sql() -> str:
 VALIDATE_KEYS_SQL = _keys_sql()
 
 
-# Shapes a text value must have to be proposed as a number (surrounding white space allowed).
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
-DECIMAL_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-
 def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Propose bigint, double, timestamp_ntz or string for every text column, as an upload
     step does: the first type every non-blank value converts to. One pass per table."""

@@ -30,13 +30,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def _file_system(spark: SparkSession, folder: str):
+    """Hadoop's handle of a folder and of the file system that holds it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    path, files = _file_system(spark, folder)
+    return files.exists(path)
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all it holds. Callers pass only folders that this process has made."""
+    path, files = _file_system(spark, folder)
+    files.delete(path, True)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     """One folder per application below the checkpoint folder, removed when its driver ends."""
     application = spark.sparkContext.applicationId
     if application not in _scratch_roots:
         root = f"{checkpoint_dir(spark).rstrip('/')}/gridlake-{uuid.uuid4().hex}"
-        path = spark._jvm.org.apache.hadoop.fs.Path(root)
-        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        path, files = _file_system(spark, root)
         files.mkdirs(path)
         files.deleteOnExit(path)
         _scratch_roots[application] = root

@@ -1,21 +1,23 @@
 """Loading landing files into bronze tables.
 
-The fact arrives as CSV and the registries and lookups as spreadsheet workbooks. Each file
-is read with its declared schema and published unchanged as a bronze table named after it:
-no filtering, deduplication, trimming or type repair.
+Files of the five known tables are read with their declared schema and published unchanged: no
+filtering, deduplication, trimming or type repair. Any other file can be loaded too: its columns come
+from its header and their types from all its values, and the user may correct those types.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake import schemas
-from gridlake.sources.catalog import DEFAULT_SCHEMA, ensure_schema, publish_table
-from gridlake.sources.files import read_csv
-from gridlake.sources.xlsx import read_workbooks
+from gridlake.functions.time import parse_reading_time
+from gridlake.functions.types import has_value, text_as
+from gridlake.sources.catalog import DEFAULT_SCHEMA, ensure_schema, normalize_identifier, publish_table
+from gridlake.sources.files import read_csv, read_csv_as_text
+from gridlake.sources.xlsx import read_workbooks, read_workbooks_as_text
 
 CSV, XLSX = "csv", "xlsx"
 
@@ -50,3 +52,69 @@ def ingest_files(
             raise RuntimeError(f"{table}: read {read} rows but the table holds {written}")
         results.append((table, written))
     return spark.createDataFrame(results, "tabela string, linhas bigint")
+
+
+# Types that a column can turn out to have, in the order in which they are tried.
+FOUND_TYPES = ("bigint", "double", "timestamp_ntz")
+
+
+def find_types(text: DataFrame) -> dict[str, str]:
+    """The type of each text column: the first that fits all values of all rows, else string.
+
+    Nulls and blank texts fit every type, and a column without other values is text.
+    """
+    counts = []
+    for i, column in enumerate(text.columns):
+        value = F.col(f"`{column}`")
+        counts.append(F.count_if(has_value(value)).alias(f"all_{i}"))
+        counts += [F.count_if(text_as(value, found).isNotNull()).alias(f"{found}_{i}") for found in FOUND_TYPES]
+    row = text.agg(*counts).first()
+    types = {}
+    for i, column in enumerate(text.columns):
+        fitting = [found for found in FOUND_TYPES if row[f"{found}_{i}"] == row[f"all_{i}"] > 0]
+        types[column] = fitting[0] if fitting else "string"
+    return types
+
+
+def _converted(table: str, column: str, data_type: str) -> Column:
+    value = F.col(f"`{column}`")
+    if data_type == schemas.SILVER_TYPE_OVERRIDES.get((table, column)):
+        return parse_reading_time(value)
+    return text_as(value, data_type)
+
+
+def ingest_untyped_files(
+    spark: SparkSession,
+    sources: Mapping[str, tuple[str, str]],
+    schema: str = DEFAULT_SCHEMA,
+    corrections: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Publish each (format, path) source, whose columns nobody declared, as a table of that name.
+
+    corrections maps `table.column` to a type that replaces the one found; values that don't convert to
+    it become null. The reading time of the readings table converts as it does for the silver table.
+    Returns one row per column: tabela, coluna, tipo as stored and valores, the number of its values
+    that are neither null nor blank.
+    """
+    schema = ensure_schema(spark, schema)
+    corrections = dict(corrections or {})
+    texts = {}
+    for name, (fmt, path) in sources.items():
+        if fmt not in (CSV, XLSX):
+            raise ValueError(f"unknown landing format {fmt!r}")
+        texts[normalize_identifier(name)] = (read_csv_as_text if fmt == CSV else read_workbooks_as_text)(spark, path)
+    unknown = corrections.keys() - {f"{table}.{column}" for table, text in texts.items() for column in text.columns}
+    if unknown:
+        raise ValueError(f"no such columns to correct: {sorted(unknown)}")
+    results = []
+    for table, text in texts.items():
+        types = {c: corrections.get(f"{table}.{c}", found) for c, found in find_types(text).items()}
+        typed = text.select(*[_converted(table, c, data_type).alias(c) for c, data_type in types.items()])
+        stored = Observation(f"ingest_{table}")
+        values = [
+            F.count_if(has_value(F.col(f"`{c}`").cast("string"))).alias(f"n_{i}") for i, c in enumerate(typed.columns)
+        ]
+        published = publish_table(typed.observe(stored, *values), table, schema)
+        counts = stored.get
+        results += [(table, c, t, int(counts[f"n_{i}"])) for i, (c, t) in enumerate(published.dtypes)]
+    return spark.createDataFrame(results, "tabela string, coluna string, tipo string, valores bigint")

@@ -269,6 +269,28 @@ def _convert(value, data_type: T.DataType):
     return value
 
 
+def _workbooks(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("content")
+
+
+def read_workbooks_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read workbooks of unknown columns: names from row 1, all values as text.
+
+    All workbooks under path must have the same row 1.
+    """
+
+    def first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [_sheet_rows(content)[:1] for content in batch.column("content").to_pylist()]
+            names = [["" if name is None else str(name) for name in row[0]] for row in rows if row]
+            yield pa.RecordBatch.from_pydict({"nomes": pa.array(names, pa.list_(pa.string()))})
+
+    headers = _workbooks(spark, path).mapInArrow(first_row, "nomes array<string>").distinct().limit(2).collect()
+    if len(headers) != 1:
+        raise ValueError(f"workbooks in {path} have {'different' if headers else 'no'} columns")
+    return read_workbooks(spark, path, T.StructType([T.StructField(n, T.StringType()) for n in headers[0].nomes]))
+
+
 def read_workbooks(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read the first sheet of every workbook under path (row 1 is the header) into schema.
 
@@ -295,5 +317,4 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType) -> Data
                         records[f.name].append(_convert(row[i] if i < len(row) else None, f.dataType))
                 yield pa.RecordBatch.from_pydict(records, schema=arrow_schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("content")
-    return files.mapInArrow(decode, schema)
+    return _workbooks(spark, path).mapInArrow(decode, schema)
