@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake import schemas
-from gridlake.operators import analytics, dashboard, gold, quality, questions, silver, synthetic, validation
+from gridlake.operators import analytics, dashboard, gold, quality, questions, registry, silver, synthetic, validation
 from gridlake.plans import dashboard as dashboard_plan
 from gridlake.plans import medallion
 from gridlake.session import scratch_path
@@ -173,6 +173,18 @@ def filtered_plant_dashboard(
     return dashboard.filtered_plant_dashboard(_readings(b), _plants(b), fonte, uf, submercado)
 
 
+def filtered_dashboard_datasets(
+    spark: SparkSession,
+    source_dir: str,
+    fonte: str | None = questions.THERMAL,
+    uf: str | None = None,
+    submercado: str | None = "Norte",
+) -> DataFrame:
+    """All six dashboard datasets for one selection (default: thermal plants in the north), in one table."""
+    b = _bronze(spark, source_dir)
+    return dashboard.combined_datasets(dashboard.filtered_datasets(_readings(b), _plants(b), fonte, uf, submercado))
+
+
 def plant_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of rows of the per-plant gold table, the unknown-plant group included."""
     return dashboard.plant_count(_plant_rows(_bronze(spark, source_dir)))
@@ -388,6 +400,12 @@ def unit_code_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.unit_code_conformance(_bronze(spark, source_dir).units)
 
 
+def conform_plant_registry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plants with source, fuel and town in their known spelling, and their town's attributes."""
+    b = _bronze(spark, source_dir)
+    return registry.conform_plants(b.plants, b.towns)
+
+
 def unmatched_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plants whose town and state miss the lookup, and whether tidying the text would fix it."""
     b = _bronze(spark, source_dir)

@@ -12,6 +12,7 @@ from gridlake.operators import gold
 from gridlake.operators.gold import GOLD_BY_PLANT_SQL, GOLD_BY_SOURCE_SQL, GOLD_BY_SUBMARKET_SQL
 from gridlake.operators.silver import SILVER_PLANTS_SQL, SILVER_READINGS_SQL
 from gridlake.operators.sqlref import davg, dec_sum, dsum, rounded, share
+from gridlake.session import write_once
 
 
 def kpi_summary(by_plant: DataFrame) -> DataFrame:
@@ -165,6 +166,70 @@ def filtered_plant_dashboard(
     return gold.gold_by_plant_from_totals(totals, selected)
 
 
+# The columns of the combined dashboard result, in order, with their types.
+DATASET_COLUMNS = {
+    "ranking": "int",
+    "nome_usina": "string",
+    "fonte": "string",
+    "combustivel": "string",
+    "uf": "string",
+    "submercado_sin": "string",
+    "regiao": "string",
+    "turno": "string",
+    "geracao_mwh": "double",
+    "pct_participacao": "double",
+    "num_usinas": "bigint",
+    "num_estados": "bigint",
+    "disponibilidade_pct": "double",
+    "geracao_total_mwh": "double",
+    "usinas_ativas": "bigint",
+    "disponibilidade_media": "double",
+    "combustivel_total": "double",
+}
+
+
+def filtered_datasets(
+    readings: DataFrame,
+    plants: DataFrame,
+    fonte: str | None = None,
+    uf: str | None = None,
+    submercado: str | None = None,
+) -> dict[str, DataFrame]:
+    """The six dashboard datasets for one selection; ranks, shares and counts lie within it.
+
+    The readings are scanned once, into one row per selected plant and shift. These rows are stored and
+    feed every dataset.
+    """
+    selected = filter_plants(plants, fonte, uf, submercado)
+    shifts = write_once(
+        gold.reading_totals(readings, "id_usina", "turno").join(selected.select("id_usina"), "id_usina", "left_semi"),
+        "selected-shifts",
+    )
+    totals = gold.merged_totals(shifts, "id_usina")
+    by_plant = gold.gold_by_plant_from_totals(totals, selected)
+    return {
+        "kpi_summary": kpi_summary(by_plant),
+        "generation_by_source": generation_by_source(gold.gold_by_source_from_totals(totals, selected)),
+        "plant_ranking": plant_ranking(by_plant),
+        "generation_by_submarket": generation_by_submarket(gold.gold_by_submarket_from_totals(totals, selected)),
+        "generation_by_shift": generation_by_shift_from_sums(shifts.withColumnRenamed("g_sum", "g"), selected),
+        "plant_availability": plant_availability(by_plant),
+    }
+
+
+def combined_datasets(datasets: dict[str, DataFrame]) -> DataFrame:
+    """All rows of several dashboard datasets: conjunto names the dataset, and columns it lacks are null."""
+    combined = None
+    for name, dataset in datasets.items():
+        columns = [
+            (F.col(c) if c in dataset.columns else F.lit(None)).cast(data_type).alias(c)
+            for c, data_type in DATASET_COLUMNS.items()
+        ]
+        rows = dataset.select(F.lit(name).alias("conjunto"), *columns)
+        combined = rows if combined is None else combined.unionByName(rows)
+    return combined
+
+
 def plant_count(by_plant: DataFrame) -> DataFrame:
     """Number of rows of the per-plant gold table, the null-plant group included."""
     return by_plant.agg(F.count(F.lit(1)).alias("total_usinas"))
@@ -259,6 +324,30 @@ SELECT j.*,
 FROM j
 """
 
+
+
+def _filtered_datasets_sql(condition: str) -> str:
+    """The SQL of all six datasets over the readings of the plants that meet a condition."""
+    datasets = {
+        "kpi_summary": KPI_SUMMARY_SQL,
+        "generation_by_source": GENERATION_BY_SOURCE_SQL,
+        "plant_ranking": PLANT_RANKING_SQL,
+        "generation_by_submarket": GENERATION_BY_SUBMARKET_SQL,
+        "generation_by_shift": GENERATION_BY_SHIFT_SQL,
+        "plant_availability": PLANT_AVAILABILITY_SQL,
+    }
+    parts = [f"SELECT '{name}' AS conjunto, d.* FROM ({sql.replace('fato_geracao', 'leituras')}) d"
+             for name, sql in datasets.items()]
+    rows = "\nUNION ALL BY NAME ".join(parts)
+    return f"""
+WITH leituras AS (SELECT * FROM fato_geracao WHERE id_usina IN (
+  SELECT id_usina FROM ({SILVER_PLANTS_SQL}) s WHERE {condition}))
+SELECT conjunto, {', '.join(DATASET_COLUMNS)} FROM ({rows}) r
+"""
+
+
+FILTERED_DATASETS_SQL = _filtered_datasets_sql("fonte = 'Termelétrica' AND submercado_sin = 'Norte'")
+
 PLANT_COUNT_SQL = f"WITH g AS ({GOLD_BY_PLANT_SQL}) SELECT count(*) AS total_usinas FROM g"
 
 GENERATION_BY_STATE_SQL = f"""

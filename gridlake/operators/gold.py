@@ -51,13 +51,13 @@ GOLD_SUBMARKET_COLUMNS = [
 PLANT_ATTRIBUTES = ["nome_usina", "fonte", "combustivel", "uf", "regiao", "submercado_sin", "potencia_instalada_mw"]
 
 
-def plant_reading_totals(readings: DataFrame) -> DataFrame:
-    """Per id_usina (null is one group): energy sum, reading count, availability sum, fuel sum.
+def reading_totals(readings: DataFrame, *keys: str) -> DataFrame:
+    """Per key: energy sum, reading count, availability sum, fuel sum.
 
     Exact decimal sums and counts rather than means, so coarser groups roll up exactly and
     per-reading means stay per reading.
     """
-    return readings.groupBy("id_usina").agg(
+    return readings.groupBy(*keys).agg(
         exact_sum(F.col("geracao_mwh")).alias("g_sum"),
         F.count(F.lit(1)).alias("n"),
         exact_sum(F.col("disponibilidade")).alias("d_sum"),
@@ -65,6 +65,21 @@ def plant_reading_totals(readings: DataFrame) -> DataFrame:
     )
 
 
+def merged_totals(totals: DataFrame, *keys: str) -> DataFrame:
+    """Totals of coarser groups from those of finer ones."""
+    return totals.groupBy(*keys).agg(
+        exact_sum(F.col("g_sum")).alias("g_sum"),
+        F.sum("n").alias("n"),
+        exact_sum(F.col("d_sum")).alias("d_sum"),
+        exact_sum(F.col("fuel_sum")).alias("fuel_sum"),
+    )
+
+
+def plant_reading_totals(readings: DataFrame) -> DataFrame:
+    """The totals of each id_usina (null is one group)."""
+    return reading_totals(readings, "id_usina")
+
+
 def plant_totals_with_attributes(totals: DataFrame, plants: DataFrame) -> DataFrame:
     """Per-plant gold measures with the plant's attributes; unranked."""
     attrs = plants.select("id_usina", *PLANT_ATTRIBUTES)

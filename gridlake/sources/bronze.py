@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake import schemas
+from gridlake.sources.catalog import read_table
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -55,7 +56,7 @@ def load_bronze(spark: SparkSession, source_dir: str) -> Bronze:
 def load_bronze_from_catalog(spark: SparkSession, schema: str) -> Bronze:
     """Bind the five bronze tables published in a catalog schema."""
     def read(name: str) -> DataFrame:
-        return spark.table(f"`{schema}`.`{name}`")
+        return read_table(spark, name, schema)
 
     return Bronze(
         fact=read(schemas.FACT),
