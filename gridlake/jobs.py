@@ -11,9 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake import schemas
-from gridlake.operators import analytics, dashboard, gold, quality, questions, registry, silver, synthetic, validation
+from gridlake.operators import (
+    analytics,
+    dashboard,
+    forecast,
+    gold,
+    quality,
+    questions,
+    registry,
+    silver,
+    synthetic,
+    units,
+    validation,
+)
+from gridlake.plans import corrections, deliveries, medallion
 from gridlake.plans import dashboard as dashboard_plan
-from gridlake.plans import medallion
 from gridlake.session import scratch_path
 from gridlake.sources import files, xlsx
 from gridlake.sources.bronze import Bronze, load_bronze, read_bronze_table
@@ -354,6 +366,56 @@ def approx_generation_percentiles_by_source(spark: SparkSession, source_dir: str
     return analytics.approx_generation_percentiles_by_source(_readings(b), _plants(b))
 
 
+# Current readings: each reading once, in its latest version --------------------------------
+
+
+def gold_restatement_by_plant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each plant's published energy and rank change once corrected readings count only once."""
+    b = _bronze(spark, source_dir)
+    return gold.restatement_by_plant(_readings(b), corrections.current_readings(b.fact), b.plants)
+
+
+def forecast_plant_generation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each plant's hourly energy in the last three days, forecast from the days before, and as measured."""
+    b = _bronze(spark, source_dir)
+    return forecast.forecast_plants(corrections.current_readings(b.fact), b.plants)
+
+
+def estimate_missing_generation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Energy of every unit in every hour, estimated where no valid reading exists."""
+    b = _bronze(spark, source_dir)
+    return units.estimate_missing_generation(b.fact, corrections.current_readings(b.fact), b.units)
+
+
+def abnormal_fuel_use(spark: SparkSession, source_dir: str, limite: float = 0.12) -> DataFrame:
+    """Readings whose fuel per MWh is far from the unit's own median."""
+    b = _bronze(spark, source_dir)
+    return units.abnormal_fuel_use(corrections.current_readings(b.fact), b.units, limite)
+
+
+def units_against_plant_peers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each unit's energy against that of its plant's median unit, hour by hour."""
+    b = _bronze(spark, source_dir)
+    return units.units_against_plant_peers(corrections.current_readings(b.fact), b.units)
+
+
+def reprocess_month(
+    spark: SparkSession, source_dir: str, ano: int = 2025, mes: int = 6, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
+    """Publish silver_geracao, then replace one month of it with corrected readings; returns the table."""
+    fact = _bronze(spark, source_dir).fact
+    medallion.publish_silver_readings(fact, schema)
+    return corrections.replace_month(spark, fact, ano, mes, schema)
+
+
+def publish_checked_deliveries(
+    spark: SparkSession, source_dir: str, limite: float = 0.02, schema: str = DEFAULT_SCHEMA
+) -> DataFrame:
+    """Publish readings from deliveries with at most a share of invalid rows; hold the others back."""
+    b = _bronze(spark, source_dir)
+    return deliveries.publish_checked_deliveries(spark, b.fact, _plants(b), limite, schema)
+
+
 # Data quality -------------------------------------------------------------------------------
 
 
@@ -406,6 +468,12 @@ def conform_plant_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     return registry.conform_plants(b.plants, b.towns)
 
 
+def conform_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every delivered reading with its plant from the unit registry and its time in either spelling."""
+    b = _bronze(spark, source_dir)
+    return registry.conform_readings(b.fact, b.units)
+
+
 def unmatched_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plants whose town and state miss the lookup, and whether tidying the text would fix it."""
     b = _bronze(spark, source_dir)

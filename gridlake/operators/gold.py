@@ -160,6 +160,47 @@ def gold_by_submarket(readings: DataFrame, plants: DataFrame) -> DataFrame:
     return gold_by_submarket_from_totals(plant_reading_totals(readings), plants)
 
 
+def _ranked_energy(readings: DataFrame, suffix: str) -> DataFrame:
+    """Energy, reading count and rank of each plant, in columns that end in suffix."""
+    totals = plant_reading_totals(readings).select(
+        "id_usina", as_double(F.col("g_sum")).alias("geracao_total_mwh"), F.col("n").alias(f"leituras_{suffix}s")
+    )
+    return add_row_number(totals, generation_order(), "_rank").select(
+        F.col("id_usina").alias(f"_{suffix}"),
+        F.lit(True).alias(f"_in_{suffix}"),
+        F.col("geracao_total_mwh").alias(f"geracao_{suffix}_mwh"),
+        f"leituras_{suffix}s",
+        F.col("_rank").cast("int").alias(f"_rank_{suffix}"),
+    )
+
+
+def restatement_by_plant(readings: DataFrame, current: DataFrame, plants: DataFrame) -> DataFrame:
+    """What corrections change in the published figures of each plant.
+
+    readings are all valid readings as delivered, current holds each reading once in its latest version.
+    A plant that one side lacks has null energy and rank and no readings there.
+    """
+    published, corrected = _ranked_energy(readings, "publicada"), _ranked_energy(current, "corrigida")
+    energy = [F.coalesce(f"geracao_{side}_mwh", F.lit(0.0)) for side in ("publicada", "corrigida")]
+    plant = F.when(F.col("_in_publicada"), F.col("_publicada")).otherwise(F.col("_corrigida"))
+    return (
+        published.join(corrected, F.col("_publicada").eqNullSafe(F.col("_corrigida")), "full")
+        .withColumn("id_usina", plant)
+        .join(plants.select("id_usina", "nome_usina"), "id_usina", "left")
+        .select(
+            "id_usina",
+            "nome_usina",
+            "geracao_publicada_mwh",
+            "geracao_corrigida_mwh",
+            F.round(energy[0] - energy[1], 3).alias("diferenca_mwh"),
+            F.coalesce("leituras_publicadas", F.lit(0)).alias("leituras_publicadas"),
+            F.coalesce("leituras_corrigidas", F.lit(0)).alias("leituras_corrigidas"),
+            F.col("_rank_publicada").alias("ranking_publicado"),
+            F.col("_rank_corrigida").alias("ranking_corrigido"),
+        )
+    )
+
+
 # Reference SQL (DuckDB dialect) over the bronze tables registered as views.
 GOLD_BY_PLANT_SQL = f"""
 WITH s AS ({SILVER_READINGS_SQL}), p AS ({SILVER_PLANTS_SQL}),
@@ -198,3 +239,21 @@ SELECT p.submercado_sin, p.regiao, {dsum('s.geracao_mwh')} AS geracao_total_mwh,
 FROM s LEFT JOIN p ON s.id_usina = p.id_usina
 GROUP BY p.submercado_sin, p.regiao
 """
+
+# Over the bronze tables and `atuais`, the current readings.
+RESTATEMENT_BY_PLANT_SQL = f"""
+WITH s AS ({SILVER_READINGS_SQL}),
+p AS (SELECT id_usina, {dsum('geracao_mwh')} AS g, count(*) AS n FROM s GROUP BY id_usina),
+c AS (SELECT id_usina, {dsum('geracao_mwh')} AS g, count(*) AS n FROM atuais GROUP BY id_usina),
+pr AS (SELECT *, row_number() OVER (ORDER BY g DESC, id_usina NULLS LAST) AS r FROM p),
+cr AS (SELECT *, row_number() OVER (ORDER BY g DESC, id_usina NULLS LAST) AS r FROM c),
+ids AS (SELECT id_usina FROM p UNION SELECT id_usina FROM c)
+SELECT ids.id_usina, u.nome_usina, pr.g AS geracao_publicada_mwh, cr.g AS geracao_corrigida_mwh,
+       CAST(round(CAST(coalesce(pr.g, 0) AS DECIMAL(38, 6)) - CAST(coalesce(cr.g, 0) AS DECIMAL(38, 6)), 3) AS DOUBLE)
+         AS diferenca_mwh,
+       coalesce(pr.n, 0) AS leituras_publicadas, coalesce(cr.n, 0) AS leituras_corrigidas,
+       CAST(pr.r AS INTEGER) AS ranking_publicado, CAST(cr.r AS INTEGER) AS ranking_corrigido
+FROM ids LEFT JOIN pr ON pr.id_usina IS NOT DISTINCT FROM ids.id_usina
+LEFT JOIN cr ON cr.id_usina IS NOT DISTINCT FROM ids.id_usina
+LEFT JOIN dim_usinas u ON u.id_usina = ids.id_usina
+"""

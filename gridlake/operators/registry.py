@@ -1,12 +1,13 @@
-"""Repair of the plant registry: one spelling per source, fuel and town."""
+"""Repair of registry texts and of the references and times in readings."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.functions.text import folded_key
-from gridlake.operators.silver import PLANT_COLUMNS, distinct_towns
+from gridlake.functions.text import folded_key, trim_ws
+from gridlake.functions.time import parse_reading_time
+from gridlake.operators.silver import PLANT_COLUMNS, READING_COLUMNS, distinct_towns
 
 SOURCES = ("Termelétrica", "Solar")
 FUELS = ("Gás Natural", "Carvão Mineral", "Fotovoltaica")
@@ -58,6 +59,33 @@ def conform_plants(plants: DataFrame, towns: DataFrame) -> DataFrame:
     )
 
 
+# Day first, without seconds, as some meters write the reading time: 31/05/2025 07:00.
+DAY_FIRST_SHAPE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+
+
+def conform_readings(fact: DataFrame, units: DataFrame) -> DataFrame:
+    """Every delivered reading with its time typed and its plant taken from the unit registry.
+
+    Times written day first are read too, which data_recuperada marks. Readings of unknown units keep
+    the plant they name; usina_corrigida marks the others whose plant changed.
+    """
+    delivered = trim_ws(F.col("data_hora"))
+    day_first = F.when(
+        delivered.rlike(DAY_FIRST_SHAPE),
+        F.regexp_replace(delivered, DAY_FIRST_SHAPE, "$3-$2-$1 $4:$5:00").try_cast("timestamp_ntz"),
+    )
+    time = parse_reading_time(F.col("data_hora"))
+    plant = F.coalesce("_registered", "id_usina")
+    conformed = {"id_usina": plant, "data_hora": F.coalesce(time, day_first)}
+    return fact.join(
+        units.select("id_unidade", F.col("id_usina").alias("_registered")), "id_unidade", "left"
+    ).select(
+        *[conformed.get(c, F.col(c)).alias(c) for c in READING_COLUMNS],
+        (time.isNull() & day_first.isNotNull()).alias("data_recuperada"),
+        (~plant.eqNullSafe(F.col("id_usina"))).alias("usina_corrigida"),
+    )
+
+
 def _key_sql(text: str) -> str:
     return f"lower(strip_accents(trim({text})))"
 
@@ -87,3 +115,17 @@ SELECT u.id_usina, nome_usina, nova_fonte AS fonte, novo_comb AS combustivel, po
          OR coalesce(town.uf, u.uf) IS DISTINCT FROM u.uf AS corrigido
 FROM dim_usinas u JOIN p ON p.id_usina = u.id_usina
 """
+
+CONFORMED_READINGS_SQL = """
+SELECT id_leitura, f.id_unidade, coalesce(u.id_usina, f.id_usina) AS id_usina, coalesce(ts, dia_primeiro) AS data_hora,
+       geracao_mwh, consumo_combustivel, disponibilidade, temperatura_c, arquivo_origem, recebido_em,
+       ts IS NULL AND dia_primeiro IS NOT NULL AS data_recuperada,
+       coalesce(u.id_usina, f.id_usina) IS DISTINCT FROM f.id_usina AS usina_corrigida
+FROM (
+  SELECT *, CASE WHEN regexp_full_match(trim(data_hora), '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 THEN try_strptime(replace(trim(data_hora), 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS ts,
+            CASE WHEN regexp_full_match(trim(data_hora), '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}')
+                 THEN try_strptime(trim(data_hora), '%d/%m/%Y %H:%M') END AS dia_primeiro
+  FROM fato_geracao
+) f LEFT JOIN dim_unidades_geradoras u ON f.id_unidade = u.id_unidade
+"""

@@ -12,6 +12,7 @@ from gridlake import schemas
 from gridlake.functions.text import trim_ws
 from gridlake.functions.time import parse_reading_time
 from gridlake.functions.types import DECIMAL_SHAPE, INTEGER_SHAPE
+from gridlake.session import write_once
 
 OK, MISMATCH, MISSING, FAILED = "ok", "divergente", "ausente", "falha"
 OVERALL = "*"
@@ -146,37 +147,31 @@ def _row(table: str, cols: list[str], check: str, n: F.Column) -> list[F.Column]
 def validate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Duplicate and null keys, null and orphan references of the star schema, as row counts.
 
-    Every null check of a table comes from one aggregate pass over it. Duplicate keys need one
-    grouping per key; reference checks count rows per referencing value first, so the large
-    fact is reduced to one row per distinct value before it meets the referenced table.
+    Each table is read once per key and once for all its references: their distinct combinations are
+    stored with their row counts, and both the null and the orphan references are counted from them.
     """
     parts = []
-    null_checks: dict[str, list[tuple[list[str], str]]] = {}
     for table, cols in PRIMARY_KEYS:
-        null_checks.setdefault(table, []).append((cols, "chave_nula"))
-    for table, cols, _, _ in FOREIGN_KEYS:
-        null_checks.setdefault(table, []).append((cols, "referencia_nula"))
-    for table, checks in null_checks.items():
-        counts = tables[table].agg(*[F.count_if(_any_null(cols)).alias(f"n{i}") for i, (cols, _) in enumerate(checks)])
-        rows = F.array(
-            *[
-                F.struct(
-                    F.lit(table).alias("tabela"),
-                    F.lit(",".join(cols)).alias("chave"),
-                    F.lit(check).alias("verificacao"),
-                    F.col(f"n{i}").cast("bigint").alias("linhas"),
-                )
-                for i, (cols, check) in enumerate(checks)
-            ]
+        per_key = tables[table].groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+        null = _any_null(cols)
+        counts = per_key.agg(
+            F.sum(F.when(~null & (F.col("n") > 1), F.col("n"))).alias("repeated"),
+            F.sum(F.when(null, F.col("n"))).alias("null"),
         )
-        parts.append(counts.select(F.inline(rows)))
-    for table, cols in PRIMARY_KEYS:
-        per_key = tables[table].filter(~_any_null(cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(per_key.agg(*_row(table, cols, "chave_repetida", F.sum(F.when(F.col("n") > 1, F.col("n"))))))
+        parts += [
+            counts.select(*_row(table, cols, "chave_repetida", F.col("repeated"))),
+            counts.select(*_row(table, cols, "chave_nula", F.col("null"))),
+        ]
+    combinations = {}
+    for table in dict.fromkeys(reference[0] for reference in FOREIGN_KEYS):
+        columns = dict.fromkeys(c for name, cols, _, _ in FOREIGN_KEYS if name == table for c in cols)
+        per_combination = tables[table].groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+        combinations[table] = write_once(per_combination, f"references-{table}")
     for table, cols, target, target_cols in FOREIGN_KEYS:
-        per_value = tables[table].filter(~_any_null(cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+        rows = combinations[table]
+        parts.append(rows.agg(*_row(table, cols, "referencia_nula", F.sum(F.when(_any_null(cols), F.col("n"))))))
         known = tables[target].select(*[F.col(t).alias(c) for c, t in zip(cols, target_cols)]).distinct()
-        orphans = per_value.join(known, cols, "left_anti")
+        orphans = rows.filter(~_any_null(cols)).join(known, cols, "left_anti")
         parts.append(orphans.agg(*_row(table, cols, "referencia_orfa", F.sum("n"))))
     out = parts[0]
     for p in parts[1:]:

@@ -1,7 +1,7 @@
 """Merging re-sent and corrected readings into a current readings table.
 
 For each reading id the current version is the delivered row with the latest recebido_em;
-ties go to the larger arquivo_origem, then the larger geracao_mwh and disponibilidade
+ties go to the larger arquivo_origem, then to the larger measures and references as delivered
 (null lowest). The versions table keeps the current version of every id, valid or not, so
 that re-applying an older delivery can never bring back a superseded row; the current
 readings view shows the valid ones in silver shape.
@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.quality import valid_reading
-from gridlake.operators.silver import SILVER_READING_COLUMNS, with_time_parts
-from gridlake.session import scratch_path
+from gridlake.operators.silver import SILVER_READING_COLUMNS, SILVER_READINGS_SQL, with_time_parts
+from gridlake.schemas import SILVER_READINGS
+from gridlake.session import scratch_path, write_once
 from gridlake.sources.catalog import DEFAULT_SCHEMA, declare_partitioned_table, ensure_schema, qualified
 
 VERSIONS_TABLE = "leituras_versao_corrente"
@@ -28,14 +29,27 @@ CURRENT_VIEW = "silver_geracao_corrente"
 BUCKET_WIDTH = 10_000_000
 
 # Order of preference between versions of one reading id (largest wins).
-_PREFERENCE = ["recebido_em", "arquivo_origem", "geracao_mwh", "disponibilidade"]
-_VERSION_COLUMNS = SILVER_READING_COLUMNS + ["valida"]
+_PREFERENCE = [
+    "recebido_em",
+    "arquivo_origem",
+    "geracao_mwh",
+    "disponibilidade",
+    "id_unidade",
+    "id_usina",
+    "data_hora_entregue",
+    "consumo_combustivel",
+    "temperatura_c",
+]
+_VERSION_COLUMNS = SILVER_READING_COLUMNS + ["data_hora_entregue", "valida"]
 
 
 def shape_versions(delivery: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
-    """Delivered rows in silver shape, flagged valid or not, with their id bucket."""
+    """Delivered rows in silver shape, flagged valid or not, with their id bucket.
+
+    The reading time stays as delivered too, since versions are compared by that text.
+    """
     return (
-        with_time_parts(delivery.withColumn("valida", valid_reading()))
+        with_time_parts(delivery.withColumns({"valida": valid_reading(), "data_hora_entregue": F.col("data_hora")}))
         .withColumn("faixa", F.floor(F.col("id_leitura") / F.lit(int(bucket_width))).cast("long"))
         .select(*_VERSION_COLUMNS, "faixa")
     )
@@ -50,6 +64,29 @@ def current_versions(versions: DataFrame) -> DataFrame:
     ).select(*_VERSION_COLUMNS, "faixa")
 
 
+def current_readings(fact: DataFrame) -> DataFrame:
+    """The current version of every reading in silver shape, where it is valid."""
+    return current_versions(shape_versions(fact)).filter("valida").select(*SILVER_READING_COLUMNS)
+
+
+def replace_month(spark: SparkSession, fact: DataFrame, year: int, month: int, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """Replace one month of the published readings with the current version of its readings.
+
+    Only that month's stored data changes, and a second run changes nothing. Returns the whole table.
+    """
+    table = qualified(schema, SILVER_READINGS)
+    in_month = (F.col("ano") == int(year)) & (F.col("mes") == int(month))
+    stored = [c for c in SILVER_READING_COLUMNS if c not in ("ano", "mes")]
+    month_rows = write_once(current_readings(fact).where(in_month).select(*stored), "month")
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {table} PARTITION (ano = {int(year)}, mes = {int(month)}) "
+        f"({', '.join(stored)}) SELECT {', '.join(stored)} FROM {{rows}}",
+        rows=month_rows,
+    )
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select(*SILVER_READING_COLUMNS)
+
+
 def merge_delivery(
     spark: SparkSession,
     delivery: DataFrame,
@@ -82,3 +119,23 @@ def merge_delivery(
         f"CREATE OR REPLACE VIEW {qualified(schema, CURRENT_VIEW)} AS SELECT {columns} FROM {target} WHERE valida"
     )
     return spark.table(qualified(schema, CURRENT_VIEW))
+
+
+# Reference SQL (DuckDB dialect): the delivered row that is each reading's current version, and these
+# rows by the silver rules.
+CURRENT_VERSIONS_SQL = """
+SELECT * FROM fato_geracao
+QUALIFY row_number() OVER (PARTITION BY id_leitura ORDER BY
+  recebido_em DESC NULLS LAST, arquivo_origem DESC NULLS LAST, geracao_mwh DESC NULLS LAST,
+  disponibilidade DESC NULLS LAST, id_unidade DESC NULLS LAST, id_usina DESC NULLS LAST, data_hora DESC NULLS LAST,
+  consumo_combustivel DESC NULLS LAST, temperatura_c DESC NULLS LAST) = 1
+"""
+CURRENT_READINGS_SQL = f"""
+WITH atuais AS ({CURRENT_VERSIONS_SQL})
+SELECT * FROM ({SILVER_READINGS_SQL.replace("fato_geracao", "atuais")}) s
+"""
+
+
+def over_current_readings(sql: str) -> str:
+    """A query that names the current readings `atuais`, with their definition put before it."""
+    return f"WITH atuais AS ({CURRENT_READINGS_SQL})\nSELECT * FROM ({sql}) q"

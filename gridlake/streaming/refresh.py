@@ -3,8 +3,8 @@
 The stream keeps running sums and counts per key (plant, plant and shift, or unit) in the
 state store of its checkpoint; sums are exact decimals, so any batching gives the same
 totals. After each micro-batch the complete per-key state, one row per key, is turned into
-the published table with the same functions the batch build uses, and the table is
-overwritten. Re-running a batch after a failure rewrites the same table, so the output is
+the published table with the same functions the batch build uses. The table switches to it, and only
+the latest versions stay stored. Re-running a batch after a failure rewrites the same table, so the output is
 exactly-once. No watermark: late readings count whatever their hour.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridlake import schemas
 from gridlake.operators import dashboard, gold, silver
 from gridlake.plans.medallion import publish
-from gridlake.sources.catalog import DEFAULT_SCHEMA, ensure_schema
+from gridlake.sources.catalog import DEFAULT_SCHEMA, ensure_schema, remove_replaced_versions
 from gridlake.streaming.sources import landing_stream
 
 KPI_TABLE = "painel_indicadores"
@@ -42,6 +42,7 @@ def start_state_refresh(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         publish(build(batch), table, schema)
+        remove_replaced_versions(spark, table, schema)
 
     writer = (
         state(readings)

@@ -8,7 +8,18 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from gridlake.sources.catalog import drop_schema, normalize_identifier, publish_table
+from gridlake.session import folder_exists
+from gridlake.sources.catalog import (
+    drop_schema,
+    ensure_schema,
+    normalize_identifier,
+    publish_table,
+    read_table,
+    remove_replaced_versions,
+    switch_table,
+    write_version,
+)
+from gridlake.sources.catalog import schema_name as catalog_schema_name
 from tests.streaming_support import schema_name
 
 
@@ -52,3 +63,54 @@ def test_dropped_schema_starts_empty(spark):
     drop_schema(spark, schema)
     assert not os.path.exists(folder)
     assert spark.table(f"{other}.t").count() == 5
+
+
+def test_only_recent_versions_stay_stored(spark):
+    schema = schema_name()
+    versions = []
+    for n in range(10):
+        version = write_version(spark.range(n + 1), "t", schema)
+        if versions:
+            assert versions[-1].rows.count() == n  # the live version can be read while the next is written
+        switch_table(spark, version)
+        remove_replaced_versions(spark, "t", schema, 3)
+        versions.append(version)
+    assert [folder_exists(spark, v.folder) for v in versions] == [False] * 7 + [True] * 3
+    assert spark.table(f"{schema}.t").count() == 10 and versions[-2].rows.count() == 9
+    with pytest.raises(ValueError):
+        remove_replaced_versions(spark, "t", schema, 1)
+
+
+def test_the_live_version_stays_however_old(spark):
+    schema = schema_name()
+    old = write_version(spark.range(1), "t", schema)
+    switch_table(spark, old)
+    for n in range(4):
+        switch_table(spark, write_version(spark.range(5), "t", schema))
+    switch_table(spark, old)
+    remove_replaced_versions(spark, "t", schema, 2)
+    assert spark.table(f"{schema}.t").count() == 1
+
+
+def test_tables_in_a_named_catalog(spark):
+    schema = schema_name()
+    target = ensure_schema(spark, catalog_schema_name(f" {schema.upper()} ", "spark_catalog"))
+    assert target == f"spark_catalog.{schema}"
+    publish_table(spark.range(3), "t", target, comment="Tabela.", column_comments={"id": "Número."})
+    assert spark.table(f"spark_catalog.{schema}.t").count() == 3 == read_table(spark, "t", target).count()
+    assert spark.catalog.getTable(f"{target}.t").description == "Tabela."
+    drop_schema(spark, target)
+    assert not spark.catalog.databaseExists(schema)
+
+
+def test_a_month_is_read_without_the_others(spark):
+    """Partitions follow the table when it switches to another folder."""
+    schema = schema_name()
+    months = spark.range(12).select("id", (F.col("id") % 3).cast("int").alias("mes"))
+    for rows in (months, months.where("id > 5")):
+        publish_table(rows, "t", schema, partition_by=["mes"])
+    one = spark.table(f"{schema}.t").where("mes = 1")
+    assert sorted(r.id for r in one.collect()) == [7, 10]
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "(mes#" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
+    assert spark.table(f"{schema}.t").count() == 6

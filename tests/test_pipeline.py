@@ -101,3 +101,17 @@ def test_preview_takes_the_first_readings(spark):
     got = jobs.preview_readings(spark, data_dir(SOURCE), 10).collect()
     smallest = sorted(r.id_leitura for r in fact.select("id_leitura").collect())[:10]
     assert [r.id_leitura for r in got] == smallest
+
+
+def test_failed_refresh_leaves_all_old_tables(spark):
+    """The last table fails to build after the others are written."""
+    schema = schema_name()
+    b = bronze(spark)
+    medallion.refresh_medallion_tables(spark, b, schema, 2025)
+    before = {t: sorted(map(str, spark.table(f"{schema}.{t}").collect())) for t in schemas.DERIVED_TABLES}
+    more = b.fact.unionByName(b.fact.where("id_leitura = 4"))
+    with mock.patch.object(medallion.gold, "gold_by_submarket_from_totals", side_effect=RuntimeError("stopped")):
+        with pytest.raises(RuntimeError, match="stopped"):
+            medallion.refresh_medallion_tables(spark, replace(b, fact=more), schema, 2025)
+    after = {t: sorted(map(str, spark.table(f"{schema}.{t}").collect())) for t in schemas.DERIVED_TABLES}
+    assert after == before
