@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from gridlake.operators import gold, silver
 from gridlake.plans import medallion
 from gridlake.sources.bronze import load_bronze
 from tests.conftest import data_dir
+from tests.fixtures import bronze
 from tests.streaming_support import schema_name
 
 SOURCE = "odd"
