@@ -16,9 +16,12 @@ from gridlake.llm import (
     mixing,
     ngram_join,
     pieces,
+    resampling,
     secrets,
+    text_rules,
     text_scoring,
     token_files,
+    vector_codes,
     vector_search,
 )
 from gridlake.session import scratch_path, write_once
@@ -98,3 +101,18 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text without runs of lines that occur earlier."""
     return line_dedup.drop_repeated_lines(_read(spark, sf_dir, "documents")).select("doc_id", "text", "n_deleted")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts of each document's words, symbols and repetitions, and whether it is good enough to keep."""
+    return text_rules.judge(_read(spark, sf_dir, "documents"))
+
+
+def vector_code_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A short code for every vector, with the error it makes."""
+    return vector_codes.compress(_read(spark, sf_dir, "embeddings"))
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Draw five percent of the documents, those like the benchmark texts with a higher chance."""
+    return resampling.resample(_read(spark, sf_dir, "documents"), _read(spark, sf_dir, "benchmark"))
