@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from gridlake.functions.quality import valid_reading
 from gridlake.operators.silver import SILVER_READING_COLUMNS, SILVER_READINGS_SQL, with_time_parts
 from gridlake.schemas import SILVER_READINGS
-from gridlake.session import scratch_path, write_once
+from gridlake.session import stored_for_now, write_once
 from gridlake.sources.catalog import DEFAULT_SCHEMA, declare_partitioned_table, ensure_schema, qualified
+from gridlake.sources.merge import overwrite_partitions
 
 VERSIONS_TABLE = "leituras_versao_corrente"
 CURRENT_VIEW = "silver_geracao_corrente"
 BUCKET_WIDTH = 10_000_000
+FILES_PER_BUCKET = 16
 
 # Order of preference between versions of one reading id (largest wins).
 _PREFERENCE = [
@@ -105,15 +107,10 @@ def merge_delivery(
     existing = spark.table(target).filter(F.col("faixa").isin(touched)).select(*_VERSION_COLUMNS, "faixa")
     merged = current_versions(existing.unionByName(incoming))
     # Stage the rewritten buckets first: a table cannot be overwritten while it is read.
-    staging = scratch_path(spark, "merge-staging")
-    merged.write.partitionBy("faixa").parquet(staging)
-    staged = spark.read.parquet(staging).select(*_VERSION_COLUMNS, "faixa")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").insertInto(target)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    with stored_for_now(merged, "merge-staging") as staged:
+        # Without this, every task would write a file into every bucket.
+        slices = F.floor(F.col("id_leitura") * F.lit(FILES_PER_BUCKET) / F.lit(int(bucket_width)))
+        overwrite_partitions(staged.repartition("faixa", slices), target)
     columns = ", ".join(f"`{c}`" for c in SILVER_READING_COLUMNS)
     spark.sql(
         f"CREATE OR REPLACE VIEW {qualified(schema, CURRENT_VIEW)} AS SELECT {columns} FROM {target} WHERE valida"

@@ -13,12 +13,20 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlake import schemas
 from gridlake.operators import dashboard, gold, silver
-from gridlake.plans.medallion import publish
-from gridlake.sources.catalog import DEFAULT_SCHEMA, ensure_schema, remove_replaced_versions
+from gridlake.plans.medallion import TABLE_COMMENTS, publish
+from gridlake.sources.catalog import (
+    DEFAULT_SCHEMA,
+    ensure_schema,
+    publish_table,
+    qualified,
+    remove_replaced_versions,
+)
+from gridlake.sources.merge import BUCKET, replace_rows
 from gridlake.streaming.sources import landing_stream
 
 KPI_TABLE = "painel_indicadores"
@@ -134,6 +142,9 @@ def start_shift_totals_refresh(
     )
 
 
+UNITS_PER_BUCKET = 10_000
+
+
 def start_unit_performance_refresh(
     spark: SparkSession,
     landing_dir: str,
@@ -141,16 +152,40 @@ def start_unit_performance_refresh(
     units: DataFrame,
     manufacturers: DataFrame,
     schema: str = DEFAULT_SCHEMA,
-    **kw,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    units_per_bucket: int = UNITS_PER_BUCKET,
 ) -> StreamingQuery:
-    """silver_desempenho_unidades; capacity factor and gap recomputed from running sums."""
-    return start_state_refresh(
-        spark,
-        landing_dir,
-        checkpoint,
-        silver.unit_reading_sums,
-        lambda sums: silver.unit_performance_from_totals(silver.unit_totals_from_sums(sums), units, manufacturers),
-        schemas.SILVER_UNIT_PERFORMANCE,
-        schema,
-        **kw,
+    """silver_desempenho_unidades; capacity factor and gap recomputed from running sums.
+
+    Only units with new readings are computed again, and only the buckets of unit ids (column faixa) that
+    hold such units are written again. The first batch replaces the table.
+    """
+    schema = ensure_schema(spark, schema)
+    readings = silver.silver_readings(landing_stream(spark, landing_dir, max_files_per_trigger))
+    bucket = F.coalesce(F.floor(F.col("id_unidade") / F.lit(int(units_per_bucket))), F.lit(-1)).cast("long")
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        totals = silver.unit_totals_from_sums(batch)
+        changed = silver.unit_performance_from_totals(totals, units, manufacturers)
+        if batch_id == 0:
+            publish_table(
+                changed.withColumn(BUCKET, bucket),
+                schemas.SILVER_UNIT_PERFORMANCE,
+                schema,
+                comment=TABLE_COMMENTS[schemas.SILVER_UNIT_PERFORMANCE],
+                partition_by=[BUCKET],
+            )
+        else:
+            replace_rows(changed, schemas.SILVER_UNIT_PERFORMANCE, schema, ["id_unidade", "id_usina"], bucket)
+        # The batch has a session of its own; the caller's must not go on with the files it knows.
+        spark.catalog.refreshTable(qualified(schema, schemas.SILVER_UNIT_PERFORMANCE))
+
+    writer = (
+        silver.unit_reading_sums(readings)
+        .writeStream.outputMode("update")
+        .foreachBatch(refresh)
+        .option("checkpointLocation", checkpoint)
     )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
