@@ -4,6 +4,7 @@ N-grams have one global order in which common ones come last, so two similar set
 their first n-grams. Sets that share such an n-gram are compared by walking a prefix tree: sets in
 lexicographic order are that tree depth first, neighbours share the overlap counted for their
 common beginning, and a subtree is left once what remains is too short for the similarity asked.
+Pairs that short signatures of their sets rule out are never compared.
 
 A large group of similar documents isn't compared pair by pair. Its members are first compared with
 a few leaders; after that only members of different components still need comparing.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gridlake.llm.components import components
 from gridlake.llm.shingles import mix, shingle_sets
-from gridlake.session import write_once
+from gridlake.session import stored_for_now, write_once
 
 SLOTS = 1 << 20
 LEADER_ROUNDS = 4
@@ -68,8 +69,30 @@ def _set_key(ordered: np.ndarray) -> int:
         return int(mix(np.array([(mix(ordered ^ places)).sum(dtype=np.uint64)]))[0].astype(np.int64))
 
 
+def _signature(ordered: np.ndarray) -> bytes:
+    """One bit for each of some hash values, two to four per n-gram; the bits of values that occur are set."""
+    bits = np.zeros(max(2 << max(len(ordered) - 1, 0).bit_length(), 64), bool)
+    bits[(ordered & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def may_be_similar(one: bytes, n: int, other: bytes, m: int, percent: int) -> bool:
+    """Whether the signatures of two sets of n and m n-grams leave room for the similarity asked.
+
+    Each bit that only one of them has stands for an n-gram that the other set lacks. The signature of
+    a larger set is folded to the length of the other.
+    """
+    a, b = np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)
+    while len(a) > len(b):
+        a = a[: len(a) // 2] | a[len(a) // 2 :]
+    while len(b) > len(a):
+        b = b[: len(b) // 2] | b[len(b) // 2 :]
+    both = min(n - int(np.bitwise_count(a & ~b).sum()), m - int(np.bitwise_count(b & ~a).sum()))
+    return 100 * both >= percent * (n + m - both)
+
+
 def _first_grams(documents: DataFrame, levels: np.ndarray, words: int, percent: int) -> DataFrame:
-    """doc_id, set_key, n and the first n-grams: similar sets have one of these in common."""
+    """doc_id, set_key, n, signature and the first n-grams: similar sets have one of these in common."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,12 +106,14 @@ def _first_grams(documents: DataFrame, levels: np.ndarray, words: int, percent:
                         rows.column(0),
                         pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
                         pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array(map(_signature, sets), pa.binary()),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(first))),
                     ],
-                    names=["doc_id", "set_key", "n", "first"],
+                    names=["doc_id", "set_key", "n", "signature", "first"],
                 )
 
-    return documents.select("doc_id", "text").mapInArrow(read, "doc_id long, set_key long, n long, first array<long>")
+    schema = "doc_id long, set_key long, n long, signature binary, first array<long>"
+    return documents.select("doc_id", "text").mapInArrow(read, schema)
 
 
 def _sets(documents: DataFrame, levels: np.ndarray, words: int) -> DataFrame:
@@ -97,11 +122,12 @@ def _sets(documents: DataFrame, levels: np.ndarray, words: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), _ROWS):
-                rows = batch.slice(at, _ROWS)
-                sets = [_ordered(g, levels).astype(">u8").tobytes() for g in shingle_sets(rows.column(1), words)]
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sets, pa.binary())], names=["set_key", "grams"])
+                sets = [_ordered(g, levels) for g in shingle_sets(batch.slice(at, _ROWS).column(0), words)]
+                keys = pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64())
+                grams = pa.array([s.astype(">u8").tobytes() for s in sets], pa.binary())
+                yield pa.RecordBatch.from_arrays([keys, grams], names=["set_key", "grams"])
 
-    return documents.select("set_key", "text").mapInArrow(read, "set_key long, grams binary")
+    return documents.select("text").mapInArrow(read, "set_key long, grams binary")
 
 
 class TreeWalk:
@@ -136,10 +162,21 @@ class TreeWalk:
         return 100 * both >= percent * (len(query) + len(other) - both)
 
 
-def _similar_pairs(pairs: DataFrame, documents: DataFrame, levels: np.ndarray, words: int, percent: int) -> DataFrame:
+def _possible_pairs(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set keys whose signatures allow the similarity asked."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(i).to_pylist() for i in range(2, 6)), strict=True)
+            yield batch.select(["a", "b"]).filter(pa.array([may_be_similar(*row, percent) for row in rows], pa.bool_()))
+
+    side = lambda key: distinct.select(F.col("set_key").alias(key), F.col("signature").alias(f"{key}_bits"), F.col("n").alias(f"{key}_n"))
+    joined = pairs.join(side("a"), "a").join(side("b"), "b")
+    return joined.select("a", "b", "a_bits", "a_n", "b_bits", "b_n").mapInArrow(check, "a long, b long")
+
+
+def _similar_pairs(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of set keys whose sets are similar."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    sets = write_once(_sets(documents.join(wanted, "set_key"), levels, words), "ngram-sets")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, tree = None, None
@@ -169,25 +206,30 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 75) -> Dat
     """
     levels = gram_levels(documents, words)
     read = write_once(_first_grams(documents, levels, words, percent), "first-ngrams")
-    one_each = read.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"))
-    texts = (
-        documents.select("doc_id", "text")
-        .join(write_once(one_each, "distinct-sets"), "doc_id")
-        .dropDuplicates(["set_key"])
+    one_each = read.where("set_key is not null").groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), F.first("signature").alias("signature")
     )
-    entries = read.select(F.explode("first").alias("gram"), "set_key", "n")
+    distinct = write_once(one_each, "distinct-sets")
+    entries = read.select(F.explode("first").alias("gram"), "set_key")
     shared = entries.groupBy("gram").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high")
-    entries = write_once(entries.join(shared.select("gram"), "gram").distinct(), "shared-ngrams")
+    entries = entries.join(shared.select("gram"), "gram").distinct().join(distinct.select("set_key", "n"), "set_key")
+    entries = write_once(entries, "shared-ngrams")
 
     links: DataFrame | None = None
     for turn in range(LEADER_ROUNDS + 1):
         placed = _with_component(entries, links)
         last = turn == LEADER_ROUNDS
-        pairs = write_once(_open_pairs(placed, percent) if last else _leader_pairs(placed, percent, turn), "ngram-pairs")
-        if pairs.isEmpty() and not last:
+        found = _open_pairs(placed, percent) if last else _leader_pairs(placed, percent, turn)
+        pairs = write_once(_possible_pairs(found, distinct, percent), "ngram-pairs")
+        if pairs.isEmpty() and not (last and links is None):
             continue
-        found = write_once(_similar_pairs(pairs, texts, levels, words, percent), "ngram-links")
-        links = found if links is None else links.unionByName(found)
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+        texts = documents.join(distinct.join(wanted, "set_key").select("doc_id").distinct(), "doc_id", "left_semi")
+        # A doc_id on several rows brings sets that nobody asked for, and maybe one set twice.
+        sets = _sets(texts, levels, words).join(wanted, "set_key", "left_semi").dropDuplicates(["set_key"])
+        with stored_for_now(sets, "ngram-sets") as stored:
+            similar = write_once(_similar_pairs(stored, pairs, percent), "ngram-links")
+        links = similar if links is None else links.unionByName(similar)
     classes = write_once(components(links), "ngram-components")
     named = read.select("doc_id", "n", "set_key").join(classes.withColumnRenamed("node", "set_key"), "set_key", "left")
     named = named.withColumn("class", F.coalesce("component", "set_key")).drop("component", "set_key")

@@ -1,7 +1,9 @@
 import random
 import re
 
-from gridlake.llm.ngram_join import link_similar
+import numpy as np
+
+from gridlake.llm.ngram_join import _signature, link_similar, may_be_similar
 
 
 def _brute_force(rows):
@@ -43,3 +45,32 @@ def test_components_equal_brute_force(spark):
 
 def test_empty_table(spark):
     assert link_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_that_repeat_a_doc_id_keep_their_links(spark):
+    """Document 5 has two texts, and the second is what document 9 is alike to."""
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(5, text("a")), (5, text("b")), (9, text("b") + " more"), (7, text("a") + " more"), (8, text("c"))]
+    found = link_similar(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "component_id")
+    assert {tuple(r) for r in found.collect()} == {(5, 5), (9, 5), (7, 5), (8, 8)}
+
+
+def test_one_ngram_in_very_many_short_texts(spark):
+    """The texts share five words and nothing else, but for some near copies among them."""
+    rows = [(i, f"read more on this page x{i} y{i} z{i}") for i in range(4000)]
+    rows += [(10_000 + i, f"{rows[i][1]} w") for i in range(0, 4000, 40)]
+    found = link_similar(spark.createDataFrame(rows, "doc_id long, text string"))
+    linked = {r.doc_id: r.component_id for r in found.where("component_id != doc_id").collect()}
+    assert linked == {10_000 + i: i for i in range(0, 4000, 40)}
+
+
+def test_signatures_never_rule_out_similar_sets():
+    rng = np.random.default_rng(0)
+    for n in (1, 2, 7, 60, 65, 900):
+        for changed in range(0, n, max(n // 12, 1)):
+            whole = rng.integers(0, 2**60, n + changed, dtype=np.uint64)
+            one, other = np.sort(whole[:n]), np.sort(whole[changed:])
+            both, either = n - changed, n + changed
+            possible = may_be_similar(_signature(one), n, _signature(other), n, 75)
+            assert possible or 100 * both < 75 * either
+            assert not possible or n < 60 or 100 * both >= 40 * either
