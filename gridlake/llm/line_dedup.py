@@ -21,8 +21,12 @@ def _upto(first: int | Column, last: Column) -> Column:
 
 
 def _runs(size: int, words: int = 0) -> Column:
-    """Each run of so many lines with enough words: the hashes of its lines, and the place of the first."""
-    places = _upto(1, F.size("hashes") - size + 1)
+    """Each run of so many lines with enough words: the hashes of its lines, and the place of the first.
+
+    A run needs a letter or digit somewhere. Closing brackets and gaps between paragraphs are alike in
+    unrelated texts, so on their own they are no repeated passage.
+    """
+    places = F.filter(_upto(1, F.size("hashes") - size + 1), lambda at: F.exists(F.slice("says", at, size), lambda x: x))
     if words:
         count = lambda at: sum((F.get("words", at + i) for i in range(size - 1)), F.get("words", at - 1))
         places = F.filter(places, lambda at: count(at) >= words)
@@ -41,7 +45,9 @@ def repeated_lines(documents: DataFrame, run: int = 3, words: int = 50) -> DataF
     hashes = F.transform(lines, lambda line: F.xxhash64(F.trim(line)))
     counts = F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"\S+")))
     name = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
-    hashed = write_once(documents.select(name, hashes.alias("hashes"), counts.alias("words")), "line-hashes")
+    says = F.transform(lines, lambda line: line.rlike(r"[\p{L}\p{N}]"))
+    columns = [hashes.alias("hashes"), counts.alias("words"), says.alias("says")]
+    hashed = write_once(documents.select(name, *columns), "line-hashes")
     every = F.concat(_runs(run), *[_runs(size, words) for size in range(1, run)])
     runs = hashed.select("doc", F.explode(every).alias("found")).select("doc", "found.*").withColumn("hash", F.xxhash64("run"))
     again = write_once(runs.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated-hashes")
@@ -55,7 +61,7 @@ def repeated_lines(documents: DataFrame, run: int = 3, words: int = 50) -> DataF
 def drop_repeated_lines(documents: DataFrame, run: int = 3, words: int = 50) -> DataFrame:
     """The documents with repeated runs of lines deleted from text, and n_deleted added.
 
-    A run has at least `run` lines or at least `words` words.
+    A run has at least `run` lines or at least `words` words, and a letter or digit in one of them.
     Lines are equal if they differ only in spaces at their ends. A null text stays null; a text that
     is all repeated becomes empty. Rows that repeat both doc_id and text are treated as one, so
     each of them keeps the same lines. A column n_deleted of the documents is replaced.

@@ -61,3 +61,17 @@ def test_long_passage_on_few_lines(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = [r.text for r in drop_repeated_lines(table).orderBy("doc_id").collect()]
     assert found == [one, short, halves, "x", f"{short}\ny", "z", short, ""]
+
+
+def test_brackets_and_gaps_stay_in_unrelated_texts(spark):
+    code = lambda name: f"def {name} {{\n  if {name}1 {{\n    run {name}2\n  }}\n }}\n}}"
+    prose = lambda name: f"First {name}.\n\n\n\nSecond {name}.\n---\n---\n---\nThird {name}."
+    texts = [code("a"), code("b"), prose("c"), prose("d")]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in drop_repeated_lines(table).orderBy("doc_id").collect()] == texts
+
+
+def test_gaps_inside_a_repeated_passage_go_with_it(spark):
+    passage = "One line here.\n\n\n\nAnother line there."
+    table = spark.createDataFrame([(1, passage), (2, f"{passage}\nNew.")], "doc_id long, text string")
+    assert [r.text for r in drop_repeated_lines(table).orderBy("doc_id").collect()] == [passage, "New."]
