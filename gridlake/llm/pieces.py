@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 150_000
 LONGEST_KNOWN = 64
 _BYTE_PENALTY = 10.0
 
@@ -56,7 +56,7 @@ class PieceCodec:
         # Where no piece goes on after a space that follows another character, words are independent.
         joins = any(b" " in s.lstrip(b" ") for s in self._surface.values())
         self._parts = re.compile(r"(?s).+" if joins else r" +[^ ]*|[^ ]+")
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}
 
     def _best_path(self, text: str) -> list[int]:
         n = len(text)
@@ -89,17 +89,25 @@ class PieceCodec:
 
     def encode(self, text: str) -> list[int]:
         """The ids with the best total score. An empty text has none."""
+        return np.frombuffer(self.encode_packed(text), np.int32).tolist()
+
+    def encode_packed(self, text: str) -> bytes:
+        """The ids as 32-bit integers in a row.
+
+        Words seen before are looked up. They are kept packed and their number is bounded, since every
+        Python worker of a machine keeps its own.
+        """
         known, ids = self._known, []
         for part in self._parts.findall(" " + text if text else ""):
             found = known.get(part)
             if found is None:
-                found = self._best_path(part)
+                found = np.array(self._best_path(part), np.int32).tobytes()
                 if len(part) <= LONGEST_KNOWN:
                     if len(known) >= KNOWN_WORDS:
                         known.clear()
                     known[part] = found
-            ids += found
-        return ids
+            ids.append(found)
+        return b"".join(ids)
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids, without the space that encode puts in front."""
@@ -122,8 +130,10 @@ def encode_texts(documents: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 rows = batch.slice(at, 256)
-                ids = [codec(model).encode(t or "") for t in rows.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
+                packed = [codec(model).encode_packed(t or "") for t in rows.column(1).to_pylist()]
+                ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)])
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(packed), np.int32))
+                yield pa.RecordBatch.from_arrays([rows.column(0), ids], names=["doc_id", "ids"])
 
     return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
