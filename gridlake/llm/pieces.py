@@ -57,6 +57,7 @@ class PieceCodec:
         joins = any(b" " in s.lstrip(b" ") for s in self._surface.values())
         self._parts = re.compile(r"(?s).+" if joins else r" +[^ ]*|[^ ]+")
         self._known: dict[str, bytes] = {}
+        self._known_before: dict[str, bytes] = {}
 
     def _best_path(self, text: str) -> list[int]:
         n = len(text)
@@ -95,16 +96,17 @@ class PieceCodec:
         """The ids as 32-bit integers in a row.
 
         Words seen before are looked up. They are kept packed and their number is bounded, since every
-        Python worker of a machine keeps its own.
+        Python worker of a machine keeps its own. Once there are too many, those not used lately go.
         """
         known, ids = self._known, []
         for part in self._parts.findall(" " + text if text else ""):
             found = known.get(part)
             if found is None:
-                found = np.array(self._best_path(part), np.int32).tobytes()
+                found = self._known_before.get(part) or np.array(self._best_path(part), np.int32).tobytes()
                 if len(part) <= LONGEST_KNOWN:
                     if len(known) >= KNOWN_WORDS:
-                        known.clear()
+                        self._known_before, self._known = known, {}
+                        known = self._known
                     known[part] = found
             ids.append(found)
         return b"".join(ids)
