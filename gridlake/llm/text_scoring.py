@@ -1,15 +1,19 @@
-"""Score texts with a language model of word contexts.
+"""Score texts with a hashed maximum-entropy language model.
 
-A word's probability depends on the word before it, on the one before the last, and on both
-together. Each of these contexts keeps counts of all words that follow it, and leaves a share for
-words it has not seen, the larger the more different words follow it (Witten-Bell smoothing). That
-share is dealt out by the shorter contexts, and in the end by the counts of single words. The counts
-are partitioned tables joined by context and word, so the model grows with what it learns from.
+Words are dealt into classes by their hashes, in a tree: each class has two smaller ones, down to
+about one word each. At every step a softmax chooses between the two, given the word before, the two
+words before, and the word before the last. Each of these contexts, together with the step, is hashed
+to a slot that holds a weight. With all weights at 0 the model gives the word counts.
+
+Tokens are dealt into shards by the word before them, so all tokens that share a context meet in one
+shard. Each shard has its own slots and learns them by gradient steps in its own task. The number of
+shards follows the number of tokens, so the model grows with what it learns from.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +24,12 @@ from gridlake.llm.shingles import mix, words_of_texts
 from gridlake.session import write_once
 
 LOOKUP_WORDS = 1_000_000
+SHARD_TOKENS = 1_000_000
+CLASS_BITS = 20
+CONTEXT_BITS = 22
 END = np.uint64(0x6A09E667F3BCC908)
+_CONTEXT = np.uint64((1 << CONTEXT_BITS) - 1)
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -29,63 +38,153 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.insert(hashes, cuts[1:], END), cuts + np.arange(len(cuts))
 
 
-def _contexts(tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token the one before, the one before that, and a key of all three.
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for tokens, _ in _tokens(batch.column(0)):
+            words, counts = np.unique(tokens, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.array(counts)], names=["word", "n"])
+
 
-    Before a text's first token stands its end.
-    """
+def _before(tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token the one before and the one before that. Before a text's first token stands its end."""
     one, two = np.roll(tokens, 1), np.roll(tokens, 2)
     first = starts[:-1]
     one[first] = END
     two[first] = END
-    second = first[np.diff(starts) > 1] + 1
-    two[second] = END
-    return one, two, mix(mix(mix(two) + one) + tokens)
+    two[first[np.diff(starts) > 1] + 1] = END
+    return one, two
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for tokens, _ in _tokens(batch.column(0)):
-            words, counts = np.unique(tokens, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.array(counts)], names=["word", "n"])
+@dataclass(frozen=True)
+class Shards:
+    """How tokens are dealt: parts holds the number of shards for each hash of the word before.
+
+    Very common words need several. Their tokens are then told apart by the word before the last, and
+    those of one pair of words still spread over a quarter of the shards, by document.
+    """
+
+    parts: np.ndarray
+
+    def of(self, one: np.ndarray, two: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        first = np.cumsum(self.parts) - self.parts
+        at = one % np.uint64(len(self.parts))
+        parts = self.parts[at].astype(np.uint64)
+        part = (mix(two) % parts + doc.view(np.uint64) % ((parts + np.uint64(3)) // np.uint64(4))) % parts
+        return first[at] + part.astype(np.int64)
+
 
+def _pack(tokens: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """A token's class and hashes of the two before it, in one number."""
+    top = np.uint64(64 - CLASS_BITS)
+    cut = np.uint64(64 - CONTEXT_BITS)
+    return tokens >> top << top | one >> cut << np.uint64(CONTEXT_BITS) | two >> cut
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct tokens with the two before them, and how often the rows to learn from hold them."""
+
+def _deal(batches: Iterator[pa.RecordBatch], shards: Shards) -> Iterator[pa.RecordBatch]:
+    """One row per shard and few texts: their tokens there, and how many belong to which document.
+
+    The number is negative for documents that the model must not learn from.
+    """
     for batch in batches:
-        learn, at = batch.column(1).to_numpy(zero_copy_only=False), 0
+        docs, learn = (batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2))
+        at = 0
         for tokens, starts in _tokens(batch.column(0)):
-            one, two, keys = _contexts(tokens, starts)
-            seen = np.repeat(learn[at : at + len(starts) - 1], np.diff(starts))
+            one, two = _before(tokens, starts)
+            row = np.repeat(np.arange(at, at + len(starts) - 1), np.diff(starts))
             at += len(starts) - 1
-            _, first, which = np.unique(keys, return_index=True, return_inverse=True)
-            n = np.bincount(which, weights=seen, minlength=len(first)).astype(np.int64)
-            columns = [pa.array(x[first].view(np.int64)) for x in (keys, two, one, tokens)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(n)], names=["key", "two", "one", "word", "n"])
-
-
-def _smoothed(grams: DataFrame, context: list[str], below: Column, name: str) -> DataFrame:
-    """Add the probability of each word after a context; `below` is the one without that context."""
-    pairs = grams.groupBy(*context, "word").agg(F.sum("n").alias("n_pair"))
-    # Unseen pairs count neither as words that follow nor as occurrences.
-    totals = pairs.where("n_pair > 0").groupBy(*context).agg(F.sum("n_pair").alias("n_all"), F.count(F.lit(1)).alias("n_words"))
-    joined = grams.join(pairs, [*context, "word"]).join(totals, context, "left")
-    mixed = (F.col("n_pair") + F.col("n_words") * below) / (F.col("n_all") + F.col("n_words"))
-    return joined.withColumn(name, F.coalesce(mixed, below)).drop("n_pair", "n_all", "n_words")
-
-
-def _log_probabilities(documents: DataFrame, learn_from: Column, counts: DataFrame, size: int) -> DataFrame:
-    """key and log: the log10 probability of every distinct token and the two before it."""
-    found = documents.select("text", F.coalesce(learn_from, F.lit(False)).alias("learn"))
-    found = found.mapInArrow(_count_contexts, "key long, two long, one long, word long, n long")
-    grams = found.groupBy("key").agg(*[F.min(c).alias(c) for c in ("two", "one", "word")], F.sum("n").alias("n"))
-    grams = write_once(grams, "word-contexts")
-    single = (F.coalesce("times", F.lit(0)) + 1) / F.lit(float(size))
-    grams = grams.join(counts.withColumnRenamed("n", "times"), "word", "left").withColumn("single", single).drop("times")
-    grams = write_once(_smoothed(grams, ["one"], F.col("single"), "after_one"), "word-contexts")
-    grams = write_once(_smoothed(grams, ["two"], F.col("single"), "after_two"), "word-contexts")
-    shorter = (F.col("after_one") + F.col("after_two")) / 2
-    return write_once(_smoothed(grams, ["two", "one"], shorter, "after_both").select("key", F.log10("after_both").alias("log")), "word-weights")
+            shard = shards.of(one, two, docs[row])
+            order = np.argsort(shard, kind="stable")
+            shard, row = shard[order], row[order]
+            new_shard = np.diff(shard, prepend=-1) != 0
+            runs = np.flatnonzero(new_shard | (np.diff(row, prepend=-1) != 0))
+            sizes = np.diff(runs, append=len(row)) * np.where(learn[row[runs]], 1, -1)
+            rows = np.flatnonzero(new_shard)
+            cuts = pa.array(np.append(rows, len(row)), pa.int32())
+            run_cuts = pa.array(np.append(np.searchsorted(runs, rows), len(runs)), pa.int32())
+            packed = _pack(tokens, one, two)[order].view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(shard[rows]),
+                    pa.ListArray.from_arrays(cuts, packed),
+                    pa.ListArray.from_arrays(run_cuts, docs[row[runs]]),
+                    pa.ListArray.from_arrays(run_cuts, sizes),
+                ],
+                names=["shard", "tokens", "docs", "sizes"],
+            )
+
+
+def log_ratios(tokens: np.ndarray, times: np.ndarray, masses: np.ndarray, sweeps: int = 2, decay: float = 0.5) -> np.ndarray:
+    """Learn from distinct packed tokens and their numbers of occurrences; score all of them.
+
+    Returns the natural logarithm of each token's probability over its probability by word counts.
+    masses: the counts of each of the smallest classes. Each gradient step is divided by the
+    curvature and pulls the weights towards 0 by `decay`.
+    """
+    classes = (tokens >> np.uint64(64 - CLASS_BITS)).astype(np.int64) >> (CLASS_BITS - (len(masses).bit_length() - 1))
+    both = tokens & np.uint64((1 << 2 * CONTEXT_BITS) - 1)
+    contexts = [mix(c) for c in (both >> np.uint64(CONTEXT_BITS), (both & _CONTEXT) + _SPREAD, ~both)]
+    bits = max(len(tokens).bit_length(), 8)
+    times, found = times.astype(np.float32), np.zeros(len(tokens))
+    for level in range(len(masses).bit_length() - 2, -1, -1):
+        child = classes >> level
+        right = (child & 1).astype(np.float32)
+        mass = np.log(masses.reshape(-1, 1 << level).sum(axis=1))
+        prior = (mass[1::2] - mass[::2]).astype(np.float32)[child >> 1]
+        step = mix((child >> 1).astype(np.uint64) + np.uint64(1 << 32 + level))
+        slots = [((c ^ step) * _SPREAD >> np.uint64(64 - bits)).astype(np.int64) for c in contexts]
+        weights = [np.zeros(1 << bits, np.float32) for _ in slots]
+        logit = prior.copy()
+        for _ in range(sweeps):
+            for slot, weight in zip(slots, weights, strict=True):
+                chance = 1 / (1 + np.exp(-logit))
+                gradient = np.bincount(slot, times * (right - chance), len(weight)) - decay * weight
+                curvature = np.bincount(slot, times * chance * (1 - chance), len(weight)) + decay
+                change = (gradient / curvature).astype(np.float32)
+                weight += change
+                logit += change[slot]
+        sign = 1 - 2 * right
+        found += np.logaddexp(0, sign * prior) - np.logaddexp(0, sign * logit)
+    return found
+
+
+def _learn_and_score(shard: pa.Table, masses: np.ndarray) -> pa.Table:
+    """For each document in a shard, its number of tokens there and the sum of their log10 ratios."""
+    tokens, docs, sizes = (pa.chunked_array([c.flatten() for c in shard[name].chunks]).to_numpy() for name in ("tokens", "docs", "sizes"))
+    distinct, which = np.unique(tokens.view(np.uint64), return_inverse=True)
+    times = np.bincount(which, np.repeat(sizes > 0, np.abs(sizes)), len(distinct))
+    ratios = log_ratios(distinct, times, masses)[which] / np.log(10)
+    begins = np.cumsum(np.abs(sizes)) - np.abs(sizes)
+    return pa.table({"doc": docs, "n": np.abs(sizes), "ratio": np.add.reduceat(ratios, begins)})
+
+
+def _class_masses(counts: DataFrame, vocabulary: int) -> np.ndarray:
+    """The counts of each smallest class, one added for each word, and one spread over all for unknown words.
+
+    There are about as many classes as words, but at most 2**CLASS_BITS.
+    """
+    bits = min(CLASS_BITS, max(vocabulary.bit_length(), 1))
+    found = counts.groupBy(F.shiftrightunsigned("word", 64 - bits).alias("class")).agg(F.sum(F.col("n") + 1).alias("n")).toArrow()
+    masses = np.full(1 << bits, 2.0**-bits)
+    masses[found["class"].to_numpy()] += found["n"].to_numpy()
+    return masses
+
+
+def _context_ratios(documents: DataFrame, learn_from: Column, counts: DataFrame, total: int, vocabulary: int) -> DataFrame:
+    """doc, n and ratio: the mean log10 ratio of n tokens to their probability by word counts."""
+    buckets = total // SHARD_TOKENS + 1
+    # The word's hash modulo the number of buckets, both taken as unsigned.
+    low = F.pmod(F.col("word").bitwiseAND(F.lit((1 << 63) - 1)), F.lit(buckets))
+    high = F.when(F.col("word") < 0, F.lit((1 << 63) % buckets)).otherwise(F.lit(0))
+    sizes = counts.groupBy(((low + high) % buckets).alias("bucket")).agg(F.sum("n").alias("n")).toArrow()
+    parts = np.ones(buckets, np.int64)
+    parts[sizes["bucket"].to_numpy()] += sizes["n"].to_numpy() // (2 * SHARD_TOKENS)
+    shards, masses = Shards(parts), _class_masses(counts, vocabulary)
+    texts = documents.select("text", F.xxhash64("doc_id", "text").alias("doc"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
+    dealt = texts.mapInArrow(lambda batches: _deal(batches, shards), "shard long, tokens array<long>, docs array<long>, sizes array<long>")
+    scored = dealt.repartition(int(parts.sum()), "shard").groupBy("shard").applyInArrow(
+        lambda shard: _learn_and_score(shard, masses), "doc long, n long, ratio double"
+    )
+    return scored.groupBy("doc").agg((F.sum("ratio") / F.sum("n")).alias("ratio"))
 
 
 def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
@@ -95,38 +194,38 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
     word (A-Z count as a-z) or the end of a text; a null or empty text has only its end. base_score
     is the log10 probability under word counts with one added to each, score that under the model.
     Texts that the model has learned from score higher than others like them. Without rows to learn
-    from all counts are 0. The driver and each task hold the LOOKUP_WORDS most frequent words;
-    counts of rarer words are joined.
+    from all counts are 0 and both scores are equal. The driver and each task hold the LOOKUP_WORDS
+    most frequent words, the counts of at most 2**CLASS_BITS classes and one number per SHARD_TOKENS
+    tokens; counts of rarer words are joined.
     """
     training = documents.where(learn_from).select("text")
     counted = training.mapInArrow(_count_tokens, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = write_once(counted, "word-counts")
     total, vocabulary = counts.select(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     common = counts.orderBy(F.desc("n"), "word").limit(LOOKUP_WORDS).toArrow()
-    words, times = common["word"].to_numpy().astype(np.uint64), common["n"].to_numpy()
+    words, times = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
     order = np.argsort(words)
     words, times = words[order], times[order]
-    logs = _log_probabilities(documents, learn_from, counts, total + vocabulary + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for tokens, starts in _tokens(batch.column(1)):
-                keys = _contexts(tokens, starts)[2].view(np.int64)
+            for tokens, starts in _tokens(batch.column(2)):
                 place = np.minimum(np.searchsorted(words, tokens), max(len(words) - 1, 0))
                 known = words[place] == tokens if len(words) else np.zeros(len(tokens), bool)
                 counts_log = np.where(known, np.log10(times[place] + 1.0), 0.0) if len(words) else np.zeros(len(tokens))
                 sums = [np.add.reduceat(x, starts[:-1]) for x in (known.astype(np.int64), counts_log)]
-                rest = [tokens[a:b][~known[a:b]].astype(np.int64) for a, b in zip(starts[:-1], starts[1:], strict=True)]
+                rest = [tokens[a:b][~known[a:b]].view(np.int64) for a, b in zip(starts[:-1], starts[1:], strict=True)]
+                doc_id, doc = (batch.column(i).slice(at, len(rest)) for i in (0, 1))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(rest)), pa.array(np.diff(starts)), *map(pa.array, sums), pa.array(rest, pa.list_(pa.int64())), pa.ListArray.from_arrays(starts.astype(np.int32), keys)],
-                    names=["doc_id", "n_tokens", "n_known", "counts_log", "rare", "keys"],
+                    [doc_id, doc, pa.array(np.diff(starts)), *map(pa.array, sums), pa.array(rest, pa.list_(pa.int64()))],
+                    names=["doc_id", "doc", "n_tokens", "n_known", "counts_log", "rare"],
                 )
                 at += len(rest)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_tokens long, n_known long, counts_log double, rare array<long>, keys array<long>"
-    scored = documents.select("doc_id", "text").mapInArrow(score, schema)
+    schema = f"doc_id {kind}, doc long, n_tokens long, n_known long, counts_log double, rare array<long>"
+    scored = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), "text").mapInArrow(score, schema)
     scored = write_once(scored.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
     added = (
@@ -134,13 +233,14 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
         .groupBy("row")
         .agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_log"))
     )
-    modelled = scored.select("row", F.explode("keys").alias("key")).join(logs, "key").groupBy("row").agg(F.sum("log").alias("score"))
+    ratios = _context_ratios(documents, learn_from, counts, total, vocabulary)
     counts_log = F.col("counts_log") + F.coalesce("more_log", F.lit(0.0))
-    return scored.drop("keys").join(added, "row", "left").join(modelled, "row").select(
+    base = counts_log - F.col("n_tokens") * float(np.log10(total + vocabulary + 1))
+    return scored.drop("rare").join(added, "row", "left").join(ratios, "doc").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (counts_log - F.col("n_tokens") * float(np.log10(total + vocabulary + 1))).alias("base_score"),
-        "score",
+        base.alias("base_score"),
+        (base + F.col("n_tokens") * F.col("ratio")).alias("score"),
     )

@@ -2,7 +2,7 @@ import math
 import random
 from collections import Counter
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import functions as F
 
 from gridlake.llm import text_scoring
@@ -54,19 +54,38 @@ def test_every_context_counts(spark):
     assert all(r.score > 0.5 * r.base_score for r in found)
 
 
-def test_probabilities_sum_to_one(spark):
-    """After any two words, the known words, the end and one unknown word share all probability."""
-    learned = [(0, "a b a c b a"), (1, "b a c"), (2, "c c a b")]
-    asked = [(i + 3, f"a b {w}".strip()) for i, w in enumerate(["a", "b", "c", "other", ""])]
-    table = spark.createDataFrame(learned + asked, "doc_id long, text string")
-    documents = table.withColumn("learn", F.col("doc_id") < 3)
-    counts = spark.createDataFrame(
-        pa.Table.from_batches(text_scoring._count_tokens([pa.record_batch([pa.array([t for _, t in learned])], names=["text"])]))
-    )
-    size = counts.agg(F.sum("n") + F.count("n") + 1).first()[0]
-    logs = {r.key: r.log for r in text_scoring._log_probabilities(documents, F.col("learn"), counts, size).collect()}
-    total = 0
-    for _, text in asked:
-        tokens, starts = next(text_scoring._tokens(pa.array([text])))
-        total += 10 ** logs[int(text_scoring._contexts(tokens, starts)[2].astype("int64")[2])]
-    assert math.isclose(total, 1, rel_tol=1e-9)
+def test_probabilities_sum_to_one():
+    """After any two words, the classes share all probability."""
+    draw = np.random.default_rng(3)
+    masses = draw.integers(1, 50, 16).astype(float)
+    seen = draw.integers(0, 2**64, 300, np.uint64)
+    contexts = seen[:20] << np.uint64(20) >> np.uint64(20)
+    every = (np.arange(16, dtype=np.uint64) << np.uint64(60))[:, None] | contexts
+    tokens = np.concatenate([seen, every.ravel()])
+    times = np.concatenate([draw.integers(1, 4, 300), np.zeros(every.size)])
+    ratios = text_scoring.log_ratios(tokens, times, masses)[300:].reshape(every.shape)
+    assert np.allclose((np.exp(ratios) * (masses / masses.sum())[:, None]).sum(axis=0), 1, atol=1e-4)
+    assert np.ptp(ratios) > 0.1
+
+
+def test_one_gradient_step():
+    """With two classes and one context, a step has a plain formula."""
+    tokens = np.array([0, 1 << 63], np.uint64)
+    found = text_scoring.log_ratios(tokens, np.array([1, 5]), np.array([4.0, 4.0]), sweeps=1, decay=0.5)
+    logit = 0.0
+    for _ in range(3):
+        chance = 1 / (1 + math.exp(-logit))
+        logit += (5 * (1 - chance) - chance) / (6 * chance * (1 - chance) + 0.5)
+    assert np.allclose(found, [math.log(2 / (1 + math.exp(logit))), math.log(2 / (1 + math.exp(-logit)))], atol=1e-5)
+
+
+def test_shards_keep_contexts_and_every_token(spark, monkeypatch):
+    """Many small shards, some for one common word, still score every token once."""
+    rows = spark.createDataFrame(_rows() + [(1000, "the end " * 3000), (1000, "the end " * 3000)], "doc_id long, text string")
+    whole = {r.doc_id: r for r in text_scoring.score_texts(rows, F.col("doc_id") % 4 != 2).collect()}
+    monkeypatch.setattr(text_scoring, "SHARD_TOKENS", 2000)
+    parts = text_scoring.score_texts(rows, F.col("doc_id") % 4 != 2).collect()
+    assert len(parts) == rows.count()
+    for r in parts:
+        assert math.isclose(r.base_score, whole[r.doc_id].base_score)
+        assert r.score > 1.3 * whole[r.doc_id].score
