@@ -24,12 +24,13 @@ from gridlake.llm.shingles import mix, words_of_texts
 from gridlake.session import write_once
 
 LOOKUP_WORDS = 1_000_000
-SHARD_TOKENS = 1_000_000
+SHARD_TOKENS = 500_000
 CLASS_BITS = 20
 CONTEXT_BITS = 22
 END = np.uint64(0x6A09E667F3BCC908)
+_LARGEST = np.float32(80)
 _CONTEXT = np.uint64((1 << CONTEXT_BITS) - 1)
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_SPREAD, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -113,7 +114,7 @@ def _deal(batches: Iterator[pa.RecordBatch], shards: Shards) -> Iterator[pa.Reco
             )
 
 
-def log_ratios(tokens: np.ndarray, times: np.ndarray, masses: np.ndarray, sweeps: int = 2, decay: float = 0.5) -> np.ndarray:
+def log_ratios(tokens: np.ndarray, times: np.ndarray, masses: np.ndarray, sweeps: int = 1, decay: float = 0.5) -> np.ndarray:
     """Learn from distinct packed tokens and their numbers of occurrences; score all of them.
 
     Returns the natural logarithm of each token's probability over its probability by word counts.
@@ -129,22 +130,20 @@ def log_ratios(tokens: np.ndarray, times: np.ndarray, masses: np.ndarray, sweeps
         child = classes >> level
         right = (child & 1).astype(np.float32)
         mass = np.log(masses.reshape(-1, 1 << level).sum(axis=1))
-        prior = (mass[1::2] - mass[::2]).astype(np.float32)[child >> 1]
-        step = mix((child >> 1).astype(np.uint64) + np.uint64(1 << 32 + level))
+        logit = (mass[1::2] - mass[::2]).astype(np.float32)[child >> 1]
+        step = ((child >> 1) + (1 << 32 + level)).view(np.uint64) * _STEP
         slots = [((c ^ step) * _SPREAD >> np.uint64(64 - bits)).astype(np.int64) for c in contexts]
         weights = [np.zeros(1 << bits, np.float32) for _ in slots]
-        logit = prior.copy()
         for _ in range(sweeps):
             for slot, weight in zip(slots, weights, strict=True):
-                chance = 1 / (1 + np.exp(-logit))
+                chance = 1 / (1 + np.exp(np.minimum(-logit, _LARGEST)))
                 gradient = np.bincount(slot, times * (right - chance), len(weight)) - decay * weight
                 curvature = np.bincount(slot, times * chance * (1 - chance), len(weight)) + decay
                 change = (gradient / curvature).astype(np.float32)
                 weight += change
                 logit += change[slot]
-        sign = 1 - 2 * right
-        found += np.logaddexp(0, sign * prior) - np.logaddexp(0, sign * logit)
-    return found
+        found -= np.log(1 + np.exp(np.minimum((1 - 2 * right) * logit, _LARGEST)))
+    return found - np.log(masses / masses.sum())[classes]
 
 
 def _learn_and_score(shard: pa.Table, masses: np.ndarray) -> pa.Table:
