@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from gridlake.llm.shingles import mix, words_of_texts
 from gridlake.session import write_once
 
-LOOKUP_WORDS = 1_000_000
-SHARD_TOKENS = 500_000
-CLASS_BITS = 20
-CONTEXT_BITS = 22
+LOOKUP_WORDS = 200_000
+SHARD_TOKENS = 3_000_000
+STEP_TOKENS = 500_000
+CLASS_BITS = 18
+CONTEXT_BITS = 15
+TOKEN_BYTES = 6
 END = np.uint64(0x6A09E667F3BCC908)
 _LARGEST = np.float32(80)
 _CONTEXT = np.uint64((1 << CONTEXT_BITS) - 1)
@@ -75,10 +77,24 @@ class Shards:
 
 
 def _pack(tokens: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """A token's class and hashes of the two before it, in one number."""
-    top = np.uint64(64 - CLASS_BITS)
+    """A token's class and hashes of the two before it, in one number of TOKEN_BYTES bytes."""
     cut = np.uint64(64 - CONTEXT_BITS)
-    return tokens >> top << top | one >> cut << np.uint64(CONTEXT_BITS) | two >> cut
+    words = tokens >> np.uint64(64 - CLASS_BITS) << np.uint64(2 * CONTEXT_BITS)
+    return words | one >> cut << np.uint64(CONTEXT_BITS) | two >> cut
+
+
+def _to_bytes(packed: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """One binary value for each stretch of packed tokens."""
+    data = np.ascontiguousarray(packed.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES])
+    offsets = (cuts * TOKEN_BYTES).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _from_bytes(values: pa.ChunkedArray) -> np.ndarray:
+    data = np.frombuffer(b"".join(v.as_buffer() for v in values), np.uint8).reshape(-1, TOKEN_BYTES)
+    packed = np.zeros((len(data), 8), np.uint8)
+    packed[:, :TOKEN_BYTES] = data
+    return packed.view("<u8").ravel()
 
 
 def _deal(batches: Iterator[pa.RecordBatch], shards: Shards) -> Iterator[pa.RecordBatch]:
@@ -100,15 +116,14 @@ def _deal(batches: Iterator[pa.RecordBatch], shards: Shards) -> Iterator[pa.Reco
             runs = np.flatnonzero(new_shard | (np.diff(row, prepend=-1) != 0))
             sizes = np.diff(runs, append=len(row)) * np.where(learn[row[runs]], 1, -1)
             rows = np.flatnonzero(new_shard)
-            cuts = pa.array(np.append(rows, len(row)), pa.int32())
             run_cuts = pa.array(np.append(np.searchsorted(runs, rows), len(runs)), pa.int32())
-            packed = _pack(tokens, one, two)[order].view(np.int64)
+            packed = _to_bytes(_pack(tokens, one, two)[order], np.append(rows, len(row)))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(shard[rows]),
-                    pa.ListArray.from_arrays(cuts, packed),
+                    packed,
                     pa.ListArray.from_arrays(run_cuts, docs[row[runs]]),
-                    pa.ListArray.from_arrays(run_cuts, sizes),
+                    pa.ListArray.from_arrays(run_cuts, pa.array(sizes, pa.int32())),
                 ],
                 names=["shard", "tokens", "docs", "sizes"],
             )
@@ -121,7 +136,7 @@ def log_ratios(tokens: np.ndarray, times: np.ndarray, masses: np.ndarray, sweeps
     masses: the counts of each of the smallest classes. Each gradient step is divided by the
     curvature and pulls the weights towards 0 by `decay`.
     """
-    classes = (tokens >> np.uint64(64 - CLASS_BITS)).astype(np.int64) >> (CLASS_BITS - (len(masses).bit_length() - 1))
+    classes = (tokens >> np.uint64(2 * CONTEXT_BITS)).astype(np.int64) >> (CLASS_BITS - (len(masses).bit_length() - 1))
     both = tokens & np.uint64((1 << 2 * CONTEXT_BITS) - 1)
     contexts = [mix(c) for c in (both >> np.uint64(CONTEXT_BITS), (both & _CONTEXT) + _SPREAD, ~both)]
     bits = max(len(tokens).bit_length(), 8)
@@ -148,10 +163,16 @@ def log_ratios(tokens: np.ndarray, times: np.ndarray, masses: np.ndarray, sweeps
 
 def _learn_and_score(shard: pa.Table, masses: np.ndarray) -> pa.Table:
     """For each document in a shard, its number of tokens there and the sum of their log10 ratios."""
-    tokens, docs, sizes = (pa.chunked_array([c.flatten() for c in shard[name].chunks]).to_numpy() for name in ("tokens", "docs", "sizes"))
-    distinct, which = np.unique(tokens.view(np.uint64), return_inverse=True)
+    docs, sizes = (pa.chunked_array([c.flatten() for c in shard[name].chunks]).to_numpy() for name in ("docs", "sizes"))
+    distinct, which = np.unique(_from_bytes(shard["tokens"]), return_inverse=True)
     times = np.bincount(which, np.repeat(sizes > 0, np.abs(sizes)), len(distinct))
-    ratios = log_ratios(distinct, times, masses)[which] / np.log(10)
+    # Tokens after different words are learned apart, as many at a time as the processor's cache holds well.
+    step = mix(distinct >> np.uint64(CONTEXT_BITS) & _CONTEXT) % np.uint64(len(which) // STEP_TOKENS + 1)
+    ratios = np.empty(len(distinct))
+    for number in range(len(which) // STEP_TOKENS + 1):
+        now = np.flatnonzero(step == number)
+        ratios[now] = log_ratios(distinct[now], times[now], masses) / np.log(10)
+    ratios = ratios[which]
     begins = np.cumsum(np.abs(sizes)) - np.abs(sizes)
     return pa.table({"doc": docs, "n": np.abs(sizes), "ratio": np.add.reduceat(ratios, begins)})
 
@@ -176,12 +197,12 @@ def _context_ratios(documents: DataFrame, learn_from: Column, counts: DataFrame,
     high = F.when(F.col("word") < 0, F.lit((1 << 63) % buckets)).otherwise(F.lit(0))
     sizes = counts.groupBy(((low + high) % buckets).alias("bucket")).agg(F.sum("n").alias("n")).toArrow()
     parts = np.ones(buckets, np.int64)
-    parts[sizes["bucket"].to_numpy()] += sizes["n"].to_numpy() // (2 * SHARD_TOKENS)
+    parts[sizes["bucket"].to_numpy()] += sizes["n"].to_numpy() // SHARD_TOKENS
     shards, masses = Shards(parts), _class_masses(counts, vocabulary)
     texts = documents.select("text", F.xxhash64("doc_id", "text").alias("doc"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
-    dealt = texts.mapInArrow(lambda batches: _deal(batches, shards), "shard long, tokens array<long>, docs array<long>, sizes array<long>")
+    dealt = texts.mapInArrow(lambda batches: _deal(batches, shards), "shard long, tokens binary, docs array<long>, sizes array<int>")
     scored = dealt.repartition(int(parts.sum()), "shard").groupBy("shard").applyInArrow(
-        lambda shard: _learn_and_score(shard, masses), "doc long, n long, ratio double"
+        lambda shard: _learn_and_score(shard, masses), "doc long, n int, ratio double"
     )
     return scored.groupBy("doc").agg((F.sum("ratio") / F.sum("n")).alias("ratio"))
 

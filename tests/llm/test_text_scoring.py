@@ -58,9 +58,9 @@ def test_probabilities_sum_to_one():
     """After any two words, the classes share all probability."""
     draw = np.random.default_rng(3)
     masses = draw.integers(1, 50, 16).astype(float)
-    seen = draw.integers(0, 2**64, 300, np.uint64)
-    contexts = seen[:20] << np.uint64(20) >> np.uint64(20)
-    every = (np.arange(16, dtype=np.uint64) << np.uint64(60))[:, None] | contexts
+    seen = draw.integers(0, 2**48, 300, np.uint64)
+    contexts = seen[:20] & np.uint64(2**30 - 1)
+    every = (np.arange(16, dtype=np.uint64) << np.uint64(44))[:, None] | contexts
     tokens = np.concatenate([seen, every.ravel()])
     times = np.concatenate([draw.integers(1, 4, 300), np.zeros(every.size)])
     ratios = text_scoring.log_ratios(tokens, times, masses)[300:].reshape(every.shape)
@@ -70,7 +70,7 @@ def test_probabilities_sum_to_one():
 
 def test_one_gradient_step():
     """With two classes and one context, a step has a plain formula."""
-    tokens = np.array([0, 1 << 63], np.uint64)
+    tokens = np.array([0, 1 << 47], np.uint64)
     found = text_scoring.log_ratios(tokens, np.array([1, 5]), np.array([4.0, 4.0]), sweeps=1, decay=0.5)
     logit = 0.0
     for _ in range(3):
@@ -88,4 +88,5 @@ def test_shards_keep_contexts_and_every_token(spark, monkeypatch):
     assert len(parts) == rows.count()
     for r in parts:
         assert math.isclose(r.base_score, whole[r.doc_id].base_score)
-        assert r.score > 1.3 * whole[r.doc_id].score
+        # The model of a small shard differs most on texts of a few words, which may lose more.
+        assert r.score > (1.3 if r.n_tokens > 50 else 2) * whole[r.doc_id].score
