@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,7 +101,8 @@ def _from_bytes(values: pa.ChunkedArray) -> np.ndarray:
 def _deal(batches: Iterator[pa.RecordBatch], shards: Shards) -> Iterator[pa.RecordBatch]:
     """One row per shard and few texts: their tokens there, and how many belong to which document.
 
-    The number is negative for documents that the model must not learn from.
+    The number is negative for documents that the model must not learn from. The first document
+    names the few texts, so that their results can be put together again.
     """
     for batch in batches:
         docs, learn = (batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2))
@@ -108,6 +110,7 @@ def _deal(batches: Iterator[pa.RecordBatch], shards: Shards) -> Iterator[pa.Reco
         for tokens, starts in _tokens(batch.column(0)):
             one, two = _before(tokens, starts)
             row = np.repeat(np.arange(at, at + len(starts) - 1), np.diff(starts))
+            texts = docs[at]
             at += len(starts) - 1
             shard = shards.of(one, two, docs[row])
             order = np.argsort(shard, kind="stable")
@@ -121,11 +124,12 @@ def _deal(batches: Iterator[pa.RecordBatch], shards: Shards) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(shard[rows]),
+                    pa.array(np.full(len(rows), texts)),
                     packed,
                     pa.ListArray.from_arrays(run_cuts, docs[row[runs]]),
                     pa.ListArray.from_arrays(run_cuts, pa.array(sizes, pa.int32())),
                 ],
-                names=["shard", "tokens", "docs", "sizes"],
+                names=["shard", "texts", "tokens", "docs", "sizes"],
             )
 
 
@@ -161,9 +165,14 @@ def log_ratios(tokens: np.ndarray, times: np.ndarray, masses: np.ndarray, sweeps
     return found - np.log(masses / masses.sum())[classes]
 
 
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([c.flatten().to_numpy() for c in lists.chunks])
+
+
 def _learn_and_score(shard: pa.Table, masses: np.ndarray) -> pa.Table:
-    """For each document in a shard, its number of tokens there and the sum of their log10 ratios."""
-    docs, sizes = (pa.chunked_array([c.flatten() for c in shard[name].chunks]).to_numpy() for name in ("docs", "sizes"))
+    """Put in place of each row's tokens the sum of their log10 ratios for each of its documents."""
+    shard = shard.combine_chunks()
+    sizes = _flat(shard["sizes"])
     distinct, which = np.unique(_from_bytes(shard["tokens"]), return_inverse=True)
     times = np.bincount(which, np.repeat(sizes > 0, np.abs(sizes)), len(distinct))
     # Tokens after different words are learned apart, as many at a time as the processor's cache holds well.
@@ -174,7 +183,16 @@ def _learn_and_score(shard: pa.Table, masses: np.ndarray) -> pa.Table:
         ratios[now] = log_ratios(distinct[now], times[now], masses) / np.log(10)
     ratios = ratios[which]
     begins = np.cumsum(np.abs(sizes)) - np.abs(sizes)
-    return pa.table({"doc": docs, "n": np.abs(sizes), "ratio": np.add.reduceat(ratios, begins)})
+    ends = np.cumsum([0, *pc.list_value_length(shard["docs"]).to_pylist()])
+    sums = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.add.reduceat(ratios, begins))
+    return pa.table({"texts": shard["texts"], "docs": shard["docs"], "sizes": shard["sizes"], "ratios": sums})
+
+
+def _join_shards(texts: pa.Table) -> pa.Table:
+    """Number of tokens and sum of log10 ratios of each document, over all shards."""
+    docs, which = np.unique(_flat(texts["docs"]), return_inverse=True)
+    n = np.bincount(which, np.abs(_flat(texts["sizes"])), len(docs))
+    return pa.table({"doc": docs, "n": n.astype(np.int64), "ratio": np.bincount(which, _flat(texts["ratios"]), len(docs))})
 
 
 def _class_masses(counts: DataFrame, vocabulary: int) -> np.ndarray:
@@ -200,10 +218,11 @@ def _context_ratios(documents: DataFrame, learn_from: Column, counts: DataFrame,
     parts[sizes["bucket"].to_numpy()] += sizes["n"].to_numpy() // SHARD_TOKENS
     shards, masses = Shards(parts), _class_masses(counts, vocabulary)
     texts = documents.select("text", F.xxhash64("doc_id", "text").alias("doc"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
-    dealt = texts.mapInArrow(lambda batches: _deal(batches, shards), "shard long, tokens binary, docs array<long>, sizes array<int>")
+    dealt = texts.mapInArrow(lambda batches: _deal(batches, shards), "shard long, texts long, tokens binary, docs array<long>, sizes array<int>")
     scored = dealt.repartition(int(parts.sum()), "shard").groupBy("shard").applyInArrow(
-        lambda shard: _learn_and_score(shard, masses), "doc long, n int, ratio double"
+        lambda shard: _learn_and_score(shard, masses), "texts long, docs array<long>, sizes array<int>, ratios array<double>"
     )
+    scored = scored.groupBy("texts").applyInArrow(_join_shards, "doc long, n long, ratio double")
     return scored.groupBy("doc").agg((F.sum("ratio") / F.sum("n")).alias("ratio"))
 
 
