@@ -114,3 +114,15 @@ def test_a_month_is_read_without_the_others(spark):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "(mes#" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
     assert spark.table(f"{schema}.t").count() == 6
+
+
+def test_partitioned_tables_are_written_without_sorting_rows(spark):
+    rows = spark.range(1000).selectExpr("id", "id % 3 AS parte")
+    publish_table(rows, "partes", "gridlake_unsorted", partition_by=["parte"])
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    write = [plan for plan in plans if "/partes-" in plan and "InsertIntoHadoopFsRelationCommand" in plan][-1]
+    assert "Sort" not in write
+    assert spark.table("gridlake_unsorted.partes").groupBy("parte").count().orderBy("parte").collect() == [
+        (0, 334), (1, 333), (2, 333)
+    ]
