@@ -15,6 +15,8 @@ or an earlier delivery again leaves the table unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,20 +52,32 @@ def shape_versions(delivery: DataFrame, bucket_width: int = BUCKET_WIDTH) -> Dat
 
     The reading time stays as delivered too, since versions are compared by that text.
     """
-    return (
-        with_time_parts(delivery.withColumns({"valida": valid_reading(), "data_hora_entregue": F.col("data_hora")}))
-        .withColumn("faixa", F.floor(F.col("id_leitura") / F.lit(int(bucket_width))).cast("long"))
-        .select(*_VERSION_COLUMNS, "faixa")
+    return _shaped(
+        delivery.withColumn("faixa", F.floor(F.col("id_leitura") / F.lit(int(bucket_width))).cast("long"))
     )
 
 
-def current_versions(versions: DataFrame) -> DataFrame:
-    """One row per id: the preferred version (a partial-aggregating max over a struct)."""
-    rest = [c for c in _VERSION_COLUMNS + ["faixa"] if c not in _PREFERENCE and c != "id_leitura"]
-    best = F.max(F.struct(*_PREFERENCE, *rest)).alias("v")
-    return versions.groupBy("id_leitura").agg(best).select(
-        "id_leitura", *[F.col(f"v.{c}").alias(c) for c in _PREFERENCE + rest]
-    ).select(*_VERSION_COLUMNS, "faixa")
+def _shaped(delivered: DataFrame) -> DataFrame:
+    flagged = delivered.withColumns({"valida": valid_reading(), "data_hora_entregue": F.col("data_hora")})
+    return with_time_parts(flagged).select(*_VERSION_COLUMNS, "faixa")
+
+
+def current_versions(versions: DataFrame, spread_by: Sequence[str] = ("id_leitura",)) -> DataFrame:
+    """One row per id: the preferred version.
+
+    Most ids have one version, so rows are spread first and compared only then: comparing them where they
+    are read would sort all rows of a task for nothing. Only the columns as delivered travel; the others
+    follow from them. spread_by: columns that follow from the id.
+    """
+    keys = list(dict.fromkeys(["id_leitura", "faixa", *spread_by]))
+    best = (
+        versions.select(*keys, *_PREFERENCE)
+        .repartition(*spread_by)
+        .groupBy(*keys)
+        .agg(F.max(F.struct(*_PREFERENCE)).alias("v"))
+        .select("id_leitura", "faixa", *[F.col(f"v.{c}").alias(c) for c in _PREFERENCE])
+    )
+    return _shaped(best.withColumn("data_hora", F.col("data_hora_entregue")))
 
 
 def current_readings(fact: DataFrame) -> DataFrame:
@@ -101,16 +115,15 @@ def merge_delivery(
     # Declare the table over its location first: it picks up versions written by earlier
     # sessions, or starts empty, so a merge never mistakes an unregistered table for none.
     target = declare_partitioned_table(spark, schema, VERSIONS_TABLE, shaped.schema, "faixa")
-    incoming = current_versions(shaped)
     # The bucket list is bounded by the id range of one delivery divided by the bucket width.
-    touched = [r["faixa"] for r in incoming.select("faixa").distinct().collect()]
+    touched = [r["faixa"] for r in shaped.select("faixa").distinct().collect()]
     existing = spark.table(target).filter(F.col("faixa").isin(touched)).select(*_VERSION_COLUMNS, "faixa")
-    merged = current_versions(existing.unionByName(incoming))
+    # Spread by slices of a bucket, or every task would write a file into every bucket.
+    slices = F.floor(F.col("id_leitura") * F.lit(FILES_PER_BUCKET) / F.lit(int(bucket_width)))
+    merged = current_versions(existing.unionByName(shaped).withColumn("fatia", slices), ["faixa", "fatia"])
     # Stage the rewritten buckets first: a table cannot be overwritten while it is read.
     with stored_for_now(merged, "merge-staging") as staged:
-        # Without this, every task would write a file into every bucket.
-        slices = F.floor(F.col("id_leitura") * F.lit(FILES_PER_BUCKET) / F.lit(int(bucket_width)))
-        overwrite_partitions(staged.repartition("faixa", slices), target)
+        overwrite_partitions(staged, target)
     columns = ", ".join(f"`{c}`" for c in SILVER_READING_COLUMNS)
     spark.sql(
         f"CREATE OR REPLACE VIEW {qualified(schema, CURRENT_VIEW)} AS SELECT {columns} FROM {target} WHERE valida"
