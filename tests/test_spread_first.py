@@ -6,12 +6,12 @@ import re
 
 import pytest
 
-from gridlake.operators.quality import first_deliveries
+from gridlake.operators.quality import file_ingest_summary, first_deliveries
 from gridlake.plans.corrections import current_readings
 from gridlake.schemas import FACT_SCHEMA
 
 
-@pytest.mark.parametrize("step", [first_deliveries, current_readings])
+@pytest.mark.parametrize("step", [first_deliveries, current_readings, file_ingest_summary])
 def test_ids_meet_only_after_the_exchange(spark, step):
     rows = spark.createDataFrame([], FACT_SCHEMA)
     plan = step(rows)._jdf.queryExecution().executedPlan().toString()
