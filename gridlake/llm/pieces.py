@@ -8,21 +8,25 @@ UTF-8 bytes. Decoding gives back exactly the text that was encoded.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 KNOWN_WORDS = 150_000
 LONGEST_KNOWN = 64
+_ROWS = 256
 _BYTE_PENALTY = 10.0
 
 
@@ -39,7 +43,7 @@ class PieceCodec:
         plain = [i for i in every if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         ranked = all(float(model.get_score(i)).is_integer() for i in plain)
         self._automaton = ahocorasick.Automaton()
-        self._surface: dict[int, bytes] = {}
+        self._surface: list[bytes | None] = [None] * model.get_piece_size()
         worst = 0.0
         for i in plain:
             piece = model.id_to_piece(i).replace(SPACE, " ")
@@ -51,41 +55,48 @@ class PieceCodec:
         self._bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if any(not model.is_byte(i) for i in self._bytes):
             raise ValueError(f"{path} has no byte pieces")
-        self._surface.update((i, bytes([b])) for b, i in enumerate(self._bytes))
+        for b, i in enumerate(self._bytes):
+            self._surface[i] = bytes([b])
+        self._surfaces = pa.array(self._surface, pa.large_binary())
         self._byte_score = worst - _BYTE_PENALTY
+        # Spelling one of these characters as bytes always scores less than its own piece.
+        self._single = {piece for piece in self._automaton if len(piece) == 1}
         # Where no piece goes on after a space that follows another character, words are independent.
-        joins = any(b" " in s.lstrip(b" ") for s in self._surface.values())
+        joins = any(" " in piece.lstrip(" ") for piece in self._automaton)
         self._parts = re.compile(r"(?s).+" if joins else r" +[^ ]*|[^ ]+")
         self._known: dict[str, bytes] = {}
         self._known_before: dict[str, bytes] = {}
 
     def _best_path(self, text: str) -> list[int]:
+        # best[end] is the score up to the character at end; best[-1], the last entry, that of nothing.
         n = len(text)
-        best, piece, back = [0.0] + [-math.inf] * n, [-1] * (n + 1), [0] * (n + 1)
-        done = 0
+        best, last_piece = [-math.inf] * n + [0.0], [None] * n
+        done = n if self._single.issuperset(text) else 0
 
         def settle(until: int) -> None:
             """Let positions that no piece reaches better be reached through single characters."""
-            for end in range(done + 1, until + 1):
-                score = best[end - 1] + self._byte_score * len(text[end - 1].encode())
+            for end in range(done, until):
+                score = best[end - 1] + self._byte_score * len(text[end].encode())
                 if score > best[end]:
-                    best[end], piece[end], back[end] = score, -1, end - 1
-
-        for last, (i, length, score) in self._automaton.iter(text):
-            if last > done:
-                settle(last)
-                done = last
-            total = best[last + 1 - length] + score
-            if total > best[last + 1]:
-                best[last + 1], piece[last + 1], back[last + 1] = total, i, last + 1 - length
+                    best[end], last_piece[end] = score, None
+
+        for end, piece in self._automaton.iter(text):
+            if end > done:
+                settle(end)
+                done = end
+            total = best[end - piece[1]] + piece[2]
+            if total > best[end]:
+                best[end], last_piece[end] = total, piece
         settle(n)
-        ids, at = [], n
-        while at:
-            if piece[at] >= 0:
-                ids.append(piece[at])
+        ids, end = [], n - 1
+        while end >= 0:
+            piece = last_piece[end]
+            if piece:
+                ids.append(piece[0])
+                end -= piece[1]
             else:
-                ids.extend(self._bytes[b] for b in reversed(text[at - 1].encode()))
-            at = back[at]
+                ids.extend(self._bytes[b] for b in reversed(text[end].encode()))
+                end -= 1
         return ids[::-1]
 
     def encode(self, text: str) -> list[int]:
@@ -102,7 +113,7 @@ class PieceCodec:
         for part in self._parts.findall(" " + text if text else ""):
             found = known.get(part)
             if found is None:
-                found = self._known_before.get(part) or np.array(self._best_path(part), np.int32).tobytes()
+                found = self._known_before.get(part) or array("i", self._best_path(part)).tobytes()
                 if len(part) <= LONGEST_KNOWN:
                     if len(known) >= KNOWN_WORDS:
                         self._known_before, self._known = known, {}
@@ -113,7 +124,21 @@ class PieceCodec:
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids, without the space that encode puts in front."""
-        return b"".join(map(self._surface.__getitem__, ids)).decode()[1:]
+        return self.decode_lists(pa.array([ids], pa.list_(pa.int32())))[0].decode()
+
+    def decode_lists(self, ids: pa.ListArray) -> list[bytes]:
+        """The text of every list of ids in UTF-8; a null list gives an empty text."""
+        pieces = self._surfaces.take(ids.flatten())
+        if pieces.null_count:
+            raise ValueError("ids that stand for no text")
+        starts = np.frombuffer(pieces.buffers()[1], np.int64)[list_ends(ids)].tolist() if len(pieces) else [0] * (len(ids) + 1)
+        data = memoryview(pieces.buffers()[2] or b"")
+        return [bytes(data[a + 1 : b]) for a, b in itertools.pairwise(starts)]
+
+
+def list_ends(lists: pa.ListArray) -> np.ndarray:
+    """Where each list begins among all values in a row, and the end of the last one."""
+    return np.concatenate(([0], np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy()))).astype(np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -130,8 +155,8 @@ def encode_texts(documents: DataFrame, model: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                rows = batch.slice(at, 256)
+            for at in range(0, len(batch), _ROWS):
+                rows = batch.slice(at, _ROWS)
                 packed = [codec(model).encode_packed(t or "") for t in rows.column(1).to_pylist()]
                 ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)])
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(packed), np.int32))
@@ -145,26 +170,30 @@ def decode_ids(encoded: DataFrame, model: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                rows = batch.slice(at, 256)
-                texts = [codec(model).decode(ids or []) for ids in rows.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
+            for at in range(0, len(batch), _ROWS):
+                rows = batch.slice(at, _ROWS)
+                texts = pa.array(codec(model).decode_lists(rows.column(1)), pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([rows.column(0), texts], names=["doc_id", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, text string")
 
 
 def _digest(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
+    # The ids stay in Arrow's buffers: as Python numbers they would take many times the space.
     for batch in batches:
-        rows = [ids or [] for ids in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column(0),
-                pa.array([len(ids) for ids in rows], pa.int64()),
-                pa.array([zlib.crc32(np.array(ids, "<u4").tobytes()) for ids in rows], pa.int64()),
-                pa.array([hashlib.sha256(codec(model).decode(ids).encode()).hexdigest() for ids in rows], pa.string()),
-            ],
-            names=["doc_id", "n_tokens", "ids_crc32", "decoded_sha256"],
-        )
+        for at in range(0, len(batch), _ROWS):
+            rows = batch.slice(at, _ROWS)
+            lists = rows.column(1)
+            ids, ends = lists.flatten().to_numpy().astype("<u4"), list_ends(lists)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    rows.column(0),
+                    pa.array(np.diff(ends), pa.int64()),
+                    pa.array([zlib.crc32(ids[a:b]) for a, b in itertools.pairwise(ends)], pa.int64()),
+                    pa.array([hashlib.sha256(text).hexdigest() for text in codec(model).decode_lists(lists)], pa.string()),
+                ],
+                names=["doc_id", "n_tokens", "ids_crc32", "decoded_sha256"],
+            )
 
 
 def digest(encoded: DataFrame, model: str) -> DataFrame:

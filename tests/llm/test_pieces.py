@@ -1,4 +1,8 @@
 import itertools
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from gridlake.llm import pieces
 from gridlake.llm.token_files import tokenizer_file
@@ -31,3 +35,16 @@ def test_best_path_against_all_segmentations():
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert pieces.encode_texts(empty, tokenizer_file("piece_bpe_32k.model")).count() == 0
+
+
+def test_digest_of_a_large_batch_takes_little_memory():
+    model = tokenizer_file("piece_bpe_32k.model")
+    ids = pieces.codec(model).encode("some words " * 250)
+    lists = pa.array([np.array(ids, np.int32)] * 2000 + [None], pa.list_(pa.int32()))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2001)), lists], names=["doc_id", "ids"])
+    tracemalloc.start()
+    found = [row for part in pieces._digest([batch], model) for row in part.column(1).to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [len(ids)] * 2000 + [0]
+    assert peak < 5_000_000
