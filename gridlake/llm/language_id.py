@@ -20,8 +20,8 @@ from gridlake.llm.shingles import text_bytes
 
 DIMENSIONS = 4096
 UNKNOWN = "und"
-_BYTES_AT_ONCE = 1 << 21
-_TEXTS_AT_ONCE = 512
+_BYTES_AT_ONCE = 1 << 19
+_TEXTS_AT_ONCE = 128
 
 
 def _letter_codes() -> np.ndarray:

@@ -1,3 +1,7 @@
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridlake.llm import language_id
@@ -26,3 +30,15 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     with pytest.raises(ValueError):
         language_id.train(empty)
+
+
+def test_many_texts_take_little_memory():
+    texts = pa.array(["ala bala nala kala " * 100] * 1000)
+    size = language_id.DIMENSIONS
+    model = language_id.Model(np.eye(4, size), list("abcd"), np.ones(size))
+    tracemalloc.start()
+    n = sum(len(model.nearest(counts)[0]) for counts in language_id.gram_counts(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 1000
+    assert peak < 40_000_000
