@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.quality import valid_reading
 from gridlake.operators.silver import SILVER_READING_COLUMNS, SILVER_READINGS_SQL, with_time_parts
 from gridlake.schemas import SILVER_READINGS
-from gridlake.session import stored_for_now, write_once
+from gridlake.session import stored_for_now
 from gridlake.sources.catalog import DEFAULT_SCHEMA, declare_partitioned_table, ensure_schema, qualified
 from gridlake.sources.merge import overwrite_partitions
 
@@ -88,12 +88,13 @@ def current_readings(fact: DataFrame) -> DataFrame:
 def replace_month(spark: SparkSession, fact: DataFrame, year: int, month: int, schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """Replace one month of the published readings with the current version of its readings.
 
-    Only that month's stored data changes, and a second run changes nothing. Returns the whole table.
+    Only that month's stored data changes, and a second run changes nothing. fact: raw readings, which must not
+    come from the published table. Returns the whole table.
     """
     table = qualified(schema, SILVER_READINGS)
     in_month = (F.col("ano") == int(year)) & (F.col("mes") == int(month))
     stored = [c for c in SILVER_READING_COLUMNS if c not in ("ano", "mes")]
-    month_rows = write_once(current_readings(fact).where(in_month).select(*stored), "month")
+    month_rows = current_readings(fact).where(in_month).select(*stored)
     spark.sql(
         f"INSERT OVERWRITE TABLE {table} PARTITION (ano = {int(year)}, mes = {int(month)}) "
         f"({', '.join(stored)}) SELECT {', '.join(stored)} FROM {{rows}}",
