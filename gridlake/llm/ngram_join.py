@@ -4,7 +4,7 @@ N-grams have one global order in which common ones come last, so two similar set
 their first n-grams. Sets that share such an n-gram are compared by walking a prefix tree: sets in
 lexicographic order are that tree depth first, neighbours share the overlap counted for their
 common beginning, and a subtree is left once what remains is too short for the similarity asked.
-Pairs that short signatures of their sets rule out are never compared.
+Pairs that the places of a shared n-gram or short signatures of their sets rule out are never compared.
 
 A large group of similar documents isn't compared pair by pair. Its members are first compared with
 a few leaders; after that only members of different components still need comparing.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gridlake.llm.components import components
 from gridlake.llm.shingles import mix, shingle_sets
-from gridlake.session import stored_for_now, write_once
+from gridlake.session import small_batches, stored_for_now, write_once
 
 SLOTS = 1 << 20
 LEADER_ROUNDS = 4
@@ -204,13 +204,18 @@ def link_similar(documents: DataFrame, words: int = 5, percent: int = 75) -> Dat
     Jaccard similarity of percent / 100 or more. A text with fewer words is one n-gram; a text that
     is null or has no words links with nothing. Rows that repeat a doc_id are rows of one document.
     """
+    with small_batches(documents.sparkSession):
+        return _link_similar(documents, words, percent)
+
+
+def _link_similar(documents: DataFrame, words: int, percent: int) -> DataFrame:
     levels = gram_levels(documents, words)
     read = write_once(_first_grams(documents, levels, words, percent), "first-ngrams")
     one_each = read.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), F.first("signature").alias("signature")
     )
     distinct = write_once(one_each, "distinct-sets")
-    entries = read.select(F.explode("first").alias("gram"), "set_key")
+    entries = read.select(F.posexplode("first").alias("place", "gram"), "set_key")
     shared = entries.groupBy("gram").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high")
     entries = entries.join(shared.select("gram"), "gram").distinct().join(distinct.select("set_key", "n"), "set_key")
     entries = write_once(entries, "shared-ngrams")
@@ -251,6 +256,14 @@ def _sizes_fit(n: Column, m: Column, percent: int) -> Column:
     return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
 
+def _overlap_fits(n: Column, place: Column, m: Column, other_place: Column, percent: int) -> Column:
+    """Whether two ordered sets can be similar if the n-gram at these places is the first that they share.
+
+    All that they share then lies from these places on. Similar sets pass at the first n-gram they share.
+    """
+    return F.least(n - place, m - other_place) * (100 + percent) >= (n + m) * percent
+
+
 def _pairs(df: DataFrame) -> DataFrame:
     return df.select(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b")).distinct()
 
@@ -264,17 +277,21 @@ def _leader_pairs(placed: DataFrame, percent: int, turn: int) -> DataFrame:
 
 
 def _open_pairs(placed: DataFrame, percent: int) -> DataFrame:
-    """All pairs that share an n-gram and are not in one component yet.
+    """All pairs that share an n-gram, can be similar by its places and are not in one component yet.
 
     One of the two is outside the n-gram's largest component, so only such sets look for partners.
     """
     sizes = placed.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("size"))
     largest = sizes.groupBy("gram").agg(F.max_by("component", F.struct("size", "component")).alias("largest"))
     outside = placed.join(largest, "gram").where("component != largest").select(
-        "gram", F.col("set_key").alias("other"), F.col("n").alias("m"), F.col("component").alias("other_component")
+        "gram",
+        F.col("set_key").alias("other"),
+        F.col("n").alias("m"),
+        F.col("place").alias("other_place"),
+        F.col("component").alias("other_component"),
     )
-    fit = (F.col("component") != F.col("other_component")) & _sizes_fit(F.col("n"), F.col("m"), percent)
-    return _pairs(outside.join(placed, "gram").where(fit))
+    fit = _overlap_fits(F.col("n"), F.col("place"), F.col("m"), F.col("other_place"), percent)
+    return _pairs(outside.join(placed, "gram").where(fit & (F.col("component") != F.col("other_component"))))
 
 
 def drop_similar(documents: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:

@@ -95,6 +95,25 @@ def unsorted_writes(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, previous)
 
 
+# Rows of long texts or sets that a Python worker gets at a time.
+ROWS_AT_ONCE = 1000
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run within the block hand Python workers at most ROWS_AT_ONCE rows at a time.
+
+    Both Spark and the worker hold a whole batch in memory, which for long texts is much by default.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(previous), ROWS_AT_ONCE) if int(previous) > 0 else ROWS_AT_ONCE))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, previous)
+
+
 @contextmanager
 def stored_for_now(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like write_once, but the stored rows are removed at the end of the with block.

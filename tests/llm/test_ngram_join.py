@@ -2,8 +2,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
-from gridlake.llm.ngram_join import _signature, link_similar, may_be_similar
+from gridlake.llm.ngram_join import _open_pairs, _signature, link_similar, may_be_similar
+from gridlake.session import small_batches
 
 
 def _brute_force(rows):
@@ -74,3 +76,21 @@ def test_signatures_never_rule_out_similar_sets():
             possible = may_be_similar(_signature(one), n, _signature(other), n, 75)
             assert possible or 100 * both < 75 * either
             assert not possible or n < 60 or 100 * both >= 40 * either
+
+
+def test_places_of_a_shared_ngram_rule_out_pairs(spark):
+    """Sets of 100 n-grams must share 86. From place 15 on only 85 are left."""
+    rows = [(1, 10, 100, 14, 10), (1, 11, 100, 14, 11), (1, 12, 100, 15, 12), (2, 20, 100, 20, 20), (2, 21, 100, 0, 21)]
+    placed = spark.createDataFrame(rows, "gram long, set_key long, n long, place int, component long")
+    assert [tuple(r) for r in _open_pairs(placed, 75).collect()] == [(10, 11)]
+
+
+def test_python_workers_get_few_rows_at_a_time(spark):
+    def count(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)])], names=["n"])
+
+    with small_batches(spark):
+        sizes = [r.n for r in spark.range(0, 5000, 1, 1).mapInArrow(count, "n long").collect()]
+    assert sum(sizes) == 5000
+    assert max(sizes) <= 1000
