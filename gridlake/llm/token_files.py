@@ -11,6 +11,8 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ BLOCK_SCHEMA = (
 )
 BLOCK_TEXTS = 1000
 KNOWN_WORDS = 1_500_000
+WORDS_AT_ONCE = 256
 
 
 class WordEncoder:
@@ -49,16 +52,23 @@ class WordEncoder:
         self._ends = np.zeros(1 << 16, np.int64)
 
     def _learn(self, keys: list[int], words: list[str]) -> None:
-        encoded = [e.ids for e in self._tokenizer.encode_batch(words, add_special_tokens=False)]
         known, used = len(self._place), int(self._ends[len(self._place)])
-        ends = used + np.cumsum([len(ids) for ids in encoded])
         while len(self._ends) <= known + len(keys):
             self._ends = np.concatenate((self._ends, np.zeros_like(self._ends)))
-        while len(self._ids) < ends[-1]:
-            self._ids = np.concatenate((self._ids, np.empty_like(self._ids)))
-        self._ends[known + 1 : known + 1 + len(keys)] = ends
-        self._ids[used : ends[-1]] = [i for ids in encoded for i in ids]
-        self._place.update(zip(keys, range(known, known + len(keys)), strict=True))
+        groups = [words[at : at + WORDS_AT_ONCE] for at in range(0, len(words), WORDS_AT_ONCE)]
+        for group in groups:
+            # One text of many words costs less than a text for each; the offsets tell them apart.
+            found = self._tokenizer.encode(" ".join(group), add_special_tokens=False)
+            ids = np.array(found.ids, np.uint32)
+            begins = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(ids))
+            word_ends = np.cumsum(np.fromiter(map(len, group), np.int64, len(group)) + 1)
+            counts = np.bincount(np.searchsorted(word_ends, begins, side="right"), minlength=len(group))
+            while len(self._ids) < used + len(ids):
+                self._ids = np.concatenate((self._ids, np.empty_like(self._ids)))
+            self._ids[used : used + len(ids)] = ids
+            self._ends[known + 1 : known + 1 + len(group)] = used + np.cumsum(counts)
+            known, used = known + len(group), used + len(ids)
+        self._place.update(zip(keys, range(len(self._place), known), strict=True))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
@@ -71,12 +81,14 @@ class WordEncoder:
         if len(self._place) + len(keys) > KNOWN_WORDS:
             self._forget()
         listed = keys.tolist()
-        new = [i for i, key in enumerate(listed) if key not in self._place]
-        if new:
-            raw = data.tobytes()
-            spans = zip(starts[first[new]].tolist(), lengths[first[new]].tolist(), strict=True)
-            self._learn([listed[i] for i in new], [raw[a : a + n].decode() for a, n in spans])
-        place = np.fromiter(map(self._place.__getitem__, listed), np.int64, len(listed))[which]
+        place = np.fromiter(map(self._place.get, listed, repeat(-1)), np.int64, len(listed))
+        new = np.flatnonzero(place < 0)
+        if len(new):
+            raw, known = data.tobytes(), len(self._place)
+            spans = zip(starts[first[new]].tolist(), (starts + lengths)[first[new]].tolist(), strict=True)
+            self._learn(keys[new].tolist(), [raw[a:b].decode() for a, b in spans])
+            place[new] = np.arange(known, known + len(new))
+        place = place[which]
         begin, counts = self._ends[place], self._ends[place + 1] - self._ends[place]
         until = np.cumsum(counts)
         ids = self._ids[np.arange(until[-1]) + np.repeat(begin - until + counts, counts)]

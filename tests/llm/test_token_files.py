@@ -1,11 +1,12 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from gridlake.llm import elias_fano
-from gridlake.llm.token_files import read_token_index, tokenizer_file, write_token_files
+from gridlake.llm.token_files import WORDS_AT_ONCE, WordEncoder, read_token_index, tokenizer_file, write_token_files
 
 ROWS = [
     (7, "Hello  world,\n\tthis is\x0b text.\r\n"),
@@ -34,6 +35,28 @@ def test_files_hold_what_the_tokenizer_gives(spark, tmp_path):
         assert sorted(r[2:] for r in got if r[0] == doc_id) == sorted(expected)
 
 
+def test_new_words_are_encoded_together_yet_counted_apart():
+    """Combining marks, special tokens and characters that lower-casing lengthens shift the places within a text."""
+    odd = ["e\u0301te\u0301", "\u0130X", "\u0301a", "a<|endoftext|>b", "\u00a0", "\u2003z", "it's", "\U0001f600"]
+    words = [f"{odd[i % len(odd)]}{i}" for i in range(2 * WORDS_AT_ONCE + 9)] + odd
+    texts = [" ".join(words[i : i + 3]) for i in range(len(words))]
+    path = tokenizer_file("word_bpe_49k.json")
+    encoder, calls = WordEncoder(path), []
+    tokenizer = encoder._tokenizer
+
+    class Counted:
+        def __getattr__(self, name):
+            calls.append(name)
+            return getattr(tokenizer, name)
+
+    encoder._tokenizer = Counted()
+    ids, counts = encoder.encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ids.tolist() == [i for one in expected for i in one]
+    assert counts.tolist() == [len(one) for one in expected]
+    assert calls == ["encode"] * 3
+
+
 def test_empty_table(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string")
     write_token_files(empty, str(tmp_path / "none"), tokenizer_file("word_bpe_49k.json"), end_id=2)
