@@ -31,6 +31,7 @@ VERSIONS_TABLE = "leituras_versao_corrente"
 CURRENT_VIEW = "silver_geracao_corrente"
 BUCKET_WIDTH = 10_000_000
 FILES_PER_BUCKET = 16
+ROWS_PER_TASK = 1_000_000
 
 # Order of preference between versions of one reading id (largest wins).
 _PREFERENCE = [
@@ -71,8 +72,7 @@ def current_versions(versions: DataFrame, spread_by: Sequence[str] = ("id_leitur
     """
     keys = list(dict.fromkeys(["id_leitura", "faixa", *spread_by]))
     best = (
-        versions.select(*keys, *_PREFERENCE)
-        .repartition(*spread_by)
+        _spread(versions.select(*keys, *_PREFERENCE), spread_by)
         .groupBy(*keys)
         .agg(F.max(F.struct(*_PREFERENCE)).alias("v"))
         .select("id_leitura", "faixa", *[F.col(f"v.{c}").alias(c) for c in _PREFERENCE])
@@ -80,6 +80,13 @@ def current_versions(versions: DataFrame, spread_by: Sequence[str] = ("id_leitur
     return _shaped(best.withColumn("data_hora", F.col("data_hora_entregue")))
 
 
+def _spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows dealt by some columns to so many tasks that none has to sort many more than ROWS_PER_TASK."""
+    tasks = -(-rows.count() // ROWS_PER_TASK)
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *columns) if tasks > usual else rows.repartition(*columns)
+
+
 def current_readings(fact: DataFrame) -> DataFrame:
     """The current version of every reading in silver shape, where it is valid."""
     return current_versions(shape_versions(fact)).filter("valida").select(*SILVER_READING_COLUMNS)
