@@ -54,12 +54,12 @@ def gram_levels(texts: DataFrame, words: int) -> np.ndarray:
     counts = np.zeros(SLOTS)
     counts[found["slot"].to_numpy()] = found["n"].to_numpy()
     usual = counts.mean() + 4 * np.sqrt(counts.mean()) + 4
-    return np.clip(np.ceil(np.log2(np.maximum(counts, 1) / usual)), 0, 15).astype(np.uint64)
+    return np.clip(np.ceil(np.log2(np.maximum(counts, 1) / usual)), 0, 15).astype(np.uint8)
 
 
 def _ordered(grams: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """The n-grams as numbers whose order is the global one."""
-    return np.sort(levels[_slot(grams)] << np.uint64(60) | grams >> np.uint64(4))
+    return np.sort(levels[_slot(grams)].astype(np.uint64) << np.uint64(60) | grams >> np.uint64(4))
 
 
 def _set_key(ordered: np.ndarray) -> int:

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = b" \t\n\x0b\x0c\r"
-_PIECE = 1 << 20
+_PIECE = 1 << 18
 
 
 _FACTORS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)

@@ -1,10 +1,12 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
-from gridlake.llm.ngram_join import _open_pairs, _signature, link_similar, may_be_similar
+from gridlake.llm.ngram_join import SLOTS, _open_pairs, _signature, gram_levels, link_similar, may_be_similar
+from gridlake.llm.shingles import shingle_sets
 from gridlake.session import small_batches
 
 
@@ -94,3 +96,17 @@ def test_python_workers_get_few_rows_at_a_time(spark):
         sizes = [r.n for r in spark.range(0, 5000, 1, 1).mapInArrow(count, "n long").collect()]
     assert sum(sizes) == 5000
     assert max(sizes) <= 1000
+
+
+def test_level_table_takes_one_byte_per_slot(spark):
+    assert gram_levels(spark.createDataFrame([("a b c d e f",)], "text string"), 5).nbytes == SLOTS
+
+
+def test_many_texts_are_hashed_in_little_memory():
+    texts = pa.array([" ".join(f"w{i}x{k}" for k in range(3000)) for i in range(100)])
+    tracemalloc.start()
+    for _ in shingle_sets(texts, 5):
+        pass
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 16 << 20
