ingest_files_without_schema: find types while the rows are converted

Symptom: Each file was parsed twice, once to find the types of its columns and once more to convert and store its values.
Evidence: Over 5.3 million readings, 21.3 million rows were read at 2,232 CPU seconds a GB; finding types took 60 of them and converting 66 (CPU seconds of the two stages).
Fix: The first rows tell which type to try, and storing all rows counts the values that don't fit it. Only then, or for columns that are empty in the first rows, are types searched in all rows as before. The table is switched once the types are right for every row.
Effect: at 1 GB of input CPU 2559 -> 1299 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.27 -> 19.07 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 13361 -> 6694 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 173.00 -> 116.66 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2380 -> 1359 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.12 -> 18.97 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,13 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake import schemas
+from gridlake.functions.text import WHITESPACE
 from gridlake.functions.time import parse_reading_time
 from gridlake.functions.types import has_value, text_as
-from gridlake.sources.catalog import DEFAULT_SCHEMA, ensure_schema, normalize_identifier, publish_table
+from gridlake.session import delete_folder
+from gridlake.sources.catalog import (
+    DEFAULT_SCHEMA,
+    Version,
+    ensure_schema,
+    normalize_identifier,
+    publish_table,
+    switch_table,
+    write_version,
+)
 from gridlake.sources.files import read_csv, read_csv_as_text
 from gridlake.sources.xlsx import read_workbooks, read_workbooks_as_text
 
@@ -57,6 +68,9 @@ def ingest_files(
 # Types that a column can turn out to have, in the order in which they are tried.
 FOUND_TYPES = ("bigint", "double", "timestamp_ntz")
 
+# Rows that are looked at for the types to try when all rows are converted.
+FIRST_ROWS = 1000
+
 
 def find_types(text: DataFrame) -> dict[str, str]:
     """The type of each text column: the first that fits all values of all rows, else string.
@@ -76,6 +90,24 @@ def find_types(text: DataFrame) -> dict[str, str]:
     return types
 
 
+def _types_to_try(text: DataFrame, corrections: Mapping[str, str]) -> dict[str, str]:
+    """The corrected types, and for the other columns the type that fits their first rows.
+
+    What one value rules out is out for its column, so a column has this type unless a later value doesn't
+    fit it. A column without values in the first rows gets its type from all rows.
+    """
+    first = text.take(FIRST_ROWS)
+    columns = pa.schema([(c, pa.string()) for c in text.columns])
+    rows = pa.Table.from_pylist([row.asDict() for row in first], columns)
+    types = find_types(text.sparkSession.createDataFrame(rows)) | corrections
+    unseen = [
+        f"`{c}`"
+        for i, c in enumerate(text.columns)
+        if c not in corrections and not any((row[i] or "").strip(WHITESPACE) for row in first)
+    ]
+    return types | (find_types(text.select(*unseen)) if unseen else {})
+
+
 def _converted(table: str, column: str, data_type: str) -> Column:
     value = F.col(f"`{column}`")
     if data_type == schemas.SILVER_TYPE_OVERRIDES.get((table, column)):
@@ -83,6 +115,28 @@ def _converted(table: str, column: str, data_type: str) -> Column:
     return text_as(value, data_type)
 
 
+def _write_typed(
+    text: DataFrame, types: Mapping[str, str], table: str, schema: str
+) -> tuple[Version, dict[str, int], list[str]]:
+    """Store text columns in the given types, without changing the table yet.
+
+    Also returns how many values each column holds, and the columns with values that did not convert.
+    """
+    both, measures = [], []
+    for i, (column, data_type) in enumerate(types.items()):
+        both += [F.col(f"`{column}`").alias(f"text_{i}"), _converted(table, column, data_type).alias(f"typed_{i}")]
+        typed = F.col(f"typed_{i}")
+        filled = typed.isNotNull() if data_type in FOUND_TYPES else has_value(typed.cast("string"))
+        measures.append(F.count_if(filled).alias(f"filled_{i}"))
+        measures.append(F.count_if(typed.isNull() & has_value(F.col(f"text_{i}"))).alias(f"lost_{i}"))
+    seen = Observation(f"ingest_{table}")
+    rows = text.select(*both).observe(seen, *measures).select(*[F.col(f"typed_{i}").alias(c) for i, c in enumerate(types)])
+    version = write_version(rows, table, schema)
+    counts = seen.get
+    filled = {c: int(counts[f"filled_{i}"]) for i, c in enumerate(types)}
+    return version, filled, [c for i, c in enumerate(types) if counts[f"lost_{i}"]]
+
+
 def ingest_untyped_files(
     spark: SparkSession,
     sources: Mapping[str, tuple[str, str]],
@@ -108,13 +162,12 @@ def ingest_untyped_files(
         raise ValueError(f"no such columns to correct: {sorted(unknown)}")
     results = []
     for table, text in texts.items():
-        types = {c: corrections.get(f"{table}.{c}", found) for c, found in find_types(text).items()}
-        typed = text.select(*[_converted(table, c, data_type).alias(c) for c, data_type in types.items()])
-        stored = Observation(f"ingest_{table}")
-        values = [
-            F.count_if(has_value(F.col(f"`{c}`").cast("string"))).alias(f"n_{i}") for i, c in enumerate(typed.columns)
-        ]
-        published = publish_table(typed.observe(stored, *values), table, schema)
-        counts = stored.get
-        results += [(table, c, t, int(counts[f"n_{i}"])) for i, (c, t) in enumerate(published.dtypes)]
+        corrected = {c: corrections[f"{table}.{c}"] for c in text.columns if f"{table}.{c}" in corrections}
+        types = _types_to_try(text, corrected)
+        version, filled, lossy = _write_typed(text, types, table, schema)
+        if misjudged := [f"`{c}`" for c in lossy if c not in corrected]:
+            delete_folder(spark, version.folder)
+            types |= find_types(text.select(*misjudged))
+            version, filled, _ = _write_typed(text, types, table, schema)
+        results += [(table, c, t, filled[c]) for c, t in switch_table(spark, version).dtypes]
     return spark.createDataFrame(results, "tabela string, coluna string, tipo string, valores bigint")

@@ -51,6 +51,35 @@ def test_types_follow_all_values_of_all_files(spark, scratch_dir):
     assert [r.vazia for r in rows] == [None, None, "  "]
 
 
+def test_first_rows_are_enough_where_all_values_fit_their_types(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ingest, "FIRST_ROWS", 2)
+    searched, find_types = [], ingest.find_types
+    monkeypatch.setattr(ingest, "find_types", lambda text: searched.append(text.count()) or find_types(text))
+    path = write(scratch_dir, "id,medida\n" + "".join(f"{i},{i}.5\n" for i in range(5)))
+    found = ingest.ingest_untyped_files(spark, {"carga": ("csv", path)}, schema_name()).collect()
+    assert [(r.coluna, r.tipo, r.valores) for r in found] == [("id", "bigint", 5), ("medida", "double", 5)]
+    assert searched == [2]
+
+
+def test_later_rows_can_change_the_types_of_the_first(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ingest, "FIRST_ROWS", 2)
+    path = write(scratch_dir, "a,b,c,d,e\n1,1, ,7,\n2,2,,8,\n2.5,x,2025-05-20 00:00:00,9,\n,,,y,\n")
+    schema = schema_name()
+    found = ingest.ingest_untyped_files(spark, {"carga": ("csv", path)}, schema, {"carga.d": "bigint"}).collect()
+    assert [(r.coluna, r.tipo, r.valores) for r in found] == [
+        ("a", "double", 3),
+        ("b", "string", 3),
+        ("c", "timestamp_ntz", 1),
+        ("d", "bigint", 3),
+        ("e", "string", 0),
+    ]
+    time = datetime.datetime(2025, 5, 20)
+    assert sorted(map(tuple, spark.table(f"{schema}.carga").collect()), key=str) == sorted(
+        [(1.0, "1", None, 7, None), (2.0, "2", None, 8, None), (2.5, "x", time, 9, None), (None, None, None, None, None)],
+        key=str,
+    )
+
+
 def test_corrections_replace_found_types(spark, scratch_dir):
     path = write(scratch_dir, HEADER + "".join(ROWS))
     schema = schema_name()
