upsert_corrected_readings: merge a delivery into its buckets in one write

Symptom: Each merge stored the rewritten buckets in a scratch folder, read them back and stored them again in the table, and it read the delivery three times.
Evidence: Four merges over 5.3 million readings read 98.8 million rows and took 2,557 CPU seconds a GB.
Fix: Write the merged buckets straight to the table. Spark puts dynamic partitions in place only after the last task, so they may be read and replaced in one job. One pass over the delivery now gives both its buckets and its row count.
Effect: at 1 GB of input CPU 2344 -> 2380 s, shuffle 8.03 -> 8.03 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 4.85 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 14400 -> 11505 s, shuffle 48.16 -> 48.16 GB, spill 32.17 -> 32.09 GB, read 45.78 -> 29.20 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 2750 -> 1701 s, shuffle 8.09 -> 8.09 GB, spill 0.00 -> 0.00 GB, read 7.82 -> 5.00 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from gridlake.functions.quality import valid_reading
 from gridlake.operators.silver import SILVER_READING_COLUMNS, SILVER_READINGS_SQL, with_time_parts
 from gridlake.schemas import SILVER_READINGS
-from gridlake.session import stored_for_now
 from gridlake.sources.catalog import DEFAULT_SCHEMA, declare_partitioned_table, ensure_schema, qualified
 from gridlake.sources.merge import overwrite_partitions
 
@@ -63,16 +62,18 @@ def _shaped(delivered: DataFrame) -> DataFrame:
     return with_time_parts(flagged).select(*_VERSION_COLUMNS, "faixa")
 
 
-def current_versions(versions: DataFrame, spread_by: Sequence[str] = ("id_leitura",)) -> DataFrame:
+def current_versions(
+    versions: DataFrame, spread_by: Sequence[str] = ("id_leitura",), count: int | None = None
+) -> DataFrame:
     """One row per id: the preferred version.
 
     Most ids have one version, so rows are spread first and compared only then: comparing them where they
     are read would sort all rows of a task for nothing. Only the columns as delivered travel; the others
-    follow from them. spread_by: columns that follow from the id.
+    follow from them. spread_by: columns that follow from the id. count: the number of versions, if known.
     """
     keys = list(dict.fromkeys(["id_leitura", "faixa", *spread_by]))
     best = (
-        _spread(versions.select(*keys, *_PREFERENCE), spread_by)
+        _spread(versions.select(*keys, *_PREFERENCE), spread_by, count)
         .groupBy(*keys)
         .agg(F.max(F.struct(*_PREFERENCE)).alias("v"))
         .select("id_leitura", "faixa", *[F.col(f"v.{c}").alias(c) for c in _PREFERENCE])
@@ -80,9 +81,9 @@ def current_versions(versions: DataFrame, spread_by: Sequence[str] = ("id_leitur
     return _shaped(best.withColumn("data_hora", F.col("data_hora_entregue")))
 
 
-def _spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _spread(rows: DataFrame, columns: Sequence[str], count: int | None = None) -> DataFrame:
     """The rows dealt by some columns to so many tasks that none has to sort many more than ROWS_PER_TASK."""
-    tasks = -(-rows.count() // ROWS_PER_TASK)
+    tasks = -(-(rows.count() if count is None else count) // ROWS_PER_TASK)
     usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(tasks, *columns) if tasks > usual else rows.repartition(*columns)
 
@@ -124,14 +125,14 @@ def merge_delivery(
     # sessions, or starts empty, so a merge never mistakes an unregistered table for none.
     target = declare_partitioned_table(spark, schema, VERSIONS_TABLE, shaped.schema, "faixa")
     # The bucket list is bounded by the id range of one delivery divided by the bucket width.
-    touched = [r["faixa"] for r in shaped.select("faixa").distinct().collect()]
-    existing = spark.table(target).filter(F.col("faixa").isin(touched)).select(*_VERSION_COLUMNS, "faixa")
+    touched = dict(shaped.groupBy("faixa").agg(F.count(F.lit(1))).collect())
+    existing = spark.table(target).filter(F.col("faixa").isin(list(touched))).select(*_VERSION_COLUMNS, "faixa")
     # Spread by slices of a bucket, or every task would write a file into every bucket.
     slices = F.floor(F.col("id_leitura") * F.lit(FILES_PER_BUCKET) / F.lit(int(bucket_width)))
-    merged = current_versions(existing.unionByName(shaped).withColumn("fatia", slices), ["faixa", "fatia"])
-    # Stage the rewritten buckets first: a table cannot be overwritten while it is read.
-    with stored_for_now(merged, "merge-staging") as staged:
-        overwrite_partitions(staged, target)
+    versions = existing.unionByName(shaped).withColumn("fatia", slices)
+    merged = current_versions(versions, ["faixa", "fatia"], existing.count() + sum(touched.values()))
+    # The buckets are read and written in one job: the new files replace the old ones only when all are written.
+    overwrite_partitions(merged, target)
     columns = ", ".join(f"`{c}`" for c in SILVER_READING_COLUMNS)
     spark.sql(
         f"CREATE OR REPLACE VIEW {qualified(schema, CURRENT_VIEW)} AS SELECT {columns} FROM {target} WHERE valida"
