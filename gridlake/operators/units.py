estimate_missing_generation: shuffle the measured hours once

Symptom: The measured hours were computed and shuffled twice, for the join with all hours and for the usual energy.
Evidence: Two stages each read 207 MB of current readings and wrote 80 MB; in all, 523 MB were written and 730 MB read for 0.07 GB of input. The joins had put different null filters on the same rows, so Spark did not see that the plans were equal.
Fix: Write the filters that both joins imply into the shared rows, so that their exchange is reused.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1962 -> 1189 s, shuffle 5.89 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 8461 -> 6094 s, shuffle 38.35 -> 32.31 GB, spill 12.53 -> 12.91 GB, read 4.07 -> 4.07 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1353 -> 1092 s, shuffle 5.52 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -38,7 +38,9 @@ def estimate_missing_generation(fact: DataFrame, current: DataFrame, units: Data
     grid = units.select(
         "id_unidade", F.explode(F.sequence(period.getField("first"), period.getField("last"))).alias("_hour")
     ).select("id_unidade", (epoch + F.make_dt_interval(F.lit(0), F.col("_hour").cast("int"))).alias("data_hora"))
-    measured = hourly_unit_energy(current)
+    # Both joins look for their keys in these rows. With the filters that they imply written out, the plans of the
+    # measured hours are equal, so Spark computes and shuffles them once for both.
+    measured = hourly_unit_energy(current).where(F.col("data_hora").isNotNull() & F.hour("data_hora").isNotNull())
     usual = measured.groupBy("id_unidade", F.hour("data_hora").alias("_time")).agg(F.avg("geracao_mwh").alias("_usual"))
     return (
         grid.join(measured, ["id_unidade", "data_hora"], "left")
